@@ -17,7 +17,7 @@ from dealscope.operators import extract as ex
 from dealscope.operators import tables as tb
 from dealscope.plans import deals as dl
 from dealscope.plans import demographics as dm
-from dealscope.session import ship_package
+from dealscope.session import materialize, ship_package
 from dealscope.sources.tables import Tables
 
 
@@ -33,7 +33,7 @@ def _facts(t: Tables, kinds) -> DataFrame:
 def _demographics_inputs(spark: SparkSession, base: str):
     t = _setup(spark, base)
     facts = _facts(t, dm.DEMOGRAPHICS_KINDS)
-    return dl.resolve_state(t.deals, facts), facts
+    return materialize(dl.resolve_state(t.deals, facts)), facts
 
 
 # ----------------------------------------------------------------------- deals
@@ -256,3 +256,165 @@ def crime_rates(spark: SparkSession, base: str) -> DataFrame:
 def demographics_report(spark: SparkSession, base: str) -> DataFrame:
     """The wide demographics report: one row per valid deal."""
     return dm.demographics_report(*_demographics_inputs(spark, base))
+
+
+# ------------------------------------------------------------------ vendors
+
+from dealscope.plans import places as pl
+from dealscope.plans import searches as se
+from dealscope.plans import vendors as vd
+from dealscope.plans import workbooks as wb
+
+VENDOR_KINDS = ("state_codes", "vendor_search", "vendor_detail")
+
+
+def expand_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Every search each deal needs: one per trade and, with a parcel link, one per amenity."""
+    t = _setup(spark, base)
+    resolved = dl.resolve_state(t.deals, _facts(t, ["state_codes"]))
+    return se.expand_categories(resolved, t.categories)
+
+
+def count_results(spark: SparkSession, base: str) -> DataFrame:
+    """Result links per needed search, flagging empty or unsaved searches."""
+    t = _setup(spark, base)
+    facts = _facts(t, ["state_codes", "vendor_search", "place_search"])
+    return se.count_results(dl.resolve_state(t.deals, facts), t.categories, facts)
+
+
+def follow_links(spark: SparkSession, base: str) -> DataFrame:
+    """Every result link of every saved search with the detail page it leads to."""
+    t = _setup(spark, base)
+    return se.follow_search_links(_facts(t, ["vendor_search", "place_search", "vendor_detail", "place_detail"]))
+
+
+def value_after_label(spark: SparkSession, base: str) -> DataFrame:
+    """Phone candidates: the paragraph after each exact 'Phone number' paragraph."""
+    t = _setup(spark, base)
+    return vd.value_after_label(_facts(t, ["vendor_detail"]))
+
+
+def dedupe_vendors(spark: SparkSession, base: str) -> DataFrame:
+    """One vendor per ZIP, trade and exact name."""
+    t = _setup(spark, base)
+    candidates, _ = vd.vendor_candidates(_facts(t, ["vendor_search", "vendor_detail"]))
+    return vd.dedupe_vendors(candidates)
+
+
+def cap_per_category(spark: SparkSession, base: str) -> DataFrame:
+    """Each trade's first vendors up to its band's capacity, on sheet rows."""
+    t = _setup(spark, base)
+    candidates, _ = vd.vendor_candidates(_facts(t, ["vendor_search", "vendor_detail"]))
+    return vd.cap_per_category(vd.dedupe_vendors(candidates), t.bands)
+
+
+def vendor_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Every deal's capped vendor directory."""
+    t = _setup(spark, base)
+    facts = _facts(t, VENDOR_KINDS)
+    return vd.vendor_directory(dl.resolve_state(t.deals, facts), facts, t.categories, t.bands)
+
+
+# ------------------------------------------------------------------- places
+
+def number_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every deal's place search results numbered as sheet rows from row 2."""
+    t = _setup(spark, base)
+    return pl.number_rows(t.deals, _facts(t, ["place_search"]), t.categories)
+
+
+def nearby_places(spark: SparkSession, base: str) -> DataFrame:
+    """Amenities near each parcel with name, address and travel distance."""
+    t = _setup(spark, base)
+    return pl.nearby_places(t.deals, _facts(t, pl.PLACE_KINDS), t.categories)
+
+
+def quarantine_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Error rows for place links missing a page, name, address or distance."""
+    t = _setup(spark, base)
+    return pl.quarantine_failures(t.deals, _facts(t, pl.PLACE_KINDS), t.categories)
+
+
+def flatten_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Each deal's places nested by amenity, flattened back to one row per record."""
+    return pl.flatten_groups(nearby_places(spark, base))
+
+
+def places_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Each deal's places as cells of sheet 'output'."""
+    return pl.places_cells(nearby_places(spark, base))
+
+
+# --------------------------------------------------------------- workbooks
+
+def deal_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """One deal per intake workbook, read from its four address cells."""
+    t = _setup(spark, base)
+    return wb.deal_inputs(t.cells)
+
+
+def deal_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Validated, cleaned intake deals with state names."""
+    t = _setup(spark, base)
+    return wb.deal_intake(t.cells, _facts(t, ["state_codes"]))
+
+
+def filter_linked_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Comparables rows that carry a map link in column O."""
+    t = _setup(spark, base)
+    return wb.filter_linked_rows(t.cells)
+
+
+def repair_map_link(spark: SparkSession, base: str) -> DataFrame:
+    """Every comparables text link with its repaired form."""
+    t = _setup(spark, base)
+    return wb.repaired_links(t.cells)
+
+
+def comp_distances(spark: SparkSession, base: str) -> DataFrame:
+    """All cells with each linked comparables row's distance written to column M."""
+    t = _setup(spark, base)
+    return wb.comp_distances(t.cells, _facts(t, ["directions"]))
+
+
+def _intake_report(t: Tables):
+    facts = _facts(t, dm.DEMOGRAPHICS_KINDS)
+    intake = wb.deal_intake(t.cells, facts)
+    resolved = dl.resolve_state(wb.intake_as_deals(intake), facts)
+    return intake, dm.demographics_report(resolved, facts)
+
+
+def layout_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Each deal's report laid onto the 68 cells of the demographics sheet."""
+    t = _setup(spark, base)
+    report = dm.demographics_report(*_demographics_inputs(spark, base))
+    return wb.layout_cells(report, t.layout)
+
+
+def merge_cells(spark: SparkSession, base: str) -> DataFrame:
+    """The whole cells table after merging the intake workbooks' report cells."""
+    t = _setup(spark, base)
+    intake, report = _intake_report(t)
+    updates = wb.demographics_updates(intake, report, t.layout)
+    from dealscope.operators.joins import merge_cells as merge
+
+    return merge(t.cells, updates)
+
+
+def demographics_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Each intake workbook's demographics sheet after merging its report cells."""
+    t = _setup(spark, base)
+    intake, report = _intake_report(t)
+    updates = wb.demographics_updates(intake, report, t.layout)
+    return wb.merged_sheet(t.cells, updates, intake, "02. Demographics")
+
+
+def vendor_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Each intake workbook's vendor sheet after writing its vendor directory."""
+    t = _setup(spark, base)
+    facts = _facts(t, VENDOR_KINDS)
+    intake = wb.deal_intake(t.cells, facts)
+    resolved = dl.resolve_state(wb.intake_as_deals(intake), facts)
+    directory = vd.vendor_directory(resolved, facts, t.categories, t.bands)
+    updates = wb.vendor_updates(t.cells, intake, directory)
+    return wb.merged_sheet(t.cells, updates, intake, "DEMO")

@@ -10,6 +10,7 @@ markup never crosses a shuffle.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,12 +132,14 @@ def current_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
     label, text, href.  Every current page has one ``#page`` row.  Repeated
     deliveries of a capture produce identical facts and are collapsed.
     """
-    facts = materialize(all_page_facts(snapshots, kinds))
+    facts = all_page_facts(snapshots, kinds).persist(StorageLevel.MEMORY_AND_DISK)
     winners = current_page_ids(facts.filter(F.col("field") == "#page"))
     current = facts.join(winners, "page_id", "left_semi").dropDuplicates(
         ["page_id", "field", "group_pos", "pos", "col_pos"]
     )
-    return current.drop("fetched_at")
+    kept = materialize(current.drop("fetched_at"))
+    facts.unpersist()
+    return kept
 
 
 # -- the extraction operators ----------------------------------------------------------

@@ -20,11 +20,15 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Local runs only: the driver is the whole cluster.
+LOCAL_CONF = {"spark.driver.memory": "8g"}
+
 
 def build_session(master: str = "local[*]", app: str = "dealscope", extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    local = LOCAL_CONF if master.startswith("local") else {}
+    for key, value in {**RECOMMENDED_CONF, **local, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ship_package(spark)
@@ -62,15 +66,32 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder; a local session without one gets a fresh
+    temporary folder, a cluster session without one gets none."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if _is_local(spark):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="dealscope-checkpoints-"))
+        return sc.getCheckpointDir()
+    return None
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep a result that several branches of a plan read.
+    """Keep a result that several branches of a plan read, and cut its lineage.
 
-    With a checkpoint folder configured the result is checkpointed there, which
-    cuts the lineage and survives lost executors; otherwise it is persisted to
-    memory and disk (lost blocks are recomputed from lineage).
+    The result is checkpointed to the session's checkpoint folder (the shared
+    folder a cluster names in ``spark.checkpoint.dir``), which survives lost
+    executors and keeps the plans built on it small.  Without such a folder on a
+    cluster it is persisted to memory and disk instead.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
