@@ -418,3 +418,109 @@ def vendor_cells(spark: SparkSession, base: str) -> DataFrame:
     directory = vd.vendor_directory(resolved, facts, t.categories, t.bands)
     updates = wb.vendor_updates(t.cells, intake, directory)
     return wb.merged_sheet(t.cells, updates, intake, "DEMO")
+
+
+# ------------------------------------------------------------ capture log
+
+import datetime as dt
+
+from dealscope.session import fresh_dir
+from dealscope.sources import snapshots as sn
+from dealscope.sources.tables import table_path
+
+# Captures ingested from this instant on form the later batch of the merge jobs.
+BATCH_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def scan_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Usable captures of every kind, read with the declared schema, once each."""
+    ship_package(spark)
+    return sn.scan_pages(spark, table_path(base, "snapshots"))
+
+
+def latest_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """The current page of every (kind, request_key), written as a Parquet table
+    partitioned by kind and read back."""
+    t = _setup(spark, base)
+    out = fresh_dir(spark, "current_pages")
+    sn.write_current_pages(sn.latest_pages(t.snapshots), out)
+    return sn.read_current_pages(spark, out)
+
+
+def snapshot_merge(spark: SparkSession, base: str, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:
+    """Build the current-page table from captures ingested before ``cutoff``, then
+    upsert every later capture into it in place (twice, to show idempotence)."""
+    t = _setup(spark, base)
+    before, after = sn.split_by_ingestion(t.snapshots, cutoff)
+    table = fresh_dir(spark, "current_pages")
+    sn.write_current_pages(sn.latest_pages(before), table)
+    sn.upsert_current_pages(spark, table, after, fresh_dir(spark, "staging"))
+    return sn.upsert_current_pages(spark, table, after, fresh_dir(spark, "staging"))
+
+
+def write_report(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    """Write the resolved deal list to a folder, replacing earlier output, and read it back."""
+    from dealscope.sources.sinks import write_table
+
+    out = fresh_dir(spark, "resolved_deals")
+    resolved = resolve_state(spark, base)
+    write_table(resolved, out, fmt)
+    write_table(resolved, out, fmt)
+    if fmt == "parquet":
+        return spark.read.parquet(out)
+    return spark.read.schema(resolved.schema).option("header", True).csv(out)
+
+
+def report_refresh(spark: SparkSession, base: str, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:
+    """Refresh a stored report (built from captures ingested before ``cutoff``) with
+    every later capture: merge them into the current-page table, recompute the
+    deals whose pages changed, upsert their rows, and return the stored report."""
+    from dealscope.plans.refresh import refresh_report
+
+    t = _setup(spark, base)
+    before, after = sn.split_by_ingestion(t.snapshots, cutoff)
+    table = fresh_dir(spark, "current_pages")
+    sn.write_current_pages(sn.latest_pages(before), table)
+
+    report_dir = fresh_dir(spark, "report")
+    facts = ex.current_facts(before, dm.DEMOGRAPHICS_KINDS)
+    report = dm.demographics_report(dl.resolve_state(t.deals, facts), facts)
+    report.write.mode("overwrite").parquet(report_dir)
+
+    # Keep the old keys and ids before the table is changed in place.
+    old = materialize(sn.read_current_pages(spark, table).select("kind", "request_key", "page_id"))
+    new = sn.upsert_current_pages(spark, table, after, fresh_dir(spark, "staging"))
+    refreshed = refresh_report(spark.read.parquet(report_dir), t.deals, old, new)
+    out = fresh_dir(spark, "report")
+    refreshed.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# --------------------------------------------------------------- streaming
+
+def snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Keep the current-page table up to date from the capture log read as a
+    stream, then return it."""
+    from dealscope.streaming.pages import read_stream_table, stream_current_pages
+
+    ship_package(spark)
+    table = fresh_dir(spark, "stream_pages")
+    stream_current_pages(spark, table_path(base, "snapshots"), table, fresh_dir(spark, "stream_pages_checkpoint"))
+    return read_stream_table(spark, table)
+
+
+def deal_report_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Report each deal of the deal register, read as a stream, once; return all
+    report rows written."""
+    from dealscope.streaming.pages import read_reports, stream_deal_reports
+
+    t = _setup(spark, base)
+    facts = _facts(t, dm.DEMOGRAPHICS_KINDS)
+
+    def report_of(new_deals: DataFrame) -> DataFrame:
+        return dm.demographics_report(dl.resolve_state(new_deals, facts), facts)
+
+    out = fresh_dir(spark, "deal_reports")
+    stream_deal_reports(spark, table_path(base, "deals"), out, fresh_dir(spark, "deal_reports_checkpoint"), report_of)
+    schema = report_of(t.deals.limit(0)).schema
+    return read_reports(spark, out, schema)

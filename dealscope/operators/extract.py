@@ -142,6 +142,14 @@ def current_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
     return kept
 
 
+def facts_of_current(current: DataFrame, kinds=None) -> DataFrame:
+    """Facts of a current-page table (one row per key already), read once and kept."""
+    pages = current if kinds is None else current.filter(F.col("kind").isin(list(kinds)))
+    pages = pages.filter(F.col("html").isNotNull()).select(*PAGE_COLUMNS, "html")
+    facts = _spread(pages).mapInArrow(_facts_of_batches, FACTS_SCHEMA)
+    return materialize(facts.drop("fetched_at"))
+
+
 # -- the extraction operators ----------------------------------------------------------
 
 ELEMENT_FIELDS = ("card_p", "sidebar_p", "option", "geo_label")

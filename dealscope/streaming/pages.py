@@ -25,6 +25,19 @@ from dealscope.sources.snapshots import CURRENT_COLUMNS, PAGE_KEY, latest_pages
 from dealscope.sources.tables import DEALS_SCHEMA, SNAPSHOTS_SCHEMA
 
 
+def _source(spark: SparkSession, reader, path: str, max_files_per_trigger: int | None):
+    """A file stream over ``path``: a folder of files, or a single file (read as its
+    folder filtered to that file name)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
@@ -46,10 +59,7 @@ def stream_current_pages(
     from the same inputs and the same earlier batches, so nothing is applied
     twice.
     """
-    reader = spark.readStream.schema(SNAPSHOTS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    captures = reader.parquet(source)
+    captures = _source(spark, spark.readStream.schema(SNAPSHOTS_SCHEMA), source, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         winners = latest_pages(batch)
@@ -114,10 +124,8 @@ def stream_deal_reports(
     """Report each deal under ``source`` once, when first seen, appending its row
     to ``output``; ``report_of_deals`` maps a DataFrame of new deals to their
     report rows.  Invalid deals add nothing."""
-    reader = spark.readStream.schema(DEALS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    new_deals = reader.parquet(source).dropDuplicates(["deal_id"])
+    deals = _source(spark, spark.readStream.schema(DEALS_SCHEMA), source, max_files_per_trigger)
+    new_deals = deals.dropDuplicates(["deal_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = report_of_deals(batch)
