@@ -524,3 +524,12 @@ def deal_report_stream(spark: SparkSession, base: str) -> DataFrame:
     stream_deal_reports(spark, table_path(base, "deals"), out, fresh_dir(spark, "deal_reports_checkpoint"), report_of)
     schema = report_of(t.deals.limit(0)).schema
     return read_reports(spark, out, schema)
+
+
+def portfolio_run(spark: SparkSession, base: str) -> DataFrame:
+    """Run the demographics, vendor, nearby-places and comparables jobs for the
+    whole portfolio, write every output and its errors, and list what was written."""
+    from dealscope.plans.portfolio import run_portfolio
+
+    ship_package(spark)
+    return run_portfolio(spark, base, fresh_dir(spark, "portfolio"))
