@@ -11,8 +11,6 @@ partitions otherwise.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +35,7 @@ from dealscope.operators.tables import (
     pick_by_position,
     pivot_years,
 )
-from dealscope.plans.deals import join_key, valid_deals, with_source_urls
+from dealscope.plans.deals import build_url, join_key, valid_deals, with_source_urls
 
 # Page kinds the demographics job reads.
 DEMOGRAPHICS_KINDS = (
@@ -396,17 +394,35 @@ def unemployment_rates(resolved: DataFrame, facts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- income and housing
 
-def _suggestion_keys(resolved: DataFrame) -> DataFrame:
-    """(deal_id, geo_level, request_key, terms) of the two suggestion searches."""
-    valid = valid_deals(resolved)
-    city = valid.select(
-        "deal_id",
+GEO_PLACE = ["state_code", "state_name", "city", "county_clean"]
+
+
+def join_on_place(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on place columns where a missing value (a deal without a city) still
+    matches its own place: null-safe equality, keeping the left key columns."""
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _geo_places(resolved: DataFrame) -> DataFrame:
+    """Distinct (state code, state name, city, county) of the valid deals: the
+    granularity at which place labels and quick facts are read."""
+    return valid_deals(resolved).select(*GEO_PLACE).distinct()
+
+
+def _place_suggestions(places: DataFrame) -> DataFrame:
+    """(place..., geo_level, request_key, terms) of the two suggestion searches of a place."""
+    city = places.select(
+        *GEO_PLACE,
         F.lit("city").alias("geo_level"),
         join_key("state_code", F.lower("city")).alias("request_key"),
         F.array("city", "state_name").alias("terms"),
     )
-    county = valid.select(
-        "deal_id",
+    county = places.select(
+        *GEO_PLACE,
         F.lit("county").alias("geo_level"),
         join_key("state_code", F.lower("county_clean")).alias("request_key"),
         F.array("county_clean", F.lit("county"), "state_name").alias("terms"),
@@ -414,32 +430,30 @@ def _suggestion_keys(resolved: DataFrame) -> DataFrame:
     return city.unionByName(county)
 
 
-def match_all_terms(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """The first suggested place label containing every term, ignoring case, per
-    valid deal and level (city: city and state; county: county, 'county', state)."""
-    searches = _suggestion_keys(resolved)
-    places = searches.select("geo_level", "request_key", "terms").distinct()
-    options = (
-        _field(facts, "geo_suggestions", "option")
-        .select("request_key", "pos", clean_text("text").alias("label"))
+def _place_matches(places: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per place and level, the first suggestion containing every term, ignoring case.
+    Each level is matched on its own, so a city and county of one name get their own labels."""
+    searches = _place_suggestions(places)
+    keys = searches.select("request_key", "terms").distinct()
+    options = _field(facts, "geo_suggestions", "option").select(
+        "request_key", "pos", clean_text("text").alias("label")
     )
     matched = (
-        places.join(options, "request_key")
+        keys.join(options, "request_key")
         .filter(F.forall("terms", lambda t: F.lower("label").contains(F.lower(t))))
-        .groupBy("geo_level", "request_key", "terms")
+        .groupBy("request_key", "terms")
         .agg(F.min_by(F.struct("label", "pos"), F.col("pos")).alias("m"))
     )
-    return searches.join(matched, ["geo_level", "request_key", "terms"]).select(
-        "deal_id", "geo_level", F.col("m.label").alias("geo_label"), F.col("m.pos").alias("option_pos")
+    return searches.join(matched, ["request_key", "terms"]).select(
+        *GEO_PLACE, "geo_level", F.col("m.label").alias("geo_label"), F.col("m.pos").alias("option_pos")
     )
 
 
-def _facts_key(resolved: DataFrame) -> DataFrame:
-    return with_source_urls(valid_deals(resolved)).select(
-        "deal_id",
-        "state_name",
-        join_key("facts_url", F.lower("city"), F.lower("county_clean")).alias("facts_key"),
-    )
+def match_all_terms(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """The matched city and county place labels of every valid deal."""
+    matches = _place_matches(_geo_places(resolved), facts)
+    deals = valid_deals(resolved).select("deal_id", *GEO_PLACE)
+    return join_on_place(deals, matches, GEO_PLACE).select("deal_id", "geo_level", "geo_label", "option_pos")
 
 
 def facts_page_values(facts: DataFrame) -> DataFrame:
@@ -461,41 +475,44 @@ def facts_page_values(facts: DataFrame) -> DataFrame:
 LEVELS = ("county", "city", "state", "nation")
 
 
-def _level_labels(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """(deal_id, geo_level, geo_label) for all four levels; unmatched labels are null."""
-    matched = match_all_terms(resolved, facts).select("deal_id", "geo_level", "geo_label")
-    valid = valid_deals(resolved)
-    levels = valid.select("deal_id", "state_name", F.explode(F.array(*[F.lit(x) for x in LEVELS])).alias("geo_level"))
-    return levels.join(matched, ["deal_id", "geo_level"], "left").select(
-        "deal_id",
-        "geo_level",
+def _place_levels(places: DataFrame, facts: DataFrame) -> DataFrame:
+    """(place..., geo_level, geo_label, page_id, source_url): the label each level is
+    read at, and the place's quick-facts page."""
+    matched = _place_matches(places, facts).select(*GEO_PLACE, "geo_level", "geo_label")
+    levels = places.select(*GEO_PLACE, F.explode(F.array(*[F.lit(x) for x in LEVELS])).alias("geo_level"))
+    label = (
         F.when(F.col("geo_level") == "state", F.col("state_name"))
         .when(F.col("geo_level") == "nation", F.lit(config.NATION_LABEL))
         .otherwise(F.col("geo_label"))
-        .alias("geo_label"),
     )
-
-
-def _deal_facts_pages(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    facts_key = join_key(build_url(config.URL_PATTERNS["facts_url"]), F.lower("city"), F.lower("county_clean"))
     pages = _pages(facts, "geo_facts").select(
         F.col("request_key").alias("facts_key"), "page_id", F.col("url").alias("source_url")
     )
-    return _facts_key(resolved).join(pages, "facts_key", "left").select("deal_id", "page_id", "source_url")
+    with_labels = join_on_place(levels, matched, [*GEO_PLACE, "geo_level"], "left").select(
+        *GEO_PLACE, "geo_level", label.alias("geo_label"), facts_key.alias("facts_key")
+    )
+    return with_labels.join(pages, "facts_key", "left").drop("facts_key")
 
 
-def lookup_geo_metric(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """Income, home value and rent per valid deal, metric and level, in long form."""
-    labels = _level_labels(resolved, facts).filter(F.col("geo_label").isNotNull())
-    pages = _deal_facts_pages(resolved, facts).filter(F.col("page_id").isNotNull())
+def _place_metrics(places: DataFrame, facts: DataFrame) -> DataFrame:
+    """(place..., metric, geo_level, value) where the label is known and the value is an integer."""
+    levels = _place_levels(places, facts).filter(F.col("geo_label").isNotNull() & F.col("page_id").isNotNull())
     values = facts_page_values(facts).withColumnRenamed("label", "geo_label")
     return (
-        labels.join(pages, "deal_id")
-        .join(values, ["page_id", "geo_label"])
-        .select("deal_id", "metric", "geo_level", parse_amount("value").alias("value"))
+        levels.join(values, ["page_id", "geo_label"])
+        .select(*GEO_PLACE, "metric", "geo_level", parse_amount("value").alias("value"))
         .filter(F.col("value").isNotNull())
     )
 
 
+def lookup_geo_metric(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """Income, home value and rent per valid deal, metric and level, in long form."""
+    metrics = _place_metrics(_geo_places(resolved), facts)
+    deals = valid_deals(resolved).select("deal_id", *GEO_PLACE)
+    return join_on_place(deals, metrics, GEO_PLACE).select("deal_id", "metric", "geo_level", "value")
+
+
 INCOME_COLUMNS = [
     "deal_id",
     "geo_level",
@@ -507,21 +524,24 @@ INCOME_COLUMNS = [
 ]
 
 
-def income_housing(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """Household income, home value and gross rent at four levels per valid deal."""
-    labels = _level_labels(resolved, facts)
-    pages = _deal_facts_pages(resolved, facts)
-    values = lookup_geo_metric(resolved, facts)
-    wide = values.groupBy("deal_id", "geo_level").agg(
+def _place_income(places: DataFrame, facts: DataFrame) -> DataFrame:
+    """Four rows per place: label, the three metrics and the facts page address."""
+    levels = _place_levels(places, facts)
+    wide = _place_metrics(places, facts).groupBy(*GEO_PLACE, "geo_level").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in FACTS_METRICS]
     )
-    return (
-        labels.join(pages, "deal_id", "left")
-        .join(wide, ["deal_id", "geo_level"], "left")
-        .select(*INCOME_COLUMNS)
+    return join_on_place(levels, wide, [*GEO_PLACE, "geo_level"], "left").select(
+        *GEO_PLACE, "geo_level", "geo_label", *FACTS_METRICS, "source_url"
     )
 
 
+def income_housing(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """Household income, home value and gross rent at four levels per valid deal."""
+    per_place = _place_income(_geo_places(resolved), facts)
+    deals = valid_deals(resolved).select("deal_id", *GEO_PLACE)
+    return join_on_place(deals, per_place, GEO_PLACE).select(*INCOME_COLUMNS)
+
+
 # ------------------------------------------------------------------------------- crime
 
 CRIME_COLUMNS = ["deal_id", "city_crime", "state_crime", "national_crime", "source_url"]
@@ -564,73 +584,116 @@ REPORT_COLUMNS = [
 ]
 
 
-def _population_wide(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    series = append_census_year(resolved, facts)
-    aggs = []
-    for level, years in (("city", (2000, 2010, 2018, 2019)), ("county", (1990, 2000, 2010, 2018, 2019))):
-        for y in years:
-            aggs.append(
-                F.max(F.when((F.col("geo_level") == level) & (F.col("year") == y), F.col("population"))).alias(
-                    f"{level}_pop_{y}"
-                )
-            )
-        aggs.append(
-            F.max(F.when((F.col("geo_level") == level) & (F.col("year") == 2000), F.col("source_url"))).alias(
-                f"{level}_census_url"
-            )
-        )
-        aggs.append(
-            F.max(F.when((F.col("geo_level") == level) & (F.col("year") != 2000), F.col("source_url"))).alias(
-                f"{level}_population_url"
-            )
+def _population_places(facts: DataFrame, level: str) -> tuple[DataFrame, DataFrame]:
+    """Per population page: its report-year populations and address; per census
+    page: the year-2000 population and address."""
+    years = (2010, 2018, 2019) if level == "city" else (1990, 2010, 2018, 2019)
+    rows = _population_rows(facts, f"{level}_population")
+    table = rows.groupBy(F.col("request_key").alias(f"{level}_population_url")).agg(
+        *[F.max(F.when(F.col("year") == y, F.col("population"))).alias(f"{level}_pop_{y}") for y in years],
+        F.max("source_url").alias(f"{level}_population_source"),
+    )
+    census = (
+        _census_rows(facts)
+        .groupBy(F.col("request_key").alias(f"{level}_census_url"))
+        .agg(
+            F.max("population").alias(f"{level}_pop_2000"),
+            F.max("source_url").alias(f"{level}_census_source"),
         )
-    return series.groupBy("deal_id").agg(*aggs)
+    )
+    return table, census
 
 
-def _income_wide(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    long = income_housing(resolved, facts)
+def _income_places_wide(places: DataFrame, facts: DataFrame) -> DataFrame:
+    long = _place_income(places, facts)
     aggs = []
     for metric, prefix in (("household_income", "income"), ("home_value", "home_value"), ("gross_rent", "gross_rent")):
         for level in LEVELS:
             aggs.append(F.max(F.when(F.col("geo_level") == level, F.col(metric))).alias(f"{prefix}_{level}"))
-    aggs.append(F.max("source_url").alias("facts_url"))
-    return long.groupBy("deal_id").agg(*aggs)
+    aggs.append(F.max("source_url").alias("facts_source"))
+    return long.groupBy(*GEO_PLACE).agg(*aggs)
+
+
+def _employment_places(facts: DataFrame) -> DataFrame:
+    rates = lookup_by_label(facts.filter(F.col("kind") == "employment"))
+    per_page = rates.groupBy("page_id").agg(
+        *[
+            F.max(F.when(F.col("col_pos") == i, F.col("value"))).alias(name)
+            for i, name in ((1, "unemployment_city"), (2, "unemployment_state"), (3, "unemployment_nation"))
+        ]
+    )
+    return _pages(facts, "employment").join(per_page, "page_id", "left").select(
+        F.col("request_key").alias("employment_key"),
+        "unemployment_city",
+        "unemployment_state",
+        "unemployment_nation",
+        F.col("url").alias("employment_source"),
+    )
+
+
+def _crime_places(facts: DataFrame) -> DataFrame:
+    cells = _field(facts, "crime", "crime_td")
+    return cells.groupBy(F.col("request_key").alias("crime_url")).agg(
+        F.max(F.when(F.col("pos") == 3, first_token("text"))).alias("crime_city"),
+        F.max(F.when(F.col("pos") == 4, F.col("text"))).alias("crime_state"),
+        F.max(F.when(F.col("pos") == 5, F.col("text"))).alias("crime_nation"),
+    )
 
 
 def demographics_report(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """One wide row per valid deal: forty market values and their source links."""
-    deals = valid_deals(resolved).select(
-        "deal_id",
-        "city",
-        "state_code",
+    """One wide row per valid deal: forty market values and their source links.
+
+    Each section is a table keyed by a place (a ZIP, a page address, a county or
+    a city-county pair) with one row per key, so the deals flow once through a
+    chain of left joins that never multiply rows.  Place tables are small and are
+    broadcast when adaptive execution measures them so; otherwise the join
+    shuffles on the place key and skewed keys are split.
+    """
+    valid = with_source_urls(valid_deals(resolved))
+    places = _geo_places(resolved)
+    walk = _county_walk(resolved, facts).select(
         "state_name",
+        "county_clean",
+        percent_suffix("obs_value").alias("unemployment_county"),
+        F.col("series_url").alias("county_series_url"),
+    )
+    city_table, city_census = _population_places(facts, "city")
+    county_table, county_census = _population_places(facts, "county")
+    zips = zip_place_summary(facts)
+    report = (
+        valid.join(zips, "zip_clean", "left")
+        .join(city_table, "city_population_url", "left")
+        .join(city_census, "city_census_url", "left")
+        .join(county_table, "county_population_url", "left")
+        .join(county_census, "county_census_url", "left")
+        .join(_employment_places(facts).withColumnRenamed("employment_key", "employment_url"), "employment_url", "left")
+        .join(walk, ["state_name", "county_clean"], "left")
+    )
+    report = join_on_place(report, _income_places_wide(places, facts), GEO_PLACE, "left").join(
+        _crime_places(facts), "crime_url", "left"
+    )
+    return report.select(
+        *[
+            F.col(c)
+            for c in ("deal_id", "city", "state_code", "state_name")
+        ],
         F.col("zip_clean").alias("zip"),
         F.col("county_clean").alias("county"),
+        *ZIP_SUMMARY_COLUMNS[1:],
+        "city_pop_2000", "city_pop_2010", "city_pop_2018", "city_pop_2019",
+        F.col("city_census_source").alias("city_census_url"),
+        F.col("city_population_source").alias("city_population_url"),
+        "county_pop_1990", "county_pop_2000", "county_pop_2010", "county_pop_2018", "county_pop_2019",
+        F.col("county_census_source").alias("county_census_url"),
+        F.col("county_population_source").alias("county_population_url"),
+        "unemployment_city", "unemployment_county", "unemployment_state", "unemployment_nation",
+        F.col("employment_source").alias("employment_url"),
+        "county_series_url",
+        "income_county", "income_city", "income_state", "income_nation",
+        "home_value_county", "home_value_city", "home_value_state", "home_value_nation",
+        "gross_rent_county", "gross_rent_city", "gross_rent_state", "gross_rent_nation",
+        F.col("facts_source").alias("facts_url"), "crime_city", "crime_state", "crime_nation",
     )
-    unemployment = unemployment_rates(resolved, facts).select(
-        "deal_id",
-        F.col("city_rate").alias("unemployment_city"),
-        F.col("county_rate").alias("unemployment_county"),
-        F.col("state_rate").alias("unemployment_state"),
-        F.col("national_rate").alias("unemployment_nation"),
-        F.col("source_url").alias("employment_url"),
-        F.col("county_url").alias("county_series_url"),
-    )
-    crime = crime_rates(resolved, facts).select(
-        "deal_id",
-        F.col("city_crime").alias("crime_city"),
-        F.col("state_crime").alias("crime_state"),
-        F.col("national_crime").alias("crime_nation"),
-    )
-    sections = [
-        zip_summary(resolved, facts),
-        _population_wide(resolved, facts),
-        unemployment,
-        _income_wide(resolved, facts),
-        crime,
-    ]
-    report = reduce(lambda acc, part: acc.join(part, "deal_id", "left"), sections, deals)
-    return report.select(*REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------- missing pages
