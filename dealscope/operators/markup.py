@@ -111,9 +111,10 @@ class _TreeBuilder(HTMLParser):
         elif tag in ("td", "th"):
             self._close_in_scope({"td", "th"}, frozenset({"table", "tr"}))
         elif tag == "tr":
-            self._close_in_scope({"tr", "td", "th"}, frozenset({"table"}))
+            self._close_in_scope({"tr"}, frozenset({"table"}))
         elif tag in ("thead", "tbody", "tfoot"):
-            self._close_in_scope({"thead", "tbody", "tfoot", "tr", "td", "th"}, frozenset({"table"}))
+            self._close_in_scope({"tr"}, frozenset({"table"}))
+            self._close_in_scope({"thead", "tbody", "tfoot"}, frozenset({"table"}))
         elif tag == "option":
             self._close_in_scope({"option"}, SCOPE)
         parent = self.open[-1]
