@@ -36,12 +36,27 @@ def _demographics_inputs(spark: SparkSession, base: str):
     return materialize(dl.resolve_state(t.deals, facts)), facts
 
 
+def _publish(spark: SparkSession, name: str, result: DataFrame, errors: DataFrame | None = None) -> DataFrame:
+    """Write a job's result (and its errors table) as Parquet under a fresh work
+    folder and return the written result."""
+    from dealscope.session import fresh_dir
+    from dealscope.sources.sinks import write_table
+
+    out = fresh_dir(spark, name)
+    write_table(result, out)
+    if errors is not None:
+        write_table(errors, fresh_dir(spark, f"{name}_errors"))
+    return spark.read.parquet(out)
+
+
 # ----------------------------------------------------------------------- deals
 
 def resolve_state(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct deal with its state name, cleaned fields and validity."""
+    """Every distinct deal with its state name, cleaned fields and validity;
+    invalid deals are also written to an errors table."""
     t = _setup(spark, base)
-    return dl.resolve_state(t.deals, _facts(t, ["state_codes"]))
+    resolved = materialize(dl.resolve_state(t.deals, _facts(t, ["state_codes"])))
+    return _publish(spark, "resolved_deals", resolved, dl.deal_errors(resolved))
 
 
 def clean_county(spark: SparkSession, base: str) -> DataFrame:
@@ -87,9 +102,11 @@ def extract_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_chart_series(spark: SparkSession, base: str) -> DataFrame:
-    """Rent chart labels and first-series values of every current housing page."""
+    """Rent chart labels and first-series values of every current housing page;
+    scripts whose lists cannot be read go to an errors table."""
     t = _setup(spark, base)
-    return ex.extract_chart_series(_facts(t, ["zip_housing"]))
+    facts = _facts(t, ["zip_housing"])
+    return _publish(spark, "chart_series", ex.extract_chart_series(facts), ex.chart_errors(facts))
 
 
 def first_present(spark: SparkSession, base: str) -> DataFrame:
@@ -254,8 +271,11 @@ def crime_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def demographics_report(spark: SparkSession, base: str) -> DataFrame:
-    """The wide demographics report: one row per valid deal."""
-    return dm.demographics_report(*_demographics_inputs(spark, base))
+    """The wide demographics report, one row per valid deal, written with its
+    errors table (invalid deals, missing pages, unreadable charts)."""
+    resolved, facts = _demographics_inputs(spark, base)
+    errors = dl.deal_errors(resolved).unionByName(dm.report_errors(resolved, facts))
+    return _publish(spark, "demographics_report", dm.demographics_report(resolved, facts), errors)
 
 
 # ------------------------------------------------------------------ vendors
@@ -309,10 +329,11 @@ def cap_per_category(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vendor_directory(spark: SparkSession, base: str) -> DataFrame:
-    """Every deal's capped vendor directory."""
+    """Every deal's capped vendor directory, written with its errors table."""
     t = _setup(spark, base)
     facts = _facts(t, VENDOR_KINDS)
-    return vd.vendor_directory(dl.resolve_state(t.deals, facts), facts, t.categories, t.bands)
+    directory = vd.vendor_directory(dl.resolve_state(t.deals, facts), facts, t.categories, t.bands)
+    return _publish(spark, "vendor_directory", directory, vd.vendor_errors(facts))
 
 
 # ------------------------------------------------------------------- places
@@ -324,9 +345,12 @@ def number_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nearby_places(spark: SparkSession, base: str) -> DataFrame:
-    """Amenities near each parcel with name, address and travel distance."""
+    """Amenities near each parcel with name, address and travel distance, written
+    with one error row per dropped link."""
     t = _setup(spark, base)
-    return pl.nearby_places(t.deals, _facts(t, pl.PLACE_KINDS), t.categories)
+    facts = _facts(t, pl.PLACE_KINDS)
+    places = pl.nearby_places(t.deals, facts, t.categories)
+    return _publish(spark, "nearby_places", places, pl.quarantine_failures(t.deals, facts, t.categories))
 
 
 def quarantine_failures(spark: SparkSession, base: str) -> DataFrame:
@@ -341,8 +365,8 @@ def flatten_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def places_cells(spark: SparkSession, base: str) -> DataFrame:
-    """Each deal's places as cells of sheet 'output'."""
-    return pl.places_cells(nearby_places(spark, base))
+    """Each deal's places as cells of sheet 'output', written as Parquet."""
+    return _publish(spark, "places_cells", pl.places_cells(nearby_places(spark, base)))
 
 
 # --------------------------------------------------------------- workbooks
@@ -354,9 +378,11 @@ def deal_inputs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deal_intake(spark: SparkSession, base: str) -> DataFrame:
-    """Validated, cleaned intake deals with state names."""
+    """Validated, cleaned intake deals with state names, written as the new deals
+    table; unusable workbooks go to an errors table."""
     t = _setup(spark, base)
-    return wb.deal_intake(t.cells, _facts(t, ["state_codes"]))
+    facts = _facts(t, ["state_codes"])
+    return _publish(spark, "intake_deals", wb.deal_intake(t.cells, facts), wb.intake_errors(t.cells, facts))
 
 
 def filter_linked_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -372,9 +398,11 @@ def repair_map_link(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comp_distances(spark: SparkSession, base: str) -> DataFrame:
-    """All cells with each linked comparables row's distance written to column M."""
+    """All cells with each linked comparables row's distance written to column M,
+    as a Parquet cell table, with errors for malformed, numeric and unresolved links."""
     t = _setup(spark, base)
-    return wb.comp_distances(t.cells, _facts(t, ["directions"]))
+    facts = _facts(t, ["directions"])
+    return _publish(spark, "comp_cells", wb.comp_distances(t.cells, facts), wb.comp_errors(t.cells, facts))
 
 
 def _intake_report(t: Tables):
@@ -406,7 +434,7 @@ def demographics_cells(spark: SparkSession, base: str) -> DataFrame:
     t = _setup(spark, base)
     intake, report = _intake_report(t)
     updates = wb.demographics_updates(intake, report, t.layout)
-    return wb.merged_sheet(t.cells, updates, intake, "02. Demographics")
+    return _publish(spark, "demographics_cells", wb.merged_sheet(t.cells, updates, intake, "02. Demographics"))
 
 
 def vendor_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -417,7 +445,7 @@ def vendor_cells(spark: SparkSession, base: str) -> DataFrame:
     resolved = dl.resolve_state(wb.intake_as_deals(intake), facts)
     directory = vd.vendor_directory(resolved, facts, t.categories, t.bands)
     updates = wb.vendor_updates(t.cells, intake, directory)
-    return wb.merged_sheet(t.cells, updates, intake, "DEMO")
+    return _publish(spark, "vendor_cells", wb.merged_sheet(t.cells, updates, intake, "DEMO"))
 
 
 # ------------------------------------------------------------ capture log

@@ -134,9 +134,8 @@ def current_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
     """
     facts = all_page_facts(snapshots, kinds).persist(StorageLevel.MEMORY_AND_DISK)
     winners = current_page_ids(facts.filter(F.col("field") == "#page"))
-    current = facts.join(winners, "page_id", "left_semi").dropDuplicates(
-        ["page_id", "field", "group_pos", "pos", "col_pos"]
-    )
+    # Repeated deliveries of a capture give identical fact rows.
+    current = facts.join(winners, "page_id", "left_semi").distinct()
     kept = materialize(current.drop("fetched_at"))
     facts.unpersist()
     return kept

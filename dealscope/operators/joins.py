@@ -42,12 +42,13 @@ def merge_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
     """Overwrite or insert the addressed cells and keep every other cell.
 
     An update always wins at its address, even when its value, type or link is
-    null.  Cell rows repeating an address are copies and count once, so the
-    result never repeats an address; merging the same updates twice changes
-    nothing.  The anti join shuffles on the full cell address, so a workbook
-    holding a large share of all cells still spreads over many tasks.
+    null.  Cell rows repeating an address are copies and count once, and the
+    updates hold one row per address, so the result never repeats an address;
+    merging the same updates twice changes nothing.  The anti join shuffles on
+    the full cell address, so a workbook holding a large share of all cells
+    still spreads over many tasks.
     """
-    base = cells.select(*CELL_COLUMNS).dropDuplicates(CELL_KEY)
-    changes = updates.select(*CELL_COLUMNS).dropDuplicates(CELL_KEY)
+    base = cells.select(*CELL_COLUMNS).distinct()
+    changes = updates.select(*CELL_COLUMNS).distinct()
     kept = base.join(changes.select(*CELL_KEY), CELL_KEY, "left_anti")
     return kept.unionByName(changes)

@@ -23,8 +23,9 @@ RESOLVED_COLUMNS = [
 
 
 def distinct_deals(deals: DataFrame) -> DataFrame:
-    """One row per deal_id; rows repeating a deal_id are identical copies."""
-    return deals.dropDuplicates(["deal_id"])
+    """One row per deal_id; rows repeating a deal_id are identical copies, so
+    removing repeated rows leaves one per deal."""
+    return deals.distinct()
 
 
 def state_list(facts: DataFrame) -> DataFrame:

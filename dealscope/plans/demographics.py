@@ -399,12 +399,14 @@ GEO_PLACE = ["state_code", "state_name", "city", "county_clean"]
 
 def join_on_place(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join on place columns where a missing value (a deal without a city) still
-    matches its own place: null-safe equality, keeping the left key columns."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+    matches its own place.
+
+    The columns are packed into one string key, the JSON of their struct, which
+    tells a null apart from any text; the join stays a plain equi-join.
+    """
+    packed_left = left.withColumn("_place", F.to_json(F.struct(*keys)))
+    packed_right = right.withColumn("_place", F.to_json(F.struct(*keys))).drop(*keys)
+    return packed_left.join(packed_right, "_place", how).drop("_place")
 
 
 def _geo_places(resolved: DataFrame) -> DataFrame:

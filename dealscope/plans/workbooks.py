@@ -83,9 +83,9 @@ def filter_linked_rows(cells: DataFrame) -> DataFrame:
         & (F.col("row_no") > 1)
         & F.col("value").isNotNull()
         & (F.col("value") != "")
-    ).select("workbook_id", "sheet", "row_no", F.col("value").alias("link"), F.col("value_type").alias("link_type")).dropDuplicates(
-        ["workbook_id", "sheet", "row_no"]
-    )
+    ).select(
+        "workbook_id", "sheet", "row_no", F.col("value").alias("link"), F.col("value_type").alias("link_type")
+    ).distinct()
 
 
 def repaired_links(cells: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def vendor_updates(cells: DataFrame, intake: DataFrame, directory: DataFrame) ->
     rows = directory.join(intake.select("deal_id", "workbook_id"), "deal_id")
     existing = sheet_cells(cells, config.VENDOR_SHEET).filter(F.col("col_no") == config.VENDOR_LINK_COL).select(
         "workbook_id", "row_no", F.col("value").alias("old_value"), F.col("value_type").alias("old_type")
-    ).dropDuplicates(["workbook_id", "row_no"])
+    ).distinct()
     text_cells = rows.select(
         "workbook_id",
         "row_no",

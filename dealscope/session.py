@@ -86,14 +86,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Keep a result that several branches of a plan read, and cut its lineage.
 
-    The result is checkpointed to the session's checkpoint folder (the shared
-    folder a cluster names in ``spark.checkpoint.dir``), which survives lost
-    executors and keeps the plans built on it small.  Without such a folder on a
-    cluster it is persisted to memory and disk instead.
+    The result is written as a Parquet table in a fresh folder under the
+    session's checkpoint folder (the shared folder a cluster names in
+    ``spark.checkpoint.dir``) and read back: a lost executor recomputes nothing
+    before it, the plans built on it stay small, and the planner sees its real
+    size.  Without such a folder on a cluster it is persisted to memory and disk.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    import uuid
+
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not folder:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = os.path.join(folder, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()

@@ -21,7 +21,7 @@ def scan_pages(spark: SparkSession, path: str, kinds=None) -> DataFrame:
     df = df.filter((F.col("status") == 200) & F.col("html").isNotNull())
     if kinds is not None:
         df = df.filter(F.col("kind").isin(list(kinds)))
-    return df.dropDuplicates(["page_id"])
+    return df.distinct()
 
 
 def latest_pages(captures: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def decode_workbook(content: bytes) -> list[tuple]:
             f = c.find("m:f", NS)
             v = c.find("m:v", NS)
             if f is not None:
-                value, value_type = "=" + (f.text or ""), "formula"
+                value, value_type = ("=" + f.text if f.text else None), "formula"
             elif kind == "s":
                 value, value_type = shared[int(v.text)] if v is not None else None, "text"
             elif kind == "inlineStr":
