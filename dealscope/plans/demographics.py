@@ -36,6 +36,7 @@ from dealscope.operators.tables import (
     pivot_years,
 )
 from dealscope.plans.deals import build_url, join_key, valid_deals, with_source_urls
+from dealscope.session import materialize
 
 # Page kinds the demographics job reads.
 DEMOGRAPHICS_KINDS = (
@@ -651,7 +652,10 @@ def demographics_report(resolved: DataFrame, facts: DataFrame) -> DataFrame:
     broadcast when adaptive execution measures them so; otherwise the join
     shuffles on the place key and skewed keys are split.
     """
-    valid = with_source_urls(valid_deals(resolved))
+    # The valid deals feed every section; keep them once instead of re-deriving
+    # them in each branch of the plan.
+    resolved = materialize(valid_deals(resolved))
+    valid = with_source_urls(resolved)
     places = _geo_places(resolved)
     walk = _county_walk(resolved, facts).select(
         "state_name",
