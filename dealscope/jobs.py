@@ -9,16 +9,40 @@ the operators in ``dealscope.operators`` and ``dealscope.plans``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope import functions as fn
 from dealscope.operators import extract as ex
 from dealscope.operators import tables as tb
+from dealscope.operators.joins import merge_cells as merge_cells_op
+from dealscope.operators.pages import TABLE_KINDS
 from dealscope.plans import deals as dl
 from dealscope.plans import demographics as dm
-from dealscope.session import materialize, ship_package
-from dealscope.sources.tables import Tables
+from dealscope.plans import places as pl
+from dealscope.plans import searches as se
+from dealscope.plans import vendors as vd
+from dealscope.plans import workbooks as wb
+from dealscope.plans.portfolio import run_portfolio
+from dealscope.plans.refresh import refresh_report
+from dealscope.session import fresh_dir, materialize, ship_package
+from dealscope.sources import snapshots as sn
+from dealscope.sources.sinks import write_table
+from dealscope.sources.tables import Tables, table_path
+from dealscope.streaming.pages import (
+    read_reports,
+    read_stream_table,
+    stream_current_pages,
+    stream_deal_reports,
+)
+
+# Captures ingested from this instant on form the later batch of the merge jobs.
+BATCH_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+# Page kinds the vendor job reads.
+VENDOR_KINDS = ("state_codes", "vendor_search", "vendor_detail")
 
 
 def _setup(spark: SparkSession, base: str) -> Tables:
@@ -39,9 +63,6 @@ def _demographics_inputs(spark: SparkSession, base: str):
 def _publish(spark: SparkSession, name: str, result: DataFrame, errors: DataFrame | None = None) -> DataFrame:
     """Write a job's result (and its errors table) as Parquet under a fresh work
     folder and return the written result."""
-    from dealscope.session import fresh_dir
-    from dealscope.sources.sinks import write_table
-
     out = fresh_dir(spark, name)
     write_table(result, out)
     if errors is not None:
@@ -96,8 +117,6 @@ def extract_links(spark: SparkSession, base: str) -> DataFrame:
 def extract_tables(spark: SparkSession, base: str) -> DataFrame:
     """Body cells of the main data table of every current table page."""
     t = _setup(spark, base)
-    from dealscope.operators.pages import TABLE_KINDS
-
     return ex.extract_tables(_facts(t, TABLE_KINDS))
 
 
@@ -158,8 +177,6 @@ def pick_by_position(spark: SparkSession, base: str) -> DataFrame:
 def parse_amount(spark: SparkSession, base: str) -> DataFrame:
     """Every data table cell with its text read as a whole number."""
     t = _setup(spark, base)
-    from dealscope.operators.pages import TABLE_KINDS
-
     return tb.parse_amounts(_facts(t, TABLE_KINDS))
 
 
@@ -280,13 +297,6 @@ def demographics_report(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ vendors
 
-from dealscope.plans import places as pl
-from dealscope.plans import searches as se
-from dealscope.plans import vendors as vd
-from dealscope.plans import workbooks as wb
-
-VENDOR_KINDS = ("state_codes", "vendor_search", "vendor_detail")
-
 
 def expand_categories(spark: SparkSession, base: str) -> DataFrame:
     """Every search each deal needs: one per trade and, with a parcel link, one per amenity."""
@@ -424,9 +434,7 @@ def merge_cells(spark: SparkSession, base: str) -> DataFrame:
     t = _setup(spark, base)
     intake, report = _intake_report(t)
     updates = wb.demographics_updates(intake, report, t.layout)
-    from dealscope.operators.joins import merge_cells as merge
-
-    return merge(t.cells, updates)
+    return merge_cells_op(t.cells, updates)
 
 
 def demographics_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -450,15 +458,6 @@ def vendor_cells(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ capture log
 
-import datetime as dt
-
-from dealscope.session import fresh_dir
-from dealscope.sources import snapshots as sn
-from dealscope.sources.tables import table_path
-
-# Captures ingested from this instant on form the later batch of the merge jobs.
-BATCH_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
-
 
 def scan_pages(spark: SparkSession, base: str) -> DataFrame:
     """Usable captures of every kind, read with the declared schema, once each."""
@@ -488,8 +487,6 @@ def snapshot_merge(spark: SparkSession, base: str, cutoff: dt.datetime = BATCH_C
 
 def write_report(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """Write the resolved deal list to a folder, replacing earlier output, and read it back."""
-    from dealscope.sources.sinks import write_table
-
     out = fresh_dir(spark, "resolved_deals")
     resolved = resolve_state(spark, base)
     write_table(resolved, out, fmt)
@@ -503,8 +500,6 @@ def report_refresh(spark: SparkSession, base: str, cutoff: dt.datetime = BATCH_C
     """Refresh a stored report (built from captures ingested before ``cutoff``) with
     every later capture: merge them into the current-page table, recompute the
     deals whose pages changed, upsert their rows, and return the stored report."""
-    from dealscope.plans.refresh import refresh_report
-
     t = _setup(spark, base)
     before, after = sn.split_by_ingestion(t.snapshots, cutoff)
     table = fresh_dir(spark, "current_pages")
@@ -529,8 +524,6 @@ def report_refresh(spark: SparkSession, base: str, cutoff: dt.datetime = BATCH_C
 def snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
     """Keep the current-page table up to date from the capture log read as a
     stream, then return it."""
-    from dealscope.streaming.pages import read_stream_table, stream_current_pages
-
     ship_package(spark)
     table = fresh_dir(spark, "stream_pages")
     stream_current_pages(spark, table_path(base, "snapshots"), table, fresh_dir(spark, "stream_pages_checkpoint"))
@@ -540,8 +533,6 @@ def snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
 def deal_report_stream(spark: SparkSession, base: str) -> DataFrame:
     """Report each deal of the deal register, read as a stream, once; return all
     report rows written."""
-    from dealscope.streaming.pages import read_reports, stream_deal_reports
-
     t = _setup(spark, base)
     facts = _facts(t, dm.DEMOGRAPHICS_KINDS)
 
@@ -557,7 +548,5 @@ def deal_report_stream(spark: SparkSession, base: str) -> DataFrame:
 def portfolio_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the demographics, vendor, nearby-places and comparables jobs for the
     whole portfolio, write every output and its errors, and list what was written."""
-    from dealscope.plans.portfolio import run_portfolio
-
     ship_package(spark)
     return run_portfolio(spark, base, fresh_dir(spark, "portfolio"))
