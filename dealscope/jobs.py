@@ -535,9 +535,11 @@ def deal_report_stream(spark: SparkSession, base: str) -> DataFrame:
     report rows written."""
     t = _setup(spark, base)
     facts = _facts(t, dm.DEMOGRAPHICS_KINDS)
+    # Sections that depend on pages alone are built once for the whole stream.
+    sections = {key: materialize(df) for key, df in dm.page_sections(facts).items()}
 
     def report_of(new_deals: DataFrame) -> DataFrame:
-        return dm.demographics_report(dl.resolve_state(new_deals, facts), facts)
+        return dm.demographics_report(dl.resolve_state(new_deals, facts), facts, sections)
 
     out = fresh_dir(spark, "deal_reports")
     stream_deal_reports(spark, table_path(base, "deals"), out, fresh_dir(spark, "deal_reports_checkpoint"), report_of)

@@ -643,15 +643,34 @@ def _crime_places(facts: DataFrame) -> DataFrame:
     )
 
 
-def demographics_report(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+def page_sections(facts: DataFrame) -> dict[str, DataFrame]:
+    """The report sections that depend on pages alone, each keyed by the address
+    (or ZIP) a deal requests.  A stream of new deals can build these once and
+    reuse them for every micro-batch."""
+    city_table, city_census = _population_places(facts, "city")
+    county_table, county_census = _population_places(facts, "county")
+    return {
+        "zip_clean": zip_place_summary(facts),
+        "city_population_url": city_table,
+        "city_census_url": city_census,
+        "county_population_url": county_table,
+        "county_census_url": county_census,
+        "employment_url": _employment_places(facts).withColumnRenamed("employment_key", "employment_url"),
+        "crime_url": _crime_places(facts),
+    }
+
+
+def demographics_report(resolved: DataFrame, facts: DataFrame, sections: dict | None = None) -> DataFrame:
     """One wide row per valid deal: forty market values and their source links.
 
     Each section is a table keyed by a place (a ZIP, a page address, a county or
     a city-county pair) with one row per key, so the deals flow once through a
     chain of left joins that never multiply rows.  Place tables are small and are
     broadcast when adaptive execution measures them so; otherwise the join
-    shuffles on the place key and skewed keys are split.
+    shuffles on the place key and skewed keys are split.  ``sections`` may hold
+    the page-only sections built earlier by ``page_sections``.
     """
+    sections = sections if sections is not None else page_sections(facts)
     # The valid deals feed every section; keep them once instead of re-deriving
     # them in each branch of the plan.
     resolved = materialize(valid_deals(resolved))
@@ -663,20 +682,13 @@ def demographics_report(resolved: DataFrame, facts: DataFrame) -> DataFrame:
         percent_suffix("obs_value").alias("unemployment_county"),
         F.col("series_url").alias("county_series_url"),
     )
-    city_table, city_census = _population_places(facts, "city")
-    county_table, county_census = _population_places(facts, "county")
-    zips = zip_place_summary(facts)
-    report = (
-        valid.join(zips, "zip_clean", "left")
-        .join(city_table, "city_population_url", "left")
-        .join(city_census, "city_census_url", "left")
-        .join(county_table, "county_population_url", "left")
-        .join(county_census, "county_census_url", "left")
-        .join(_employment_places(facts).withColumnRenamed("employment_key", "employment_url"), "employment_url", "left")
-        .join(walk, ["state_name", "county_clean"], "left")
-    )
+    report = valid
+    for key in ("zip_clean", "city_population_url", "city_census_url", "county_population_url",
+                "county_census_url", "employment_url"):
+        report = report.join(sections[key], key, "left")
+    report = report.join(walk, ["state_name", "county_clean"], "left")
     report = join_on_place(report, _income_places_wide(places, facts), GEO_PLACE, "left").join(
-        _crime_places(facts), "crime_url", "left"
+        sections["crime_url"], "crime_url", "left"
     )
     return report.select(
         *[
