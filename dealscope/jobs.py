@@ -26,7 +26,7 @@ from dealscope.plans import searches as se
 from dealscope.plans import vendors as vd
 from dealscope.plans import workbooks as wb
 from dealscope.plans.portfolio import run_portfolio
-from dealscope.plans.refresh import refresh_report
+from dealscope.plans.refresh import changed_pages, refresh_facts, refresh_report
 from dealscope.session import fresh_dir, materialize, ship_package
 from dealscope.sources import snapshots as sn
 from dealscope.sources.sinks import write_table
@@ -506,14 +506,16 @@ def report_refresh(spark: SparkSession, base: str, cutoff: dt.datetime = BATCH_C
     sn.write_current_pages(sn.latest_pages(before), table)
 
     report_dir = fresh_dir(spark, "report")
-    facts = ex.current_facts(before, dm.DEMOGRAPHICS_KINDS)
-    report = dm.demographics_report(dl.resolve_state(t.deals, facts), facts)
+    stored_facts = ex.current_facts(before, dm.DEMOGRAPHICS_KINDS)
+    report = dm.demographics_report(dl.resolve_state(t.deals, stored_facts), stored_facts)
     report.write.mode("overwrite").parquet(report_dir)
 
     # Keep the old keys and ids before the table is changed in place.
     old = materialize(sn.read_current_pages(spark, table).select("kind", "request_key", "page_id"))
     new = sn.upsert_current_pages(spark, table, after, fresh_dir(spark, "staging"))
-    refreshed = refresh_report(spark.read.parquet(report_dir), t.deals, old, new)
+    changed = materialize(changed_pages(old, new))
+    facts = refresh_facts(stored_facts, new, changed)
+    refreshed = refresh_report(spark.read.parquet(report_dir), t.deals, facts, changed)
     out = fresh_dir(spark, "report")
     refreshed.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -1,7 +1,7 @@
 """Incremental refresh of the stored demographics report after a batch of captures.
 
-Only deals that read a page whose current capture changed are recomputed; every
-other stored row is kept as it is.  The result equals a full rebuild over all
+Only the pages whose current capture changed are parsed again, and only deals
+that read such a page are recomputed; every other stored row is kept as it is.  The result equals a full rebuild over all
 captures, and refreshing again with the same batch changes nothing.
 """
 
@@ -14,6 +14,7 @@ from dealscope.functions import section_urls
 from dealscope.operators.extract import facts_of_current
 from dealscope.plans import demographics as dm
 from dealscope.plans.deals import resolve_state, valid_deals
+from dealscope.session import materialize
 
 # Pages every report reads, whatever the deal.
 SHARED_KINDS = ("state_codes", "series_states")
@@ -75,20 +76,20 @@ def affected_deals(deals: DataFrame, facts: DataFrame, changed: DataFrame) -> Da
     return hit.distinct()
 
 
-def refresh_report(
-    stored_report: DataFrame,
-    deals: DataFrame,
-    old_current: DataFrame,
-    new_current: DataFrame,
-) -> DataFrame:
-    """The stored report after the batch: affected deals recomputed from the new
-    current pages and upserted, all other rows kept."""
-    facts = facts_of_current(new_current, dm.DEMOGRAPHICS_KINDS)
-    changed = changed_pages(old_current, new_current)
+def refresh_facts(stored_facts: DataFrame, new_current: DataFrame, changed: DataFrame) -> DataFrame:
+    """Current-page facts after a batch: the stored facts of unchanged pages plus
+    the facts of the changed pages, which are the only pages parsed again."""
+    changed_pages_now = new_current.join(changed, ["kind", "request_key"], "left_semi")
+    fresh = facts_of_current(changed_pages_now, dm.DEMOGRAPHICS_KINDS)
+    kept = stored_facts.join(changed, ["kind", "request_key"], "left_anti")
+    return materialize(kept.unionByName(fresh))
+
+
+def refresh_report(stored_report: DataFrame, deals: DataFrame, facts: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored report after the batch: the deals that read a changed page are
+    recomputed from the refreshed facts and upserted; all other rows are kept."""
     affected = affected_deals(deals, facts, changed)
     fresh_deals = deals.join(affected, "deal_id", "left_semi")
     recomputed = dm.demographics_report(resolve_state(fresh_deals, facts), facts)
     kept = stored_report.join(affected, "deal_id", "left_anti")
     return kept.unionByName(recomputed).select(*dm.REPORT_COLUMNS)
-
-
