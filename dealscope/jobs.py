@@ -19,6 +19,7 @@ from dealscope.operators import extract as ex
 from dealscope.operators import tables as tb
 from dealscope.operators.joins import merge_cells as merge_cells_op
 from dealscope.operators.pages import TABLE_KINDS
+from dealscope.plans import coverage
 from dealscope.plans import deals as dl
 from dealscope.plans import demographics as dm
 from dealscope.plans import places as pl
@@ -554,3 +555,11 @@ def portfolio_run(spark: SparkSession, base: str) -> DataFrame:
     whole portfolio, write every output and its errors, and list what was written."""
     ship_package(spark)
     return run_portfolio(spark, base, fresh_dir(spark, "portfolio"))
+
+
+def page_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per page kind the jobs need: how many needed pages are current, failed or
+    were never captured."""
+    t = _setup(spark, base)
+    resolved = dl.resolve_state(t.deals, _facts(t, ["state_codes"]))
+    return coverage.page_coverage(resolved, t.categories, t.snapshots)

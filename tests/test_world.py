@@ -166,3 +166,13 @@ def test_merge_cells_is_idempotent(spark, base):
 def test_missing_pages(spark, base):
     got = as_dicts(jobs.missing_pages(spark, base))
     assert got == []
+
+
+def test_page_coverage(spark, base):
+    got = {r["kind"]: (r["needed"], r["current"], r["failed"], r["never_captured"]) for r in as_dicts(jobs.page_coverage(spark, base))}
+    # Deal 1 is the only valid deal; every report page it requests was captured.
+    assert got["zip_overview"] == (1, 1, 0, 0)
+    assert got["employment"] == (1, 1, 0, 0)
+    # Searches are needed for every deal with a ZIP (and a parcel link for places).
+    assert got["vendor_search"] == (2, 1, 0, 1)
+    assert got["place_search"] == (2, 1, 0, 1)
