@@ -99,11 +99,10 @@ def lookup_by_label(facts: DataFrame, lookups: dict | None = None) -> DataFrame:
 def pick_by_position(facts: DataFrame) -> DataFrame:
     """Name page values by position: overview card paragraphs (trimmed), the
     census total (trimmed) and the crime cells (raw).  (page_id, field, value)."""
-    card = F.col("group_pos") * 1000 + F.col("pos")
     overview = None
-    for name, (g, p) in config.OVERVIEW_POSITIONS.items():
-        cond = F.when(card == g * 1000 + p, F.lit(name))
-        overview = cond if overview is None else overview.when(card == g * 1000 + p, F.lit(name))
+    for name, (card, paragraph) in config.OVERVIEW_POSITIONS.items():
+        at = (F.col("group_pos") == card) & (F.col("pos") == paragraph)
+        overview = F.when(at, F.lit(name)) if overview is None else overview.when(at, F.lit(name))
     cards = (
         facts.filter((F.col("kind") == "zip_overview") & (F.col("field") == "card_p"))
         .select("page_id", overview.alias("field"), strip("text").alias("value"))
@@ -141,8 +140,3 @@ def pivot_years(series: DataFrame, years=config.REPORT_YEARS, growth_years=(2010
         F.max(F.when(F.col("year") == y, F.col("growth_rate"))).alias(f"growth_{y}") for y in growth_years
     ]
     return series.groupBy("deal_id", "geo_level").agg(*aggs)
-
-
-def append_census_year(series: DataFrame, census: DataFrame) -> DataFrame:
-    """Add year-2000 census rows (no growth rate) to a yearly series."""
-    return series.unionByName(census, allowMissingColumns=True).select(*POPULATION_COLUMNS)
