@@ -743,8 +743,24 @@ def missing_pages(resolved: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_values(facts: DataFrame) -> DataFrame:
+    """Population figures the report reads that are present but not whole numbers:
+    (kind, request_key, year) per page."""
+    table = first_year_rows(
+        facts.filter(F.col("kind").isin("city_population", "county_population"))
+    ).filter(F.col("year") != config.CENSUS_YEAR)
+    table = table.filter(F.col("population").isNotNull() & parse_amount("population").isNull()).join(
+        facts.filter(F.col("field") == "#page").select("page_id", "request_key"), "page_id"
+    ).select("kind", "request_key", "year")
+    census = _field(facts, "census_2000", "census_total").filter(parse_amount("text").isNull()).select(
+        "kind", "request_key", F.lit(config.CENSUS_YEAR).alias("year")
+    )
+    return table.unionByName(census)
+
+
 def report_errors(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """Error rows of the demographics job: missing pages and unreadable charts."""
+    """Error rows of the demographics job: missing pages, unreadable population
+    figures and unreadable charts."""
     from dealscope.operators.extract import chart_errors
 
     missing = missing_pages(resolved, facts).select(
@@ -752,4 +768,9 @@ def report_errors(resolved: DataFrame, facts: DataFrame) -> DataFrame:
         F.concat_ws(config.KEY_SEP, F.col("deal_id").cast("string"), "kind", "request_key").alias("record_key"),
         F.lit("missing_page").alias("reason"),
     )
-    return missing.unionByName(chart_errors(facts))
+    values = unreadable_values(facts).select(
+        F.lit("values").alias("stage"),
+        F.concat_ws(config.KEY_SEP, "kind", "request_key", F.col("year").cast("string")).alias("record_key"),
+        F.lit("unreadable_amount").alias("reason"),
+    )
+    return missing.unionByName(values).unionByName(chart_errors(facts))

@@ -176,3 +176,20 @@ def test_page_coverage(spark, base):
     # Searches are needed for every deal with a ZIP (and a parcel link for places).
     assert got["vendor_search"] == (2, 1, 0, 1)
     assert got["place_search"] == (2, 1, 0, 1)
+
+
+def test_report_errors(spark, base):
+    from dealscope.operators import extract as ex
+    from dealscope.plans import deals as dl
+    from dealscope.plans import demographics as dm
+
+    t_deals = spark.read.parquet(f"{base}/deals.parquet")
+    facts = ex.current_facts(spark.read.parquet(f"{base}/snapshots.parquet"), dm.DEMOGRAPHICS_KINDS)
+    resolved = dl.resolve_state(t_deals, facts)
+    errors = sorted(tuple(r) for r in dl.deal_errors(resolved).unionByName(dm.report_errors(resolved, facts)).collect())
+    assert errors == [
+        ("deals", "2", "unknown_state_code"),
+        ("deals", "3", "empty_county"),
+        ("deals", "4", "unknown_state_code"),
+        ("values", f"city_population\t{world.CITY_POP_URL}\t2010", "unreadable_amount"),
+    ]
