@@ -498,14 +498,21 @@ def _place_levels(places: DataFrame, facts: DataFrame) -> DataFrame:
     return with_labels.join(pages, "facts_key", "left").drop("facts_key")
 
 
+def _level_values(levels: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Levels joined with the quick-facts values read at their label:
+    (place..., geo_level, geo_label, source_url, metric, value)."""
+    values = facts_page_values(facts).withColumnRenamed("label", "geo_label")
+    return levels.join(values, ["page_id", "geo_label"], how).select(
+        *GEO_PLACE, "geo_level", "geo_label", "source_url", "metric", parse_amount("value").alias("value")
+    )
+
+
 def _place_metrics(places: DataFrame, facts: DataFrame) -> DataFrame:
     """(place..., metric, geo_level, value) where the label is known and the value is an integer."""
-    levels = _place_levels(places, facts).filter(F.col("geo_label").isNotNull() & F.col("page_id").isNotNull())
-    values = facts_page_values(facts).withColumnRenamed("label", "geo_label")
     return (
-        levels.join(values, ["page_id", "geo_label"])
-        .select(*GEO_PLACE, "metric", "geo_level", parse_amount("value").alias("value"))
+        _level_values(_place_levels(places, facts), facts)
         .filter(F.col("value").isNotNull())
+        .select(*GEO_PLACE, "metric", "geo_level", "value")
     )
 
 
@@ -529,13 +536,10 @@ INCOME_COLUMNS = [
 
 def _place_income(places: DataFrame, facts: DataFrame) -> DataFrame:
     """Four rows per place: label, the three metrics and the facts page address."""
-    levels = _place_levels(places, facts)
-    wide = _place_metrics(places, facts).groupBy(*GEO_PLACE, "geo_level").agg(
+    rows = _level_values(_place_levels(places, facts), facts, "left")
+    return rows.groupBy(*GEO_PLACE, "geo_level", "geo_label", "source_url").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in FACTS_METRICS]
-    )
-    return join_on_place(levels, wide, [*GEO_PLACE, "geo_level"], "left").select(
-        *GEO_PLACE, "geo_level", "geo_label", *FACTS_METRICS, "source_url"
-    )
+    ).select(*GEO_PLACE, "geo_level", "geo_label", *FACTS_METRICS, "source_url")
 
 
 def income_housing(resolved: DataFrame, facts: DataFrame) -> DataFrame:
