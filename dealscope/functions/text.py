@@ -100,8 +100,10 @@ def zip_to_map(keys, values) -> Column:
     k = F.slice(keys, 1, n)
     v = F.slice(values, 1, n)
     pairs = F.transform(k, lambda x, i: F.struct(x.alias("key"), F.get(v, i).alias("value")))
-    kept = F.filter(
-        pairs,
-        lambda p, i: p["key"].isNotNull() & ~F.array_contains(F.slice(k, i + 2, F.greatest(n, F.lit(1))), p["key"]),
-    )
+    def repeated_later(p, i):
+        # array_contains is null when the rest holds a null but not the key: not repeated.
+        later = F.slice(k, i + 2, F.greatest(n, F.lit(1)))
+        return F.coalesce(F.array_contains(later, p["key"]), F.lit(False))
+
+    kept = F.filter(pairs, lambda p, i: p["key"].isNotNull() & ~repeated_later(p, i))
     return F.map_from_entries(kept)
