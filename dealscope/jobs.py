@@ -290,7 +290,7 @@ def crime_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def demographics_report(spark: SparkSession, base: str) -> DataFrame:
     """The wide demographics report, one row per valid deal, written with its
-    errors table (invalid deals, missing pages, unreadable charts)."""
+    errors table (invalid deals, missing pages, unreadable figures and charts)."""
     resolved, facts = _demographics_inputs(spark, base)
     errors = dl.deal_errors(resolved).unionByName(dm.report_errors(resolved, facts))
     return _publish(spark, "demographics_report", dm.demographics_report(resolved, facts), errors)
