@@ -226,3 +226,80 @@ def report(deals, snapshots, patterns):
         row["crime_state"], row["crime_nation"] = tds.get(4), tds.get(5)
         out[d["deal_id"]] = row
     return out
+
+
+def vendor_directory(deals, snapshots, categories, bands):
+    """Rows (deal_id, category, row_no, name, phone, link) by hand."""
+    pages = current_pages(snapshots)
+    trades = [c["category"] for c in categories if c["job"] == "vendors"]
+    band = {b["category"]: (b["start_row"], b["end_row"]) for b in bands}
+    per_zip = {}
+
+    def directory(z):
+        if z in per_zip:
+            return per_zip[z]
+        rows = []
+        for trade in trades:
+            if trade not in band:
+                continue
+            search = pages.get(("vendor_search", key(trade, z)))
+            vendors = {}
+            for f in sorted(field(search, "link"), key=lambda f: f[2]):
+                detail = pages.get(("vendor_detail", f[6]))
+                if detail is None:
+                    continue
+                names = field(detail, "biz_name")
+                if not names:
+                    continue
+                paras = sorted(field(detail, "sidebar_p"), key=lambda p: p[2])
+                for i, p in enumerate(paras[:-1]):
+                    if p[5] == "Phone number":
+                        pos = (f[2], p[2])
+                        name = names[0][5]
+                        first, last, value = vendors.get(name, (pos, pos, None))
+                        first = min(first, pos)
+                        if value is None or pos >= last:
+                            last, value = pos, (paras[i + 1][5], detail["url"])
+                        vendors[name] = (first, last, value)
+            start, end = band[trade]
+            ranked = sorted((v[0], name, v[2]) for name, v in vendors.items())
+            for i, (_, name, (phone, link)) in enumerate(ranked[: end - start + 1]):
+                rows.append((trade, start + i, name, phone, link))
+        per_zip[z] = rows
+        return rows
+
+    out = []
+    for d in {r["deal_id"]: r for r in deals}.values():
+        z = zip_clean(d["zip"])
+        if z is None:
+            continue
+        out += [(d["deal_id"], *r) for r in directory(z)]
+    return sorted(out)
+
+
+def nearby_places(deals, snapshots, categories):
+    """Rows (deal_id, row_no, category, name, address, distance, link) by hand."""
+    pages = current_pages(snapshots)
+    amenities = sorted((c["category_pos"], c["category"]) for c in categories if c["job"] == "places")
+    out = []
+    for d in {r["deal_id"]: r for r in deals}.values():
+        origin = d["origin_url"]
+        if origin is None:
+            continue
+        addr = field(pages.get(("origin_place", origin)), "origin_address")
+        if not addr:
+            continue
+        address = addr[0][5]
+        row_no = 2
+        for _, cat in amenities:
+            search = pages.get(("place_search", key(origin, cat)))
+            for f in sorted(field(search, "link"), key=lambda f: f[2]):
+                detail = pages.get(("place_detail", f[6]))
+                names, addrs = field(detail, "place_name"), field(detail, "place_address")
+                directions = pages.get(("directions", key(f[6], address)))
+                dist = field(directions, "distance")
+                if detail is None or not names or not addrs or directions is None or not dist:
+                    continue
+                out.append((d["deal_id"], row_no, cat, names[0][5], addrs[0][5], dist[0][5], f[6]))
+                row_no += 1
+    return sorted(out)

@@ -21,3 +21,17 @@ def test_report_matches_brute_force(spark, request, folder):
         want = expected[deal_id]
         diffs = {k: (v, want.get(k)) for k, v in row.items() if want.get(k) != v}
         assert not diffs, (deal_id, diffs)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_vendor_and_places_match_brute_force(spark, request, folder):
+    base = request.getfixturevalue(folder)
+
+    def table(name):
+        return [r.asDict() for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
+
+    deals, snapshots, categories, bands = table("deals"), table("snapshots"), table("categories"), table("bands")
+    vendors = sorted(tuple(r) for r in jobs.vendor_directory(spark, base).collect())
+    assert vendors == brute.vendor_directory(deals, snapshots, categories, bands)
+    places = sorted(tuple(r) for r in jobs.nearby_places(spark, base).collect())
+    assert places == brute.nearby_places(deals, snapshots, categories)
