@@ -303,3 +303,42 @@ def nearby_places(deals, snapshots, categories):
                 out.append((d["deal_id"], row_no, cat, names[0][5], addrs[0][5], dist[0][5], f[6]))
                 row_no += 1
     return sorted(out)
+
+
+def comp_distances(cells, snapshots):
+    """The merged cell table of the comparables job, by hand: {address: (value, type, link)}."""
+    pages = current_pages(snapshots)
+    table = {}
+    for c in cells:
+        table[(c["workbook_id"], c["sheet"], c["row_no"], c["col_no"])] = (c["value"], c["value_type"], c["hyperlink"])
+    for (wb, sheet, row, col), (value, vtype, _) in list(table.items()):
+        if col != 15 or row <= 1 or value is None or value == "":
+            continue
+        if vtype in ("number", "boolean"):
+            continue
+        link = value
+        if "#" in link:
+            parts = link.split("#")
+            link = parts[0] + parts[1].split("+", 1)[1] if "+" in parts[1] else None
+        if link is None:
+            continue
+        dist = field(pages.get(("directions", link)), "distance")
+        table[(wb, sheet, row, 13)] = (dist[0][5], "text", None) if dist else (None, None, None)
+    return table
+
+
+def count_results(deals, snapshots, categories):
+    """{(deal_id, job, category): (page_found, result_count)} by hand."""
+    pages = current_pages(snapshots)
+    out = {}
+    for d in {r["deal_id"]: r for r in deals}.values():
+        z = zip_clean(d["zip"])
+        for c in categories:
+            if c["job"] == "vendors":
+                page = pages.get(("vendor_search", key(c["category"], z)))
+            elif d["origin_url"] is not None:
+                page = pages.get(("place_search", key(d["origin_url"], c["category"])))
+            else:
+                continue
+            out[(d["deal_id"], c["job"], c["category"])] = (page is not None, len(field(page, "link")))
+    return out

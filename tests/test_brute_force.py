@@ -35,3 +35,23 @@ def test_vendor_and_places_match_brute_force(spark, request, folder):
     assert vendors == brute.vendor_directory(deals, snapshots, categories, bands)
     places = sorted(tuple(r) for r in jobs.nearby_places(spark, base).collect())
     assert places == brute.nearby_places(deals, snapshots, categories)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_comps_and_counts_match_brute_force(spark, request, folder):
+    base = request.getfixturevalue(folder)
+
+    def table(name):
+        return [r.asDict() for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
+
+    cells, snapshots = table("cells"), table("snapshots")
+    got = {
+        (r["workbook_id"], r["sheet"], r["row_no"], r["col_no"]): (r["value"], r["value_type"], r["hyperlink"])
+        for r in jobs.comp_distances(spark, base).collect()
+    }
+    assert got == brute.comp_distances(cells, snapshots)
+    counts = {
+        (r["deal_id"], r["job"], r["category"]): (r["page_found"], r["result_count"])
+        for r in jobs.count_results(spark, base).collect()
+    }
+    assert counts == brute.count_results(table("deals"), snapshots, table("categories"))
