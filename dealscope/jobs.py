@@ -30,7 +30,7 @@ from dealscope.plans.portfolio import run_portfolio
 from dealscope.plans.refresh import changed_pages, refresh_facts, refresh_report
 from dealscope.session import fresh_dir, materialize, ship_package
 from dealscope.sources import snapshots as sn
-from dealscope.sources.sinks import write_table
+from dealscope.sources import sinks
 from dealscope.sources.tables import Tables, table_path
 from dealscope.streaming.pages import (
     read_reports,
@@ -65,9 +65,9 @@ def _publish(spark: SparkSession, name: str, result: DataFrame, errors: DataFram
     """Write a job's result (and its errors table) as Parquet under a fresh work
     folder and return the written result."""
     out = fresh_dir(spark, name)
-    write_table(result, out)
+    sinks.write_report(result, out)
     if errors is not None:
-        write_table(errors, fresh_dir(spark, f"{name}_errors"))
+        sinks.write_report(errors, fresh_dir(spark, f"{name}_errors"))
     return spark.read.parquet(out)
 
 
@@ -490,8 +490,8 @@ def write_report(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFr
     """Write the resolved deal list to a folder, replacing earlier output, and read it back."""
     out = fresh_dir(spark, "resolved_deals")
     resolved = resolve_state(spark, base)
-    write_table(resolved, out, fmt)
-    write_table(resolved, out, fmt)
+    sinks.write_report(resolved, out, fmt)
+    sinks.write_report(resolved, out, fmt)
     if fmt == "parquet":
         return spark.read.parquet(out)
     return spark.read.schema(resolved.schema).option("header", True).csv(out)

@@ -8,7 +8,7 @@ not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope import config
@@ -140,3 +140,32 @@ def pivot_years(series: DataFrame, years=config.REPORT_YEARS, growth_years=(2010
         F.max(F.when(F.col("year") == y, F.col("growth_rate"))).alias(f"growth_{y}") for y in growth_years
     ]
     return series.groupBy("deal_id", "geo_level").agg(*aggs)
+
+
+def number_rows(df: DataFrame, keys, order, start: int = 1, name: str = "row_no") -> DataFrame:
+    """Number the rows of each key group from ``start`` without gaps, by ``order``.
+
+    The window is partitioned by ``keys``, so each group is numbered by one task;
+    groups are bounded by what one key holds (a deal's search results here).
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(name, (F.row_number().over(w) + (start - 1)).cast("int"))
+
+
+def quarantine_failures(df: DataFrame, checks, stage: str, record_key) -> tuple[DataFrame, DataFrame]:
+    """Split records into the complete ones and an errors table without stopping the batch.
+
+    ``checks`` is an ordered list of ``(reason, failed_condition)``; a record is
+    set aside with the first reason whose condition holds.  Returns
+    ``(kept, errors)`` where errors are ``(stage, record_key, reason)``; the two
+    never overlap and together cover every record.
+    """
+    reason = None
+    for why, failed in checks:
+        reason = F.when(failed, F.lit(why)) if reason is None else reason.when(failed, F.lit(why))
+    marked = df.withColumn("_reason", reason)
+    kept = marked.filter(F.col("_reason").isNull()).drop("_reason")
+    errors = marked.filter(F.col("_reason").isNotNull()).select(
+        F.lit(stage).alias("stage"), record_key.alias("record_key"), F.col("_reason").alias("reason")
+    )
+    return kept, errors

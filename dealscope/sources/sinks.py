@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole table to ``path`` as Parquet or CSV (with a header line),
     replacing earlier output.
 
