@@ -36,7 +36,7 @@ def clean_county(c) -> Column:
 def zip_clean(c) -> Column:
     """Left-pad an all-digit ZIP shorter than five with zeros (number cells lose them)."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]{1,4}$"), F.lpad(c, 5, "0")).otherwise(c)
+    return F.when(c.rlike(r"^[0-9]{1,4}\z"), F.lpad(c, 5, "0")).otherwise(c)
 
 
 def section_urls(url) -> tuple[Column, Column]:
@@ -66,7 +66,7 @@ def repair_map_link(link) -> Column:
 def parse_amount(text) -> Column:
     """Trim, drop '$' and ',', and read a signed whole number that fits in 64 bits."""
     digits = F.translate(strip(text), "$,", "")
-    return F.when(digits.rlike("^[+-]?[0-9]+$"), digits.try_cast("long"))
+    return F.when(digits.rlike(r"^[+-]?[0-9]+\z"), digits.try_cast("long"))
 
 
 def clean_label(text) -> Column:

@@ -43,7 +43,7 @@ def conform_columns(
         under("Growth Rate").alias("growth_rate"),
     )
     year = F.when(
-        strip("year_text").rlike("^[+-]?[0-9]+$"), strip("year_text").try_cast("int")
+        strip("year_text").rlike(r"^[+-]?[0-9]+\z"), strip("year_text").try_cast("int")
     )
     return rows.select("page_id", "kind", "row_pos", year.alias("year"), "population", "growth_rate")
 

@@ -27,12 +27,12 @@ NS = {
 }
 R_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
-_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
 def split_ref(ref: str) -> tuple[int, int]:
     """'B12' -> (row 12, column 2)."""
-    match = _REF.match(ref)
+    match = _REF.fullmatch(ref)
     if not match:
         raise ValueError(f"bad cell reference: {ref}")
     col = 0

@@ -16,8 +16,8 @@ def test_clean_county(spark):
 
 
 def test_zip_clean(spark):
-    got = one_col(spark, ["734", "00734", "12345", "", "12a", None, "123456"], fn.zip_clean)
-    assert got == ["00734", "00734", "12345", "", "12a", None, "123456"]
+    got = one_col(spark, ["734", "00734", "12345", "", "12a", None, "123456", "734\n"], fn.zip_clean)
+    assert got == ["00734", "00734", "12345", "", "12a", None, "123456", "734\n"]
 
 
 def test_repair_map_link(spark):
