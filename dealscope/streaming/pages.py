@@ -97,12 +97,6 @@ def _generations(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def latest_generation(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Folder of the latest complete generation (optionally older than a batch id)."""
-    gens = [g for g in _generations(spark, table) if before is None or g < before]
-    return _batch_folder(table, gens[-1]) if gens else None
-
-
 def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
     """The current-page table kept by ``stream_current_pages``: the latest version
     of each key over all complete batches."""
