@@ -8,10 +8,10 @@ after a failure changes nothing, and the stream's checkpoint records which
 input files were applied.  No capture is dropped as late: a late capture wins
 whenever its fetched_at is the latest.
 
-``stream_deal_reports`` reports each newly seen deal once.  Streaming
-de-duplication on deal_id keeps the seen ids in checkpointed state; each
-micro-batch's report rows are written to their own batch partition with
-overwrite, so a replayed batch replaces its own output instead of adding to it.
+``stream_deal_reports`` reports each newly seen deal once.  The deals already
+reported are the ones in earlier batch folders; each micro-batch's report rows
+are written to their own batch folder with overwrite, so a replayed batch
+replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -117,16 +117,26 @@ def stream_deal_reports(
 ) -> None:
     """Report each deal under ``source`` once, when first seen, appending its row
     to ``output``; ``report_of_deals`` maps a DataFrame of new deals to their
-    report rows.  Invalid deals add nothing."""
+    report rows.  Invalid deals add nothing.
+
+    Each micro-batch removes repeated rows with a map-side-combined ``distinct``
+    (so a deal whose copies are a large share of the input never lands whole on
+    one task), drops the deals earlier batches already reported, and writes its
+    rows to its own batch folder; a replayed batch sees the same earlier batches
+    and rewrites the same folder.
+    """
     deals = _source(spark, spark.readStream.schema(DEALS_SCHEMA), source, max_files_per_trigger)
-    new_deals = deals.dropDuplicates(["deal_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = report_of_deals(batch)
-        rows.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        new = batch.distinct()
+        earlier = [_batch_folder(output, g) for g in _generations(spark, output) if g < batch_id]
+        if earlier:
+            seen = spark.read.parquet(*earlier).select("deal_id")
+            new = new.join(seen, "deal_id", "left_anti")
+        report_of_deals(new).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
 
     query = (
-        new_deals.writeStream.foreachBatch(append)
+        deals.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
