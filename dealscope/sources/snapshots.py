@@ -7,10 +7,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealscope.sources.tables import SNAPSHOTS_SCHEMA
 
 CURRENT_COLUMNS = ["page_id", "kind", "request_key", "url", "html", "fetched_at"]
+CURRENT_SCHEMA = T.StructType([SNAPSHOTS_SCHEMA[c] for c in CURRENT_COLUMNS])
 PAGE_KEY = ["kind", "request_key"]
 
 
@@ -47,7 +49,8 @@ def write_current_pages(current: DataFrame, path: str) -> None:
 
 
 def read_current_pages(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    """A current-page table written by ``write_current_pages`` (possibly empty)."""
+    return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*CURRENT_COLUMNS)
 
 
 def split_by_ingestion(snapshots: DataFrame, cutoff: dt.datetime):
@@ -77,7 +80,7 @@ def upsert_current_pages(spark: SparkSession, path: str, batch: DataFrame, stagi
     touched = stored.join(kinds, "kind", "left_semi")
     merged = merge_pages(touched, batch)
     merged.select(*CURRENT_COLUMNS).write.mode("overwrite").partitionBy("kind").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = read_current_pages(spark, staging)
     (
         staged.select(*CURRENT_COLUMNS)
         .write.mode("overwrite")
