@@ -342,3 +342,40 @@ def count_results(deals, snapshots, categories):
                 continue
             out[(d["deal_id"], c["job"], c["category"])] = (page is not None, len(field(page, "link")))
     return out
+
+
+def follow_links(snapshots):
+    """Rows (search_kind, search_key, pos, href, detail_page_id, detail_url) by hand."""
+    best = {}
+    for r in snapshots:
+        if r["status"] == 200 and r["html"] is not None:
+            k = (r["kind"], r["request_key"])
+            if k not in best or (r["fetched_at"], r["page_id"]) > (best[k]["fetched_at"], best[k]["page_id"]):
+                best[k] = r
+    detail_kind = {"vendor_search": "vendor_detail", "place_search": "place_detail"}
+    out = []
+    for (kind, req), r in best.items():
+        if kind not in detail_kind:
+            continue
+        for f in page_facts(kind, r["url"], r["html"]):
+            if f[0] != "link":
+                continue
+            detail = best.get((detail_kind[kind], f[6]))
+            out.append((kind, req, f[2], f[6], detail["page_id"] if detail else None, detail["url"] if detail else None))
+    return sorted(out, key=repr)
+
+
+def number_rows(deals, snapshots, categories):
+    """Rows (deal_id, category, pos, link, row_no) by hand."""
+    pages = current_pages(snapshots)
+    amenities = sorted((c["category_pos"], c["category"]) for c in categories if c["job"] == "places")
+    out = []
+    for d in {r["deal_id"]: r for r in deals}.values():
+        if d["origin_url"] is None:
+            continue
+        row_no = 2
+        for _, cat in amenities:
+            for f in sorted(field(pages.get(("place_search", key(d["origin_url"], cat))), "link"), key=lambda f: f[2]):
+                out.append((d["deal_id"], cat, f[2], f[6], row_no))
+                row_no += 1
+    return sorted(out, key=repr)

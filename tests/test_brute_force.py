@@ -55,3 +55,17 @@ def test_comps_and_counts_match_brute_force(spark, request, folder):
         for r in jobs.count_results(spark, base).collect()
     }
     assert counts == brute.count_results(table("deals"), snapshots, table("categories"))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_links_and_numbering_match_brute_force(spark, request, folder):
+    base = request.getfixturevalue(folder)
+
+    def table(name):
+        return [r.asDict() for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
+
+    snapshots = table("snapshots")
+    links = sorted((tuple(r) for r in jobs.follow_links(spark, base).collect()), key=repr)
+    assert links == brute.follow_links(snapshots)
+    numbered = sorted((tuple(r) for r in jobs.number_rows(spark, base).collect()), key=repr)
+    assert numbered == brute.number_rows(table("deals"), snapshots, table("categories"))
