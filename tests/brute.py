@@ -379,3 +379,41 @@ def number_rows(deals, snapshots, categories):
                 out.append((d["deal_id"], cat, f[2], f[6], row_no))
                 row_no += 1
     return sorted(out, key=repr)
+
+
+def demographics_cells(cells, snapshots, layout, patterns):
+    """{(workbook_id, row_no, col_no): (value, type, link)} of the merged demographics sheets."""
+    import xxhash
+
+    intake = {}
+    for c in cells:
+        if c["sheet"] == "01. Initial Deal Review":
+            d = intake.setdefault(c["workbook_id"], {"city": None, "state_code": None, "zip": None, "county": None})
+            for name, (r, col) in {"city": (9, 3), "state_code": (10, 3), "zip": (11, 3), "county": (12, 3)}.items():
+                if (c["row_no"], c["col_no"]) == (r, col):
+                    d[name] = c["value"]
+    deals = []
+    for wb, d in intake.items():
+        deal_id = xxhash.xxh64_intdigest(wb.encode(), seed=42)
+        deal_id = deal_id - 2**64 if deal_id >= 2**63 else deal_id
+        deals.append(dict(d, deal_id=deal_id, origin_url=None, workbook_id=wb))
+    rows = report(deals, snapshots, patterns)
+    ints = {k for k in next(iter(rows.values()), {}) if k.endswith(tuple(str(y) for y in (1990, 2000, 2010, 2018, 2019)))}
+    ints |= {f"{p}_{lvl}" for p in ("income", "home_value", "gross_rent") for lvl in ("county", "city", "state", "nation")}
+    out = {}
+    for d in deals:
+        if d["deal_id"] not in rows:
+            continue
+        for c in cells:
+            if c["workbook_id"] == d["workbook_id"] and c["sheet"] == "02. Demographics":
+                out[(c["workbook_id"], c["row_no"], c["col_no"])] = (c["value"], c["value_type"], c["hyperlink"])
+        row = rows[d["deal_id"]]
+        for spot in layout:
+            v = row.get(spot["field"])
+            text = None if v is None else str(v)
+            if spot["link_label"] is not None:
+                cell = (spot["link_label"], "text", text)
+            else:
+                cell = (text, "number" if spot["field"] in ints else "text", None)
+            out[(d["workbook_id"], spot["row_no"], spot["col_no"])] = cell
+    return out

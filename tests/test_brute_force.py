@@ -69,3 +69,18 @@ def test_links_and_numbering_match_brute_force(spark, request, folder):
     assert links == brute.follow_links(snapshots)
     numbered = sorted((tuple(r) for r in jobs.number_rows(spark, base).collect()), key=repr)
     assert numbered == brute.number_rows(table("deals"), snapshots, table("categories"))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_demographics_cells_match_brute_force(spark, request, folder):
+    base = request.getfixturevalue(folder)
+
+    def table(name):
+        return [r.asDict() for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
+
+    got = {
+        (r["workbook_id"], r["row_no"], r["col_no"]): (r["value"], r["value_type"], r["hyperlink"])
+        for r in jobs.demographics_cells(spark, base).collect()
+    }
+    want = brute.demographics_cells(table("cells"), table("snapshots"), table("layout"), config.URL_PATTERNS)
+    assert got == want
