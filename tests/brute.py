@@ -417,3 +417,44 @@ def demographics_cells(cells, snapshots, layout, patterns):
                 cell = (text, "number" if spot["field"] in ints else "text", None)
             out[(d["workbook_id"], spot["row_no"], spot["col_no"])] = cell
     return out
+
+
+def vendor_cells(cell_rows, snapshots, categories, bands):
+    """{(workbook_id, row_no, col_no): (value, type, link)} of the merged vendor sheets."""
+    import xxhash
+
+    pages = current_pages(snapshots)
+    states = {}
+    for (kind, _), page in pages.items():
+        if kind == "state_codes":
+            rows = cells(page)
+            for r in sorted(rows):
+                row = {h: t for h, t in rows[r].values()}
+                if row.get("Postal Code") is not None and row["Postal Code"] not in states:
+                    states[row["Postal Code"]] = row.get("State/District")
+    intake = {}
+    for c in cell_rows:
+        if c["sheet"] == "01. Initial Deal Review":
+            d = intake.setdefault(c["workbook_id"], {"state_code": None, "zip": None, "county": None})
+            for name, (r, col) in {"state_code": (10, 3), "zip": (11, 3), "county": (12, 3)}.items():
+                if (c["row_no"], c["col_no"]) == (r, col):
+                    d[name] = c["value"]
+    out = {}
+    for wb, d in intake.items():
+        county = clean_county(d["county"])
+        if states.get(d["state_code"]) is None or county is None or county.strip() == "":
+            continue
+        deal_id = xxhash.xxh64_intdigest(wb.encode(), seed=42)
+        deal_id = deal_id - 2**64 if deal_id >= 2**63 else deal_id
+        existing = {}
+        for c in cell_rows:
+            if c["workbook_id"] == wb and c["sheet"] == "DEMO":
+                out[(wb, c["row_no"], c["col_no"])] = (c["value"], c["value_type"], c["hyperlink"])
+                existing[(c["row_no"], c["col_no"])] = (c["value"], c["value_type"])
+        deal = {"deal_id": deal_id, "zip": d["zip"]}
+        for _, _, row_no, name, phone, link in vendor_directory([deal], snapshots, categories, bands):
+            out[(wb, row_no, 2)] = (name, "text", None)
+            out[(wb, row_no, 5)] = (phone, "text", None)
+            value, vtype = existing.get((row_no, 12), (None, "text"))
+            out[(wb, row_no, 12)] = (value, vtype, link)
+    return out

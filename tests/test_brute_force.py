@@ -84,3 +84,17 @@ def test_demographics_cells_match_brute_force(spark, request, folder):
     }
     want = brute.demographics_cells(table("cells"), table("snapshots"), table("layout"), config.URL_PATTERNS)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_vendor_cells_match_brute_force(spark, request, folder):
+    base = request.getfixturevalue(folder)
+
+    def table(name):
+        return [r.asDict() for r in spark.read.parquet(f"{base}/{name}.parquet").collect()]
+
+    got = {
+        (r["workbook_id"], r["row_no"], r["col_no"]): (r["value"], r["value_type"], r["hyperlink"])
+        for r in jobs.vendor_cells(spark, base).collect()
+    }
+    assert got == brute.vendor_cells(table("cells"), table("snapshots"), table("categories"), table("bands"))
