@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.operators.pages import page_facts
-from dealscope.session import materialize
+from dealscope.session import materialize, ship_package
 
 FACT_COLUMNS = T.StructType(
     [
@@ -106,6 +106,7 @@ def _spread(df: DataFrame) -> DataFrame:
 
 def all_page_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
     """Facts of every usable capture (current or not), one narrow parsing stage."""
+    ship_package(snapshots.sparkSession)
     pages = usable_captures(snapshots, kinds).select(*PAGE_COLUMNS, "html")
     return _spread(pages).mapInArrow(_facts_of_batches, FACTS_SCHEMA)
 
@@ -144,6 +145,7 @@ def current_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
 def facts_of_current(current: DataFrame, kinds=None) -> DataFrame:
     """Facts of a current-page table (one row per key already), read once and kept."""
     pages = current if kinds is None else current.filter(F.col("kind").isin(list(kinds)))
+    ship_package(current.sparkSession)
     pages = pages.filter(F.col("html").isNotNull()).select(*PAGE_COLUMNS, "html")
     facts = _spread(pages).mapInArrow(_facts_of_batches, FACTS_SCHEMA)
     return materialize(facts.drop("fetched_at"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealscope.session import ship_package
 from dealscope.sources.tables import CELLS_SCHEMA
 
 NS = {
@@ -130,6 +131,7 @@ def _decode_batches(batches):
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """One cells table for every sheet of every ``.xlsx`` file under ``folder``;
     ``workbook_id`` is the file's path relative to the folder."""
+    ship_package(spark)
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     base = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
