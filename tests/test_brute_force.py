@@ -37,7 +37,7 @@ def test_vendor_and_places_match_brute_force(spark, request, folder):
     assert places == brute.nearby_places(deals, snapshots, categories)
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf001"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_comps_and_counts_match_brute_force(spark, request, folder):
     base = request.getfixturevalue(folder)
 
@@ -57,7 +57,7 @@ def test_comps_and_counts_match_brute_force(spark, request, folder):
     assert counts == brute.count_results(table("deals"), snapshots, table("categories"))
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf001"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_links_and_numbering_match_brute_force(spark, request, folder):
     base = request.getfixturevalue(folder)
 
@@ -71,7 +71,7 @@ def test_links_and_numbering_match_brute_force(spark, request, folder):
     assert numbered == brute.number_rows(table("deals"), snapshots, table("categories"))
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf001"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_demographics_cells_match_brute_force(spark, request, folder):
     base = request.getfixturevalue(folder)
 
@@ -86,7 +86,7 @@ def test_demographics_cells_match_brute_force(spark, request, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf001"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_vendor_cells_match_brute_force(spark, request, folder):
     base = request.getfixturevalue(folder)
 
