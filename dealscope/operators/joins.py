@@ -52,3 +52,26 @@ def merge_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
     changes = updates.select(*CELL_COLUMNS).distinct()
     kept = base.join(changes.select(*CELL_KEY), CELL_KEY, "left_anti")
     return kept.unionByName(changes)
+
+
+def join_config(
+    large: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    salt_by: str,
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+    buckets: int = 64,
+) -> DataFrame:
+    """Join a large table to a configuration table on a key with few distinct values.
+
+    Up to ``max_rows`` the configuration table is broadcast.  Beyond that, a plain
+    shuffle join would send every large row with the same key to one task, so the
+    large side is spread over ``buckets`` salts (a hash of ``salt_by``, stable
+    across retries) and the configuration rows are repeated once per salt.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return large.join(F.broadcast(small), on, how)
+    salted_large = large.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(buckets)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_large.join(salted_small, [*on, "_salt"], how).drop("_salt")

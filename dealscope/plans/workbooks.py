@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from dealscope import config
 from dealscope.functions import clean_county, repair_map_link, strip, zip_clean
 from dealscope.operators.extract import first_present
-from dealscope.operators.joins import CELL_COLUMNS, bounded_broadcast, merge_cells
+from dealscope.operators.joins import CELL_COLUMNS, join_config, merge_cells
 from dealscope.plans.deals import state_list
 
 # ------------------------------------------------------------------------ intake
@@ -162,8 +162,8 @@ def layout_cells(report: DataFrame, layout: DataFrame) -> DataFrame:
         ]
     )
     long = report.select("deal_id", F.inline(pairs))
-    spots = bounded_broadcast(layout.select("sheet", "row_no", "col_no", "field", "link_label"))
-    joined = long.join(spots, "field")
+    spots = layout.select("sheet", "row_no", "col_no", "field", "link_label")
+    joined = join_config(long, spots, ["field"], salt_by="deal_id")
     is_link = F.col("link_label").isNotNull()
     return joined.select(
         "deal_id",
