@@ -9,21 +9,11 @@ from pyspark.sql import functions as F
 CELL_KEY = ["workbook_id", "sheet", "row_no", "col_no"]
 CELL_COLUMNS = [*CELL_KEY, "value", "value_type", "hyperlink"]
 
-# Configuration tables (categories, bands, layout) are broadcast only up to this many rows.
+# Configuration tables (categories, bands, layout) are broadcast only up to this many rows;
+# beyond it their joins are salted (see join_config).
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a configuration table after checking its size.
-
-    Counting a configuration table is cheap; beyond the limit the table is
-    returned as is and the planner chooses a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def follow_links(links: DataFrame, pages: DataFrame, link_col: str = "href", on_kind: bool = False) -> DataFrame:
     """Attach to each link the current page whose request key equals it (left join),
     keeping every link; with ``on_kind`` the page's kind must also equal the
