@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import repeats
+from dealscope.llm import repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     kept = F.regexp_replace(F.trim(F.col("text"), F.lit(" \t\n\x0b\f\r")), "[\\x20\\x09-\\x0D]+", " ")
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document, in hexadecimal, and the smallest id of its
+    group of near duplicates (3-word shingles, at most 2 differing bits)."""
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
