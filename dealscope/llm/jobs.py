@@ -6,10 +6,12 @@ unless it says otherwise, with digests in place of whole texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import benchmarks, repeats, simhash
+from dealscope.llm import benchmarks, bpe, repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +46,16 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Number of tokens of each document, with digests of its token ids and decoded text.
+    The tokenizer is ``word_bpe_49k.json`` of the folder $TOKENIZER_DIR unless given."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file)
+    return bpe.decode(tokens, tokenizer_file).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
