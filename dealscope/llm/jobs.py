@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import benchmarks, bpe, repeats, simhash
+from dealscope.llm import benchmarks, bpe, languages, repeats, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,17 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_file: str | No
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def held_out(doc_id: str) -> Column:
+    """Documents that no language model learns from: a quarter, by a checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, from models fitted on the labelled documents that are
+    not held out; ``rejected`` marks texts that fit none of the languages."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = languages.fit(docs.where(~held_out("doc_id")), "lang", "text")
+    found = languages.identify(docs, model)
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
