@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import benchmarks, bpe, languages, repeats, simhash
+from dealscope.llm import benchmarks, bpe, languages, repeats, simhash, warc
+from dealscope.session import fresh_dir, materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +74,32 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.fit(docs.where(~held_out("doc_id")), "lang", "text")
     found = languages.identify(docs, model)
     return found.select("doc_id", held_out("doc_id").alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files in the work folder, read them back, and list each
+    page's record: pages of 1,000 bytes or more with equal content are stored once, under
+    the largest page id, and revisited by the others."""
+    html = F.coalesce("html", F.lit(""))
+    pages = _table(spark, folder, "pages").select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
+    repeated = pages.where(F.octet_length("html") >= 1_000).groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
+    copies = pages.join(materialize(repeated.where("n > 1").drop("n")), "digest", "left")
+    urn = F.lit("urn:page:")
+    records = copies.select(
+        F.concat(urn, F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
+        F.col("url").alias("target_uri"),
+        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.when(F.col("kept") != F.col("page_id"), F.concat(urn, F.col("kept").cast("string"))).alias("refers_to"),
+        F.col("html").cast("binary").alias("payload"),
+    )
+    archives = fresh_dir(spark, "archives")
+    warc.write_archives(records, archives)
+    read = warc.read_archives(spark, archives).where("damage is null")
+    page = lambda column: F.expr(f"try_cast(substring_index({column}, ':', -1) as bigint)")
+    found = materialize(
+        read.select(page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+    )
+    sizes = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full")).dropDuplicates(["refers_to"])
+    return found.join(sizes, "refers_to", "left").select(
+        "page_id", F.coalesce("payload_bytes", "full").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
