@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import benchmarks, bpe, languages, repeats, simhash, warc
+from dealscope.llm import benchmarks, bpe, languages, licences, repeats, simhash, token_counts, warc
 from dealscope.session import fresh_dir, materialize
 
 
@@ -103,3 +103,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(sizes, "refers_to", "left").select(
         "page_id", F.coalesce("payload_bytes", "full").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def line_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokens that each line of each document takes in the encoded document; a line break
+    belongs to the line it ends.  The tokenizer is ``byte_bpe_50k.tiktoken`` of the folder
+    $TOKENIZER_DIR unless given."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    lines = F.transform(F.split("text", "(?<=\n)"), lambda line, i: F.struct(i.alias("name"), line.alias("text")))
+    docs = _table(spark, folder, "documents").select("doc_id", lines.alias("parts"))
+    return token_counts.count_part_tokens(docs, tokenizer_file).select("doc_id", F.col("part").alias("line"), "n_tokens")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, one row each."""
+    return licences.find_licences(_table(spark, folder, "documents"))
