@@ -17,6 +17,7 @@ import tempfile
 import unicodedata
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.words import ALPHANUMERIC, split_words, text_slices
-from dealscope.session import ship_package
+from dealscope.session import materialize, ship_package
 
-LEXICON_WORDS = 65_536
+LEXICON_WORDS = 131_072
 SLICE_IDS = 1_000_000
-SLICE_TEXT = 4_000_000
+
+# Words outside the lexicon whose ids a task remembers before it starts afresh.
+REMEMBERED_WORDS = 100_000
 
 # Words of more bytes are merged from a heap.
 LONG_WORD = 200
@@ -223,10 +226,21 @@ def _minimal_automaton(ordered: list[bytes]) -> list[tuple[bool, tuple]]:
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words of all texts, counted over the whole corpus."""
+    """The most frequent words of all texts, ``limit`` at most, counted over the whole corpus.
+
+    A summary of how many words have which frequency gives the least frequency to ask for,
+    so the driver receives these words only.
+    """
     rows = docs.select(F.col(text_column).alias("text")).where("text is not null")
     counts = rows.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    counts = materialize(counts.where("n > 1").withColumn("level", F.floor(8 * F.log2("n"))))
+    least, total = 0, 0
+    for level, words in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += words
+        if total > limit:
+            least = level + 1
+            break
+    return [row.word for row in counts.where(F.col("level") >= least).select("word").collect()]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,15 +275,19 @@ def encode(docs: DataFrame, tokenizer_file: str, text_column: str = "text", lexi
 
 
 def _encode(batches: Iterator[pa.RecordBatch], model: WordBpe, lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+    merged: dict[str, list[int]] = {}
     for batch in batches:
-        for at, texts in text_slices(batch.column("token_ids"), SLICE_TEXT):
+        for at, texts in text_slices(batch.column("token_ids")):
+            if len(merged) > REMEMBERED_WORDS:
+                merged.clear()
             part = batch.slice(at, len(texts))
             column = part.schema.get_field_index("token_ids")
-            yield part.set_column(column, "token_ids", encode_texts(texts.to_pylist(), model, lexicon))
+            yield part.set_column(column, "token_ids", encode_texts(texts.to_pylist(), model, lexicon, merged))
 
 
-def encode_texts(texts: list[str], model: WordBpe, lexicon: Lexicon) -> pa.Array:
-    """Token ids of each text.  Every distinct word is looked up, or merged, once."""
+def encode_texts(texts: list[str], model: WordBpe, lexicon: Lexicon, merged: dict[str, list[int]]) -> pa.Array:
+    """Token ids of each text.  Every distinct word is looked up once; those outside the
+    lexicon are merged and added to ``merged``, unless they are there already."""
     words, ends = [], [0]
     for text in texts:
         words += model.words(text)
@@ -277,10 +295,14 @@ def encode_texts(texts: list[str], model: WordBpe, lexicon: Lexicon) -> pa.Array
     distinct = {word: i for i, word in enumerate(dict.fromkeys(words))}
     places = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
     number = lexicon.numbers([word.encode() for word in distinct])
-    merged = [model.merge(word) for word, n in zip(distinct, number.tolist()) if n < 0]
-    ids = np.concatenate([lexicon.ids, np.array([i for word in merged for i in word], np.int32)])
+    unseen = [word for word, n in zip(distinct, number.tolist()) if n < 0]
+    for word in unseen:
+        if word not in merged:
+            merged[word] = model.merge(word)
+    found = [merged[word] for word in unseen]
+    ids = np.concatenate([lexicon.ids, np.fromiter(chain.from_iterable(found), np.int32)])
     begin, length = lexicon.offsets[number], np.diff(lexicon.offsets, append=0)[number]
-    length[number < 0] = [len(word) for word in merged]
+    length[number < 0] = [len(tokens) for tokens in found]
     begin[number < 0] = len(ids) - np.cumsum(length[number < 0][::-1])[::-1]
     sizes = length[places]
     offsets = np.append(0, np.cumsum(sizes))

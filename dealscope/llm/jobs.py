@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import benchmarks, bpe, languages, licences, repeats, simhash, token_counts, warc
+from dealscope.llm import benchmarks, bpe, languages, licences, quality, repeats, simhash, token_counts, warc
 from dealscope.session import fresh_dir, materialize
 
 
@@ -118,3 +118,8 @@ def line_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = N
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, one row each."""
     return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of each document."""
+    return quality.assess(_table(spark, folder, "documents"))
