@@ -268,6 +268,20 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     return rows.mapInArrow(lambda batches: _identify(batches, shared.value), schema)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text fits one of the model's languages."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(lambda batches: _keep(batches, shared.value, text_column), docs.schema)
+
+
+def _keep(batches: Iterator[pa.RecordBatch], model: LanguageModel, text_column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, texts in text_slices(batch.column(text_column), 1_000_000):
+            _, _, rejected = best_language(texts.to_pylist(), model)
+            yield batch.slice(at, len(texts)).filter(pa.array(~rejected))
+
+
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, texts in text_slices(batch.column("_text"), 1_000_000):
