@@ -26,13 +26,22 @@ def word_array(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, _SPACE))
 
 
+def language_code(language: Column) -> Column:
+    """The two or three letters that begin a language tag, in lower case, else an empty text.
+
+    There are fewer than 20,000 such codes whatever the column holds, which bounds the
+    tables of language statistics that are sent to every task.
+    """
+    return F.coalesce(F.lower(F.regexp_extract(language, "^([A-Za-z]{2,3})(?:[-_].*)?$", 1)), F.lit(""))
+
+
 def common_words(docs: DataFrame, language_column: str, text_column: str) -> DataFrame:
-    """``language`` and ``common``: its most frequent words in lower case, from all documents.
+    """``language`` and ``common``: its most frequent words, as written, from all documents.
 
     The frequencies are kept in a sketch of bounded size per language, exact for words as
     frequent as these.
     """
-    words = docs.select(F.col(language_column).alias("language"), F.explode(word_array(F.lower(text_column))).alias("word"))
+    words = docs.select(F.col(language_column).alias("language"), F.explode(word_array(F.col(text_column))).alias("word"))
     top = words.groupBy("language").agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, 4096)").alias("top"))
     return top.select("language", F.array_sort(F.transform("top", lambda item: item["item"])).alias("common"))
 
@@ -59,12 +68,12 @@ def assess(
     - ``kept``: not failed and, from ``guard_words`` words on, within both distances.
 
     Shorter texts say too little for the distances to count.  A null text has no words.
-    Documents without language are compared with each other.  Rows that repeat an id give
+    Documents without a language code are compared with each other.  Rows that repeat an id give
     a row each.
     """
     rows = docs.select(
         F.col(id_column).alias("id"),
-        F.coalesce(language_column, F.lit("")).alias("language"),
+        language_code(F.col(language_column)).alias("language"),
         F.coalesce(text_column, F.lit("")).alias("text"),
     )
     counted = materialize(_counts(rows, common_words(rows, "language", "text")))
@@ -75,7 +84,7 @@ def assess(
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     near = (F.col("class_distance") <= most_class_distance) & (F.col("word_distance") <= most_word_distance)
     return (
-        counted.join(usual, "language")
+        counted.join(F.broadcast(usual), "language")
         .withColumn("class_distance", jensen_shannon("classes", "usual_classes"))
         .withColumn("word_distance", jensen_shannon("common", "usual_common"))
         .select(
@@ -102,7 +111,7 @@ def jensen_shannon(left: str, right: str) -> Column:
 def _counts(rows: DataFrame, common: DataFrame) -> DataFrame:
     """Every count the rules use, per document."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
-    words = rows.join(common, "language", "left").select(
+    words = rows.join(F.broadcast(common), "language", "left").select(
         "id", "language", F.col("common").alias("vocabulary"), word_array(F.col("text")).alias("words"), lines.alias("lines"),
         F.length("text").cast("long").alias("chars"),
         F.array(*[F.regexp_count("text", F.lit(kind)).cast("long") for kind in CLASSES]).alias("found"),
@@ -114,7 +123,7 @@ def _counts(rows: DataFrame, common: DataFrame) -> DataFrame:
             lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)),
         ),
     ).otherwise(F.array().cast("array<bigint>"))
-    known = F.filter(F.transform("words", F.lower), lambda word: F.array_contains("vocabulary", word))
+    known = F.filter("words", lambda word: F.array_contains("vocabulary", word))
     counted = words.select(
         "id", "language", "vocabulary", "chars", "found", runs.alias("runs"), known.alias("known"),
         F.size("words").cast("long").alias("n_words"),
