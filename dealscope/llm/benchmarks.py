@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,5 +173,6 @@ def _cut(batches: Iterator[pa.RecordBatch], text_column: str, spans: str) -> Ite
                 owner, ranges = ragged(part.column(spans))
                 first, last = (ranges.field(i).to_numpy() for i in (0, 1))
                 gone = covered(len(words.hashes), words.bounds[owner] + first, last - first + 1)
-                part = part.set_column(column, part.schema.field(column), without_words(words, gone))
+                shortened = pc.if_else(part.column(spans).is_valid(), without_words(words, gone), part.column(text_column))
+                part = part.set_column(column, part.schema.field(column), shortened)
             yield part

@@ -198,7 +198,20 @@ def _rows(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray, default: np.
 
 def cross_entropies(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Nats per character of each text under each language, and the texts' letter counts."""
+    if not texts:
+        return np.zeros((0, len(model.languages))), np.zeros(0, np.int64)
     codes, bounds = letters(texts)
+    totals = np.add.reduceat(character_costs(codes, bounds, model), bounds[:-1], axis=0, dtype=np.float64)
+    counts = np.add.reduceat(codes != _SPACE, bounds[:-1], dtype=np.int64)
+    return totals / np.maximum(np.diff(bounds) - 1, 1)[:, None], counts
+
+
+def character_costs(codes: np.ndarray, bounds: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Nats of every character after those before it, one column per language.
+
+    The longest known n-gram gives the probability; each longer context that is known
+    adds its weight for falling back.
+    """
     hashes = _gram_hashes(codes)
     depth = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
     cost = np.zeros((len(codes), len(model.languages)), np.float32)
@@ -218,9 +231,7 @@ def cross_entropies(texts: list[str], model: LanguageModel) -> tuple[np.ndarray,
             known = whole & (context.keys[at] == keys)
             cost[left[known]] -= context.log_fallback[at[known]]
     cost[left] -= model.floor.astype(np.float32)
-    totals = np.add.reduceat(cost, bounds[:-1], axis=0, dtype=np.float64) if len(texts) else cost[:0]
-    counts = np.add.reduceat(codes != _SPACE, bounds[:-1], dtype=np.int64) if len(texts) else np.zeros(0, np.int64)
-    return totals / np.maximum(np.diff(bounds) - 1, 1)[:, None], counts
+    return cost
 
 
 def _calibrate(model: LanguageModel, held: list[list[str]]) -> None:
