@@ -31,6 +31,7 @@ from dealscope.plans.refresh import changed_pages, refresh_facts, refresh_report
 from dealscope.session import fresh_dir, materialize, ship_package
 from dealscope.sources import snapshots as sn
 from dealscope.sources import sinks
+from dealscope.sources.workbooks import decode_workbooks
 from dealscope.sources.tables import Tables, table_path
 from dealscope.streaming.pages import (
     read_reports,
@@ -55,9 +56,14 @@ def _facts(t: Tables, kinds) -> DataFrame:
     return ex.current_facts(t.snapshots, kinds)
 
 
-def _demographics_inputs(spark: SparkSession, base: str):
+# Page kinds that lead to a county's unemployment series.
+SERIES_KINDS = ("series_states", "series_state", "series_counties", "series_list", "series_value")
+
+
+def _demographics_inputs(spark: SparkSession, base: str, *kinds: str):
+    """The resolved deals and the facts of the page kinds a job reads (all by default)."""
     t = _setup(spark, base)
-    facts = _facts(t, dm.DEMOGRAPHICS_KINDS)
+    facts = _facts(t, ("state_codes", *kinds) if kinds else dm.DEMOGRAPHICS_KINDS)
     return materialize(dl.resolve_state(t.deals, facts)), facts
 
 
@@ -96,8 +102,9 @@ def source_urls(spark: SparkSession, base: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, base: str) -> DataFrame:
     """Pages each valid deal's report needs that have no usable capture."""
-    resolved, facts = _demographics_inputs(spark, base)
-    return dm.missing_pages(resolved, facts)
+    t = _setup(spark, base)
+    resolved = dl.resolve_state(t.deals, _facts(t, ["state_codes"]))
+    return dm.missing_pages(resolved, ex.current_pages_unparsed(t.snapshots))
 
 
 # ------------------------------------------------------------------ extraction
@@ -116,9 +123,11 @@ def extract_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Body cells of the main data table of every current table page."""
+    """Body cells of the main data table of every current table page; pages that cannot
+    be parsed, or only with cells cut, go to an errors table."""
     t = _setup(spark, base)
-    return ex.extract_tables(_facts(t, TABLE_KINDS))
+    facts = _facts(t, TABLE_KINDS)
+    return _publish(spark, "page_tables", ex.extract_tables(facts), ex.page_errors(facts))
 
 
 def extract_chart_series(spark: SparkSession, base: str) -> DataFrame:
@@ -138,7 +147,7 @@ def first_present(spark: SparkSession, base: str) -> DataFrame:
 def section_urls(spark: SparkSession, base: str) -> DataFrame:
     """Economy and housing addresses of every current ZIP overview page."""
     t = _setup(spark, base)
-    pages = _facts(t, ["zip_overview"]).filter(F.col("field") == "#page")
+    pages = ex.current_pages_unparsed(t.snapshots, ["zip_overview"])
     economy, housing = fn.section_urls(F.col("url"))
     return pages.select("page_id", "url", economy.alias("economy_url"), housing.alias("housing_url"))
 
@@ -225,67 +234,67 @@ def percent_suffix(spark: SparkSession, base: str) -> DataFrame:
 
 def zip_summary(spark: SparkSession, base: str) -> DataFrame:
     """ZIP-level market figures per valid deal."""
-    return dm.zip_summary(*_demographics_inputs(spark, base))
+    return dm.zip_summary(*_demographics_inputs(spark, base, "zip_overview", "zip_economy", "zip_housing"))
 
 
 def city_population(spark: SparkSession, base: str) -> DataFrame:
     """City population and growth per report year per valid deal."""
-    return dm.city_population(*_demographics_inputs(spark, base))
+    return dm.city_population(*_demographics_inputs(spark, base, "city_population", "census_2000"))
 
 
 def county_population(spark: SparkSession, base: str) -> DataFrame:
     """County population and growth per report year per valid deal."""
-    return dm.county_population(*_demographics_inputs(spark, base))
+    return dm.county_population(*_demographics_inputs(spark, base, "county_population", "census_2000"))
 
 
 def append_census_year(spark: SparkSession, base: str) -> DataFrame:
     """City and county yearly series with their census year, in one table."""
-    return dm.append_census_year(*_demographics_inputs(spark, base))
+    return dm.append_census_year(*_demographics_inputs(spark, base, "city_population", "county_population", "census_2000"))
 
 
 def pivot_years(spark: SparkSession, base: str) -> DataFrame:
     """Population series pivoted to one column per report year."""
-    return dm.population_pivot(*_demographics_inputs(spark, base))
+    return dm.population_pivot(*_demographics_inputs(spark, base, "city_population", "county_population", "census_2000"))
 
 
 def match_normalized(spark: SparkSession, base: str) -> DataFrame:
     """Each valid deal's state entry on the series site's state list."""
-    return dm.match_normalized(*_demographics_inputs(spark, base))
+    return dm.match_normalized(*_demographics_inputs(spark, base, "series_states"))
 
 
 def match_contains(spark: SparkSession, base: str) -> DataFrame:
     """Each valid deal's county entry on its state's county list."""
-    return dm.match_contains(*_demographics_inputs(spark, base))
+    return dm.match_contains(*_demographics_inputs(spark, base, *SERIES_KINDS))
 
 
 def resolve_county_series(spark: SparkSession, base: str) -> DataFrame:
     """The series-site walk to each valid deal's county unemployment series."""
-    return dm.resolve_county_series(*_demographics_inputs(spark, base))
+    return dm.resolve_county_series(*_demographics_inputs(spark, base, *SERIES_KINDS))
 
 
 def unemployment_rates(spark: SparkSession, base: str) -> DataFrame:
     """City, county, state and national unemployment per valid deal."""
-    return dm.unemployment_rates(*_demographics_inputs(spark, base))
+    return dm.unemployment_rates(*_demographics_inputs(spark, base, "employment", *SERIES_KINDS))
 
 
 def match_all_terms(spark: SparkSession, base: str) -> DataFrame:
     """Matched city and county place labels per valid deal."""
-    return dm.match_all_terms(*_demographics_inputs(spark, base))
+    return dm.match_all_terms(*_demographics_inputs(spark, base, "geo_suggestions"))
 
 
 def lookup_geo_metric(spark: SparkSession, base: str) -> DataFrame:
     """Income, home value and rent per valid deal, metric and level."""
-    return dm.lookup_geo_metric(*_demographics_inputs(spark, base))
+    return dm.lookup_geo_metric(*_demographics_inputs(spark, base, "geo_suggestions", "geo_facts"))
 
 
 def income_housing(spark: SparkSession, base: str) -> DataFrame:
     """Income, home value and rent at four levels per valid deal."""
-    return dm.income_housing(*_demographics_inputs(spark, base))
+    return dm.income_housing(*_demographics_inputs(spark, base, "geo_suggestions", "geo_facts"))
 
 
 def crime_rates(spark: SparkSession, base: str) -> DataFrame:
     """City, state and national crime figures per valid deal."""
-    return dm.crime_rates(*_demographics_inputs(spark, base))
+    return dm.crime_rates(*_demographics_inputs(spark, base, "crime"))
 
 
 def demographics_report(spark: SparkSession, base: str) -> DataFrame:
@@ -316,7 +325,9 @@ def count_results(spark: SparkSession, base: str) -> DataFrame:
 def follow_links(spark: SparkSession, base: str) -> DataFrame:
     """Every result link of every saved search with the detail page it leads to."""
     t = _setup(spark, base)
-    return se.follow_search_links(_facts(t, ["vendor_search", "place_search", "vendor_detail", "place_detail"]))
+    details = ex.current_pages_unparsed(t.snapshots, ["vendor_detail", "place_detail"])
+    searches = _facts(t, ["vendor_search", "place_search"])
+    return se.follow_search_links(searches.unionByName(details, allowMissingColumns=True))
 
 
 def value_after_label(spark: SparkSession, base: str) -> DataFrame:
@@ -347,6 +358,14 @@ def vendor_directory(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, "vendor_directory", directory, vd.vendor_errors(facts))
 
 
+def vendor_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vendor search result of the deals' ZIPs without a detail page, name or phone,
+    with the first reason."""
+    t = _setup(spark, base)
+    facts = _facts(t, VENDOR_KINDS)
+    return vd.failed_links(dl.resolve_state(t.deals, facts), facts, t.categories)
+
+
 # ------------------------------------------------------------------- places
 
 def number_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -416,6 +435,19 @@ def comp_distances(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, "comp_cells", wb.comp_distances(t.cells, facts), wb.comp_errors(t.cells, facts))
 
 
+def comp_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Every comparables row whose map link is malformed or numeric or leads to no distance."""
+    t = _setup(spark, base)
+    return wb.failed_comps(t.cells, _facts(t, ["directions"]))
+
+
+def ingest_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """The cells of every uploaded workbook file; unreadable files go to an errors table."""
+    ship_package(spark)
+    cells, errors = decode_workbooks(spark.read.parquet(table_path(base, "workbook_files")))
+    return _publish(spark, "workbook_cells", cells, errors)
+
+
 def _intake_report(t: Tables):
     facts = _facts(t, dm.DEMOGRAPHICS_KINDS)
     intake = wb.deal_intake(t.cells, facts)
@@ -492,9 +524,7 @@ def write_report(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFr
     resolved = resolve_state(spark, base)
     sinks.write_report(resolved, out, fmt)
     sinks.write_report(resolved, out, fmt)
-    if fmt == "parquet":
-        return spark.read.parquet(out)
-    return spark.read.schema(resolved.schema).option("header", True).csv(out)
+    return sinks.read_report(spark, out, resolved.schema, fmt)
 
 
 def report_refresh(spark: SparkSession, base: str, cutoff: dt.datetime = BATCH_CUTOFF) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealscope import config
 from dealscope.operators.pages import page_facts
 from dealscope.session import materialize, ship_package
 
@@ -77,12 +78,20 @@ def _facts_of_batches(batches):
                 data["url"][i],
                 data["fetched_at"][i],
             )
-            for fact in page_facts(meta[1], meta[3], html):
+            for fact in _facts_or_error(meta[1], meta[3], html):
                 for name, value in zip(names, meta + fact):
                     cols[name].append(value)
         yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
 
+def _facts_or_error(kind: str, url: str | None, html: str) -> list[tuple]:
+    """The page's facts; markup that cannot be parsed gives an ``#error`` fact instead."""
+    try:
+        return page_facts(kind, url, html)
+    except (AssertionError, ValueError):
+        return [("#page", 0, 0, 0, None, None, None), ("#error", 0, 0, 0, None, "unparsable_page", None)]
+
+
 def usable_captures(snapshots: DataFrame, kinds=None) -> DataFrame:
     """Captures with status 200 and markup, optionally of the given kinds."""
     df = snapshots.filter((F.col("status") == 200) & F.col("html").isNotNull())
@@ -92,22 +101,50 @@ def usable_captures(snapshots: DataFrame, kinds=None) -> DataFrame:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than there are cores.
+    """Deal pages out to as many tasks as the setting ``dealscope.parse.partitions`` says.
 
-    Large inputs already come in many splits and are left alone; a small file
-    with one row group would otherwise be parsed by a single task.
+    It is unset by default: pages are parsed in the splits they are read in.  Local runs
+    on one small file may set it, at the cost of shuffling the markup.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("dealscope.parse.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
+
+
+# Pages with one fixed address, captured by every run.
+FIXED_PAGES = {"state_codes": config.STATE_CODES_URL, "series_states": config.SERIES_STATES_URL}
+
+
+def _newest_fixed_pages(pages: DataFrame, kinds) -> DataFrame:
+    """``pages`` with only the current capture of each fixed page.
+
+    Its id is found from the log's narrow columns, so older captures are never parsed.
+    """
+    fixed = F.lit(False)
+    for kind, address in FIXED_PAGES.items():
+        if kinds is None or kind in kinds:
+            fixed = fixed | ((F.col("kind") == kind) & (F.col("request_key") == address))
+    newest = current_page_ids(pages.filter(fixed)).collect()
+    return pages.filter(~fixed | F.col("page_id").isin([row.page_id for row in newest]))
+
+
+def current_pages_unparsed(snapshots: DataFrame, kinds=None) -> DataFrame:
+    """The ``#page`` fact of every current page, from the log's narrow columns alone."""
+    best = F.max(F.struct("fetched_at", "page_id", "url")).alias("best")
+    pages = usable_captures(snapshots, kinds).groupBy("kind", "request_key").agg(best)
+    return pages.select("best.page_id", "kind", "request_key", "best.url", F.lit("#page").alias("field"))
+
+
+def page_errors(facts: DataFrame) -> DataFrame:
+    """Error rows of current pages that could not be parsed, or only with cells cut."""
+    return facts.filter(F.col("field") == "#error").select(
+        F.lit("parsing").alias("stage"), F.col("page_id").cast("string").alias("record_key"), F.col("text").alias("reason")
+    )
 
 
 def all_page_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
-    """Facts of every usable capture (current or not), one narrow parsing stage."""
+    """Facts of every usable capture (of fixed pages the current one), one narrow parsing stage."""
     ship_package(snapshots.sparkSession)
-    pages = usable_captures(snapshots, kinds).select(*PAGE_COLUMNS, "html")
+    pages = _newest_fixed_pages(usable_captures(snapshots, kinds), kinds).select(*PAGE_COLUMNS, "html")
     return _spread(pages).mapInArrow(_facts_of_batches, FACTS_SCHEMA)
 
 
@@ -181,13 +218,14 @@ def extract_tables(facts: DataFrame) -> DataFrame:
     )
 
 
-# A bracketed list without nested brackets after a key, and quoted strings.
-_CATEGORIES = r"categories\s*:\s*\[([^\[\]]*)\]"
-_DATA = r"data\s*:\s*\[([^\[\]]*)\]"
+# Keys of a script object, quoted or not, and the body of a list without nested lists.
+_KEY = r"""(?<![\w$])['"]?{}['"]?\s*:\s*"""
+_BODY = r"""((?:[^\[\]'"]|'[^']*'|"[^"]*")*+)\]"""
+_CATEGORY_START = _KEY.format("categories") + r"\["
+_CATEGORIES = _CATEGORY_START + _BODY
+_DATA_START = _KEY.format("data") + r"\["
 _QUOTED = r"(['\"])(.*?)\1"
-_Y_VALUE = r"\by\s*:\s*([^,}\s]+)"
-_ANY_LIST = r"(categories|data)\s*:\s*\["
-_GOOD_LIST = r"(categories|data)\s*:\s*\[[^\[\]]*\]"
+_Y_VALUE = _KEY.format("y") + r"([^,}\s]+)"
 
 
 def _chart_scripts(facts: DataFrame) -> DataFrame:
@@ -196,6 +234,11 @@ def _chart_scripts(facts: DataFrame) -> DataFrame:
     )
 
 
+def _first_data():
+    """Body of the script's first ``data`` list; empty if there is none or it cannot be read."""
+    return F.regexp_extract("script", f"(?s)^(?:(?!{_DATA_START}).)*+{_DATA_START}{_BODY}", 1)
+
+
 def extract_chart_series(facts: DataFrame) -> DataFrame:
     """Rent chart of each housing page: every quoted label of every ``categories``
     list, and the ``y`` values of the first ``data`` list, kept as written."""
@@ -204,20 +247,15 @@ def extract_chart_series(facts: DataFrame) -> DataFrame:
     labels = F.flatten(
         F.transform(label_lists, lambda body: F.regexp_extract_all(body, F.lit(_QUOTED), 2))
     )
-    first_data = F.regexp_extract(script, _DATA, 1)
-    has_data = script.rlike(_DATA)
-    amounts = F.when(has_data, F.regexp_extract_all(first_data, F.lit(_Y_VALUE), 1)).otherwise(
-        F.array().cast("array<string>")
-    )
+    amounts = F.regexp_extract_all(_first_data(), F.lit(_Y_VALUE), 1)
     return _chart_scripts(facts).select("page_id", labels.alias("labels"), amounts.alias("amounts"))
 
 
 def chart_errors(facts: DataFrame) -> DataFrame:
     """Charts whose label or value lists cannot be read (unclosed or nested lists)."""
-    script = F.col("script")
-    bad = F.size(F.regexp_extract_all(script, F.lit(_ANY_LIST), 0)) > F.size(
-        F.regexp_extract_all(script, F.lit(_GOOD_LIST), 0)
-    )
+    count = lambda pattern: F.regexp_count("script", F.lit(pattern))
+    readable = F.col("script").rlike(f"(?s)^(?:(?!{_DATA_START}).)*+{_DATA_START}{_BODY}")
+    bad = (count(_CATEGORY_START) > count(_CATEGORIES)) | ((count(_DATA_START) > 0) & ~readable)
     return _chart_scripts(facts).filter(bad).select(
         F.lit("chart").alias("stage"),
         F.col("page_id").cast("string").alias("record_key"),

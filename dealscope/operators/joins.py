@@ -1,4 +1,4 @@
-"""Join-shaped operators: bounded broadcasts, following result links, expanding
+"""Join-shaped operators: configuration joins, following result links, expanding
 searches per category, and merging cell updates."""
 
 from __future__ import annotations
@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 CELL_KEY = ["workbook_id", "sheet", "row_no", "col_no"]
 CELL_COLUMNS = [*CELL_KEY, "value", "value_type", "hyperlink"]
 
-# Configuration tables (categories, bands, layout) are broadcast only up to this many rows;
-# beyond it their joins are salted (see join_config).
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def follow_links(links: DataFrame, pages: DataFrame, link_col: str = "href", on_kind: bool = False) -> DataFrame:
     """Attach to each link the current page whose request key equals it (left join),
     keeping every link; with ``on_kind`` the page's kind must also equal the
@@ -45,23 +40,15 @@ def merge_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def join_config(
-    large: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    salt_by: str,
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    buckets: int = 64,
+    large: DataFrame, small: DataFrame, on: list[str], salt_by: str, how: str = "inner", buckets: int = 64
 ) -> DataFrame:
     """Join a large table to a configuration table on a key with few distinct values.
 
-    Up to ``max_rows`` the configuration table is broadcast.  Beyond that, a plain
-    shuffle join would send every large row with the same key to one task, so the
-    large side is spread over ``buckets`` salts (a hash of ``salt_by``, stable
-    across retries) and the configuration rows are repeated once per salt.
+    A plain shuffle join would send every large row with the same key to one task, so the
+    large side is spread over ``buckets`` salts (a hash of ``salt_by``, stable across
+    retries) and the configuration rows are repeated once per salt.  Spark broadcasts the
+    configuration side instead where it measures it to be small.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return large.join(F.broadcast(small), on, how)
     salted_large = large.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     return salted_large.join(salted_small, [*on, "_salt"], how).drop("_salt")

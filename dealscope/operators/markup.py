@@ -140,13 +140,11 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> Node:
-    """Parse markup into a tree; never raises on malformed input."""
+    """Parse markup into a tree.  Loose markup is repaired; markup that the standard
+    parser gives up on raises ``AssertionError`` or ``ValueError``."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:  # html.parser can still fail on pathological input
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root
 
 
@@ -228,13 +226,26 @@ def table_rows(table: Node) -> list[tuple[bool, Node]]:
     return rows
 
 
-def _span(cell: Node) -> int:
+# Columns a cell may span, as in the HTML standard.
+MAX_SPAN = 1000
+
+
+def _stated_span(cell: Node) -> int:
     try:
-        return max(1, min(int(cell.attrs.get("colspan", "1")), 1000))
+        return max(1, int(cell.attrs.get("colspan", "1")))
     except ValueError:
         return 1
 
 
+def _span(cell: Node) -> int:
+    return min(_stated_span(cell), MAX_SPAN)
+
+
+def spans_too_far(table: Node) -> bool:
+    """Whether a cell of the table asks for more columns than ``MAX_SPAN``."""
+    return any(_stated_span(cell) > MAX_SPAN for _, tr in table_rows(table) for cell in _row_cells(tr))
+
+
 def table_cells(table: Node) -> list[tuple[int, int, str | None, str]]:
     """Body cells as ``(row_pos, col_pos, header, clean_text)``.
 

@@ -765,7 +765,7 @@ def unreadable_values(facts: DataFrame) -> DataFrame:
 def report_errors(resolved: DataFrame, facts: DataFrame) -> DataFrame:
     """Error rows of the demographics job: missing pages, unreadable population
     figures and unreadable charts."""
-    from dealscope.operators.extract import chart_errors
+    from dealscope.operators.extract import chart_errors, page_errors
 
     missing = missing_pages(resolved, facts).select(
         F.lit("pages").alias("stage"),
@@ -777,4 +777,4 @@ def report_errors(resolved: DataFrame, facts: DataFrame) -> DataFrame:
         F.concat_ws(config.KEY_SEP, "kind", "request_key", F.col("year").cast("string")).alias("record_key"),
         F.lit("unreadable_amount").alias("reason"),
     )
-    return missing.unionByName(values).unionByName(chart_errors(facts))
+    return missing.unionByName(values).unionByName(chart_errors(facts)).unionByName(page_errors(facts))

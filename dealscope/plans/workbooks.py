@@ -123,15 +123,21 @@ def comp_updates(cells: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def comp_errors(cells: DataFrame, facts: DataFrame) -> DataFrame:
-    """Malformed links, numeric links and missing distances."""
+def failed_comps(cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """Linked rows without a distance: (workbook_id, sheet, row_no, link, reason)."""
     rows = _comp_lookups(cells, facts)
     reason = (
         F.when(F.col("numeric"), F.lit("numeric_link"))
         .when(F.col("lookup").isNull(), F.lit("malformed_link"))
         .when(F.col("source").isNull(), F.lit("no_distance"))
     )
-    return rows.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+    failed = rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return failed.select("workbook_id", "sheet", "row_no", "link", "reason")
+
+
+def comp_errors(cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """Malformed links, numeric links and missing distances, as rows of an errors table."""
+    return failed_comps(cells, facts).select(
         F.lit("comps").alias("stage"),
         F.concat_ws(config.KEY_SEP, "workbook_id", "sheet", F.col("row_no").cast("string")).alias("record_key"),
         "reason",

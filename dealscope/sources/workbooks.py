@@ -1,24 +1,29 @@
 """Workbook files in, cell rows out.
 
-``ingest_workbooks`` reads a folder of ``.xlsx`` files with Spark's binary file
-source and decodes each file inside a task (``zipfile`` and ``xml.etree`` from
-the standard library) into the cells table: one row per stored cell of every
-sheet, with its shown value, value type and hyperlink.  A workbook is one file,
-so one task decodes it; the folder's files spread over the cluster.
+``decode_workbooks`` takes a table of ``.xlsx`` files (or ``workbook_files`` reads a
+folder of them) and decodes each file inside a task (``zipfile`` and ``xml.etree`` from
+the standard library) into the cells table: one row per cell of every sheet that has a
+value, formula or hyperlink.  A workbook is one file, so one task decodes it; the files
+spread over the cluster.
 """
 
 from __future__ import annotations
 
 import io
+import posixpath
 import re
 import zipfile
+import zlib
+from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dealscope.session import ship_package
+from dealscope.session import materialize, ship_package
 from dealscope.sources.tables import CELLS_SCHEMA
 
 NS = {
@@ -53,8 +58,77 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
 
 
-def decode_workbook(content: bytes) -> list[tuple]:
-    """Cells of every sheet as ``(sheet, row_no, col_no, value, value_type, hyperlink)``."""
+# A quoted text or sheet name, or a cell reference that is no part of a longer name.
+_FORMULA_PARTS = re.compile(r"""("[^"]*"|'[^']*')|(?<![\w.$])(\$?)([A-Z]{1,3})(\$?)([0-9]+)(?![\w(.])""")
+
+
+def _column_name(number: int) -> str:
+    name = ""
+    while number:
+        number, letter = divmod(number - 1, 26)
+        name = chr(65 + letter) + name
+    return name
+
+
+def shift_formula(formula: str, rows: int, cols: int) -> str:
+    """The formula as copied ``rows`` down and ``cols`` to the right: references move,
+    except for the parts fixed with ``$``."""
+
+    def moved(match: re.Match) -> str:
+        quoted, fixed_col, col, fixed_row, row = match.groups()
+        if quoted:
+            return quoted
+        if not fixed_col:
+            col = _column_name(split_ref(col + "1")[1] + cols)
+        return f"{fixed_col}{col}{fixed_row}{row if fixed_row else int(row) + rows}"
+
+    return _FORMULA_PARTS.sub(moved, formula)
+
+
+def _hyperlinks(root, links: dict[str, str]) -> list[tuple[int, int, int, int, str]]:
+    """First and last row, first and last column, and target of every external link."""
+    found = []
+    for link in root.findall("m:hyperlinks/m:hyperlink", NS):
+        target = links.get(link.get(R_ID))
+        if target is not None:
+            ends = [split_ref(ref) for ref in link.get("ref").split(":")]
+            found.append((ends[0][0], ends[-1][0], ends[0][1], ends[-1][1], target))
+    return found
+
+
+def _value(cell, shared: list[str], formulas: dict[str, tuple[int, int, str]]) -> tuple[str | None, str]:
+    """Value and value type of a cell; the first cell of a shared formula defines it."""
+    kind, formula, value = cell.get("t", "n"), cell.find("m:f", NS), cell.find("m:v", NS)
+    text = value.text or "" if value is not None else None
+    if formula is not None:
+        row_no, col_no = split_ref(cell.get("r"))
+        group = formula.get("si") if formula.get("t") == "shared" else None
+        if formula.text and group is not None:
+            formulas[group] = (row_no, col_no, formula.text)
+        if formula.text:
+            return "=" + formula.text, "formula"
+        if group in formulas:
+            first_row, first_col, pattern = formulas[group]
+            return "=" + shift_formula(pattern, row_no - first_row, col_no - first_col), "formula"
+        return text, "formula"
+    if kind == "inlineStr":
+        node = cell.find("m:is", NS)
+        return (_text_of(node) if node is not None else None), "text"
+    if kind == "n" and text:
+        return (format(Decimal(text), "f") if "E" in text.upper() else text), "number"
+    if text is None or kind == "n":
+        return None, "number" if kind == "n" else "text"
+    if kind == "b":
+        return ("TRUE" if text == "1" else "FALSE"), "boolean"
+    return (shared[int(text)] if kind == "s" else text), "text"
+
+
+def decode_workbook(content: bytes) -> Iterator[tuple]:
+    """Cells of every sheet as ``(sheet, row_no, col_no, value, value_type, hyperlink)``.
+
+    A link set on a range belongs to each of its cells that the file stores, or to its
+    first cell if there is none.  Styled cells without content are left out.
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in zf.namelist():
@@ -62,45 +136,21 @@ def decode_workbook(content: bytes) -> list[tuple]:
         shared = [_text_of(si) for si in root.findall("m:si", NS)]
     book = ET.fromstring(zf.read("xl/workbook.xml"))
     book_rels = _rels(zf, "xl/_rels/workbook.xml.rels")
-    out: list[tuple] = []
     for sheet in book.findall("m:sheets/m:sheet", NS):
-        target = book_rels.get(sheet.get(R_ID), "")
-        part = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+        part = posixpath.normpath(posixpath.join("/xl", book_rels[sheet.get(R_ID)])).lstrip("/")
         folder, _, file_name = part.rpartition("/")
-        links = _rels(zf, f"{folder}/_rels/{file_name}.rels")
         root = ET.fromstring(zf.read(part))
-        hyperlinks = {
-            h.get("ref"): links.get(h.get(R_ID))
-            for h in root.findall("m:hyperlinks/m:hyperlink", NS)
-        }
-        name = sheet.get("name")
-        seen = set()
-        for c in root.iter(f"{{{NS['m']}}}c"):
-            ref = c.get("r")
-            row_no, col_no = split_ref(ref)
-            seen.add(ref)
-            kind = c.get("t", "n")
-            f = c.find("m:f", NS)
-            v = c.find("m:v", NS)
-            if f is not None:
-                value, value_type = ("=" + f.text if f.text else None), "formula"
-            elif kind == "s":
-                value, value_type = shared[int(v.text)] if v is not None else None, "text"
-            elif kind == "inlineStr":
-                node = c.find("m:is", NS)
-                value, value_type = (_text_of(node) if node is not None else None), "text"
-            elif kind == "str":
-                value, value_type = (v.text or "") if v is not None else None, "text"
-            elif kind == "b":
-                value, value_type = ("TRUE" if v is not None and v.text == "1" else "FALSE"), "boolean"
-            else:
-                value, value_type = (v.text if v is not None else None), "number"
-            out.append((name, row_no, col_no, value, value_type, hyperlinks.get(ref)))
-        for ref, link in hyperlinks.items():
-            if ref not in seen and ":" not in ref:
-                row_no, col_no = split_ref(ref)
-                out.append((name, row_no, col_no, None, "text", link))
-    return out
+        links = _hyperlinks(root, _rels(zf, f"{folder}/_rels/{file_name}.rels"))
+        unused, formulas = set(links), {}
+        for cell in root.iter(f"{{{NS['m']}}}c"):
+            row_no, col_no = split_ref(cell.get("r"))
+            over = [link for link in links if link[0] <= row_no <= link[1] and link[2] <= col_no <= link[3]]
+            unused.difference_update(over)
+            value, value_type = _value(cell, shared, formulas)
+            if value is not None or over:
+                yield sheet.get("name"), row_no, col_no, value, value_type, over[-1][4] if over else None
+        for first_row, _, first_col, _, target in sorted(unused):
+            yield sheet.get("name"), first_row, first_col, None, "text", target
 
 
 _ARROW_CELLS = pa.schema(
@@ -112,26 +162,37 @@ _ARROW_CELLS = pa.schema(
         ("value", pa.string()),
         ("value_type", pa.string()),
         ("hyperlink", pa.string()),
+        ("problem", pa.string()),
     ]
 )
 
 
-def _decode_batches(batches):
-    names = _ARROW_CELLS.names
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = {n: [] for n in names}
-        data = batch.to_pydict()
-        for workbook_id, content in zip(data["workbook_id"], data["content"]):
-            for cell in decode_workbook(content):
-                for n, value in zip(names, (workbook_id, *cell)):
-                    cols[n].append(value)
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_CELLS)
-
-
-def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """One cells table for every sheet of every ``.xlsx`` file under ``folder``;
-    ``workbook_id`` is the file's path relative to the folder."""
-    ship_package(spark)
+        for workbook_id, content in zip(batch.column("workbook_id"), batch.column("content")):
+            name = workbook_id.as_py()
+            try:
+                rows = [(name, *cell, None) for cell in decode_workbook(content.as_py())]
+            except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, LookupError, ValueError, ArithmeticError) as error:
+                rows = [(name, *[None] * 6, type(error).__name__)]
+            columns = zip(*rows) if rows else [[]] * len(_ARROW_CELLS)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_CELLS)], schema=_ARROW_CELLS)
+
+
+def decode_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells table of all files (``workbook_id``, ``content``), and an error row for
+    each file that cannot be read as a workbook, from which no cell is taken."""
+    ship_package(files.sparkSession)
+    schema = T.StructType([*CELLS_SCHEMA.fields, T.StructField("problem", T.StringType())])
+    decoded = materialize(files.select("workbook_id", "content").mapInArrow(_decode_batches, schema))
+    errors = decoded.where("problem is not null").select(
+        F.lit("workbooks").alias("stage"), F.col("workbook_id").alias("record_key"), F.lit("unreadable_file").alias("reason")
+    )
+    return decoded.where("problem is null").drop("problem"), errors
+
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``workbook_id`` (path relative to ``folder``) and ``content`` of every ``.xlsx`` file."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     base = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
@@ -142,5 +203,4 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
     )
     relative = F.expr(f"substring(path, {len(base) + 2})")
-    named = files.select(F.url_decode(relative).alias("workbook_id"), "content")
-    return named.mapInArrow(_decode_batches, CELLS_SCHEMA)
+    return files.select(F.url_decode(relative).alias("workbook_id"), "content")
