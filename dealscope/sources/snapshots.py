@@ -30,17 +30,15 @@ def latest_pages(captures: DataFrame) -> DataFrame:
     """The current page of each (kind, request_key): among usable captures, the
     latest fetched_at, then the larger page_id.
 
-    ``max_by`` combines map-side, so a page captured by every run (a hot key)
-    sends one row per partition through the shuffle, and duplicate deliveries
-    collapse without a separate pass.
+    The winners are chosen on narrow columns, combined map-side, so a page captured by
+    every run (a hot key) sends one row per partition through the shuffle.  Their markup
+    is then fetched by a hash join, which sorts neither side; repeated deliveries of a
+    capture are equal rows and count once.
     """
     usable = captures.filter((F.col("status") == 200) & F.col("html").isNotNull()) if "status" in captures.columns else captures
-    best = F.max_by(F.struct("page_id", "url", "html", "fetched_at"), F.struct("fetched_at", "page_id"))
-    return (
-        usable.groupBy(*PAGE_KEY)
-        .agg(best.alias("best"))
-        .select("best.page_id", *PAGE_KEY, "best.url", "best.html", "best.fetched_at")
-    )
+    best = usable.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
+    winners = best.select("best.page_id").hint("shuffle_hash")
+    return usable.join(winners, "page_id", "left_semi").select(*CURRENT_COLUMNS).distinct()
 
 
 def write_current_pages(current: DataFrame, path: str) -> None:

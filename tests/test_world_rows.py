@@ -9,6 +9,7 @@ import pytest
 
 from dealscope import jobs
 from dealscope.operators import extract as ex
+from dealscope.sources.snapshots import latest_pages
 from tests import world
 
 REPORT = world.EXPECTED_REPORT
@@ -185,3 +186,12 @@ def test_charts_are_read_from_the_first_series_or_reported(spark):
     errors = {int(row.record_key) for row in ex.chart_errors(facts).collect()}
     got = [(row.labels, row.amounts, row.page_id in errors) for row in sorted(ex.extract_chart_series(facts).collect())]
     assert got == [chart[1:] for chart in CHARTS]
+
+
+def test_current_pages_are_found_without_sorting_markup(spark, capsys):
+    log = captures(spark, [(i, "crime", f"c{i % 3}", "<p>x</p>") for i in range(9)])
+    current = latest_pages(log.union(log))
+    assert sorted(row.page_id for row in current.collect()) == [6, 7, 8]
+    current.explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert not any("Sort [page_id" in line or ("SortAggregate" in line and "html" in line) for line in plan)
