@@ -22,6 +22,7 @@ from dealscope.operators.pages import TABLE_KINDS
 from dealscope.plans import coverage
 from dealscope.plans import deals as dl
 from dealscope.plans import demographics as dm
+from dealscope.plans import market as mk
 from dealscope.plans import places as pl
 from dealscope.plans import searches as se
 from dealscope.plans import vendors as vd
@@ -489,6 +490,29 @@ def vendor_cells(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, "vendor_cells", wb.merged_sheet(t.cells, updates, intake, "DEMO"))
 
 
+# ---------------------------------------------------------------- summaries
+
+
+def lot_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Lowest, median and highest price per acre of the comparables' lots in each city."""
+    return mk.lot_prices(_setup(spark, base).cells)
+
+
+def vendor_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Every contractor near the deals once, by phone number, with trades and deals served."""
+    t = _setup(spark, base)
+    facts = _facts(t, VENDOR_KINDS)
+    return mk.vendor_contacts(dl.resolve_state(t.deals, facts), facts, t.categories)
+
+
+def nearest_amenities(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest place of each amenity, and how many there are, for every parcel."""
+    t = _setup(spark, base)
+    facts = _facts(t, pl.PLACE_KINDS)
+    places = pl.nearby_places(t.deals, facts, t.categories)
+    return mk.nearest_amenities(t.deals, facts, t.categories, places)
+
+
 # ------------------------------------------------------------ capture log
 
 
