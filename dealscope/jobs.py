@@ -28,7 +28,7 @@ from dealscope.plans import searches as se
 from dealscope.plans import vendors as vd
 from dealscope.plans import workbooks as wb
 from dealscope.plans.portfolio import run_portfolio
-from dealscope.plans.refresh import changed_pages, refresh_facts, refresh_report
+from dealscope.plans.refresh import changed_figures, changed_pages, refresh_facts, refresh_report
 from dealscope.session import fresh_dir, materialize, ship_package
 from dealscope.sources import snapshots as sn
 from dealscope.sources import sinks
@@ -299,13 +299,29 @@ def crime_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def demographics_report(spark: SparkSession, base: str) -> DataFrame:
-    """The wide demographics report, one row per valid deal, written with its
-    errors table (invalid deals, missing pages, unreadable figures and charts)."""
+    """The wide demographics report, one row per valid deal, written with its errors
+    table (invalid deals, missing figures and pages that cannot be parsed)."""
     resolved, facts = _demographics_inputs(spark, base)
-    errors = dl.deal_errors(resolved).unionByName(dm.report_errors(resolved, facts))
+    errors = dm.report_errors(resolved, facts).unionByName(ex.page_errors(facts))
     return _publish(spark, "demographics_report", dm.demographics_report(resolved, facts), errors)
 
 
+def demographics_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Every deal the demographics report leaves out and every figure missing from it,
+    with the first step that failed."""
+    return dm.report_errors(*_demographics_inputs(spark, base))
+
+
+def report_changes(spark: SparkSession, base: str, since: dt.datetime = BATCH_CUTOFF) -> DataFrame:
+    """Market figures of each deal's report that changed with the captures ingested from
+    ``since`` on, old value beside new."""
+    t = _setup(spark, base)
+    before, after = (ex.current_facts(part, dm.DEMOGRAPHICS_KINDS) for part in sn.split_by_ingestion(t.snapshots, since))
+    now = ex.merged_facts(before, after, t.snapshots)
+    old, new = (dm.demographics_report(dl.resolve_state(t.deals, facts), facts) for facts in (before, now))
+    return changed_figures(old, new)
+
+
 # ------------------------------------------------------------------ vendors
 
 

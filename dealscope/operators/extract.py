@@ -179,6 +179,15 @@ def current_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
     return kept
 
 
+def merged_facts(old: DataFrame, new: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Facts of the current pages of ``snapshots``, from those of two parts of the log.
+
+    A page is taken from the part that has its current capture, so nothing is parsed again.
+    """
+    winners = current_page_ids(usable_captures(snapshots))
+    return materialize(old.unionByName(new).join(winners, "page_id", "left_semi").distinct())
+
+
 def facts_of_current(current: DataFrame, kinds=None) -> DataFrame:
     """Facts of a current-page table (one row per key already), read once and kept."""
     pages = current if kinds is None else current.filter(F.col("kind").isin(list(kinds)))

@@ -71,11 +71,8 @@ def resolve_state(deals: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def invalid_reason() -> Column:
-    return (
-        F.when(F.col("state_name").isNull(), F.lit("unknown_state_code"))
-        .when(F.col("county_clean").isNull(), F.lit("missing_county"))
-        .otherwise(F.lit("empty_county"))
-    )
+    """Why a deal is not valid: its state is unknown, else it has no county."""
+    return F.when(F.col("state_name").isNull(), "unknown_state").otherwise("no_county")
 
 
 def deal_errors(resolved: DataFrame) -> DataFrame:

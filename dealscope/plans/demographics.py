@@ -35,7 +35,7 @@ from dealscope.operators.tables import (
     pick_by_position,
     pivot_years,
 )
-from dealscope.plans.deals import build_url, join_key, valid_deals, with_source_urls
+from dealscope.plans.deals import build_url, deal_errors, join_key, valid_deals, with_source_urls
 from dealscope.session import materialize
 
 # Page kinds the demographics job reads.
@@ -223,29 +223,24 @@ def _entries(facts: DataFrame, kind: str) -> DataFrame:
     return _field(facts, kind, "entry")
 
 
-def match_normalized(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each valid deal's state entry on the series state list: the first entry whose
-    name before its count equals the state name, ignoring case."""
+def _state_entries(places: DataFrame, facts: DataFrame) -> DataFrame:
+    """(state_name, entry): per state of the places, the first entry of the series state
+    list whose name before its count equals the state name, ignoring case."""
     entries = _entries(facts, "series_states").select(
-        match_key("text").alias("key"),
-        F.struct("pos", "text", "href").alias("entry"),
-    )
-    states = valid_deals(resolved).select(F.lower("state_name").alias("key")).distinct()
-    matched = (
-        states.join(entries, "key")
-        .groupBy("key")
-        .agg(F.min_by("entry", F.col("entry.pos")).alias("entry"))
+        match_key("text").alias("key"), F.struct("pos", "text", "href").alias("entry")
     )
-    return (
-        valid_deals(resolved)
-        .select("deal_id", F.lower("state_name").alias("key"))
-        .join(matched, "key")
-        .select(
-            "deal_id",
-            F.col("entry.text").alias("state_entry"),
-            F.col("entry.href").alias("state_link"),
-            F.col("entry.pos").alias("entry_pos"),
-        )
+    states = places.select("state_name", F.lower("state_name").alias("key")).distinct()
+    return states.join(entries, "key").groupBy("state_name").agg(F.min_by("entry", F.col("entry.pos")).alias("entry"))
+
+
+def match_normalized(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each valid deal's state entry on the series state list."""
+    deals = valid_deals(resolved).select("deal_id", "state_name")
+    return deals.join(_state_entries(deals, facts), "state_name").select(
+        "deal_id",
+        F.col("entry.text").alias("state_entry"),
+        F.col("entry.href").alias("state_link"),
+        F.col("entry.pos").alias("entry_pos"),
     )
 
 
@@ -254,18 +249,11 @@ def _first_link(facts: DataFrame, kind: str) -> DataFrame:
     return _field(facts, kind, "link").filter(F.col("pos") == 0).select("request_key", "href")
 
 
-def _county_walk(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """The series walk per (state name, county), with page presence kept for the next step."""
-    places = valid_deals(resolved).select("state_name", "county_clean").distinct()
-    states = match_normalized(resolved, facts)
-    state_of = (
-        valid_deals(resolved)
-        .select("deal_id", "state_name")
-        .join(states, "deal_id")
-        .select("state_name", "state_link")
-        .distinct()
-    )
-    walk = places.join(state_of, "state_name", "left")
+def _county_walk(places: DataFrame, facts: DataFrame) -> DataFrame:
+    """The series walk per (state_name, county_clean) of the places; a step that finds
+    nothing leaves its fields and all later ones null."""
+    states = _state_entries(places, facts).select("state_name", F.col("entry.href").alias("state_link"))
+    walk = places.select("state_name", "county_clean").distinct().join(states, "state_name", "left")
     counties_link = _first_link(facts, "series_state").select(
         F.col("request_key").alias("state_link"), F.col("href").alias("counties_link")
     )
@@ -331,9 +319,8 @@ RESOLVE_SERIES_COLUMNS = [
 
 
 def _deal_walk(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    walk = _county_walk(resolved, facts)
     deals = valid_deals(resolved).select("deal_id", "state_name", "county_clean")
-    return deals.join(walk, ["state_name", "county_clean"], "left")
+    return deals.join(_county_walk(deals, facts), ["state_name", "county_clean"], "left")
 
 
 def resolve_county_series(resolved: DataFrame, facts: DataFrame) -> DataFrame:
@@ -357,39 +344,40 @@ def match_contains(resolved: DataFrame, facts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------- unemployment
 
-UNEMPLOYMENT_COLUMNS = [
-    "deal_id",
-    "city_rate",
-    "county_rate",
-    "state_rate",
-    "national_rate",
-    "source_url",
-    "county_url",
-]
-
-
-def unemployment_rates(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """City, county, state and national unemployment rates with their source pages."""
+def employment_places(facts: DataFrame) -> DataFrame:
+    """City, state and national unemployment rates per employment page, by its address."""
     rates = lookup_by_label(facts.filter(F.col("kind") == "employment"))
     per_page = rates.groupBy("page_id").agg(
         *[
             F.max(F.when(F.col("col_pos") == i, F.col("value"))).alias(name)
-            for i, name in ((1, "city_rate"), (2, "state_rate"), (3, "national_rate"))
+            for i, name in ((1, "unemployment_city"), (2, "unemployment_state"), (3, "unemployment_nation"))
         ]
     )
-    employment = (
-        _pages(facts, "employment")
-        .join(per_page, "page_id", "left")
-        .select(F.col("request_key").alias("employment_url"), "city_rate", "state_rate", "national_rate", F.col("url").alias("source_url"))
+    return _pages(facts, "employment").join(per_page, "page_id", "left").select(
+        F.col("request_key").alias("employment_url"),
+        "unemployment_city",
+        "unemployment_state",
+        "unemployment_nation",
+        F.col("url").alias("employment_source"),
     )
+
+
+def unemployment_rates(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """City, county, state and national unemployment rates with their source pages."""
     deals = with_source_urls(valid_deals(resolved)).select("deal_id", "employment_url")
-    walk = _deal_walk(resolved, facts).select(
-        "deal_id", percent_suffix("obs_value").alias("county_rate"), F.col("series_url").alias("county_url")
-    )
+    walk = _deal_walk(resolved, facts).select("deal_id", percent_suffix("obs_value").alias("county_rate"), "series_url")
     return (
-        deals.join(employment, "employment_url", "left")
+        deals.join(employment_places(facts), "employment_url", "left")
         .join(walk, "deal_id", "left")
-        .select(*UNEMPLOYMENT_COLUMNS)
+        .select(
+            "deal_id",
+            F.col("unemployment_city").alias("city_rate"),
+            "county_rate",
+            F.col("unemployment_state").alias("state_rate"),
+            F.col("unemployment_nation").alias("national_rate"),
+            F.col("employment_source").alias("source_url"),
+            F.col("series_url").alias("county_url"),
+        )
     )
 
 
@@ -551,23 +539,24 @@ def income_housing(resolved: DataFrame, facts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------------- crime
 
-CRIME_COLUMNS = ["deal_id", "city_crime", "state_crime", "national_crime", "source_url"]
+def crime_places(facts: DataFrame) -> DataFrame:
+    """City (first token), state and national crime figures per crime page, by its address."""
+    return _field(facts, "crime", "crime_td").groupBy(F.col("request_key").alias("crime_url")).agg(
+        F.max(F.when(F.col("pos") == 3, first_token("text"))).alias("crime_city"),
+        F.max(F.when(F.col("pos") == 4, F.col("text"))).alias("crime_state"),
+        F.max(F.when(F.col("pos") == 5, F.col("text"))).alias("crime_nation"),
+    )
 
 
 def crime_rates(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """City (first token), state and national crime figures and the page address."""
-    cells = _field(facts, "crime", "crime_td")
-    per_page = cells.groupBy("page_id").agg(
-        F.max(F.when(F.col("pos") == 3, first_token("text"))).alias("city_crime"),
-        F.max(F.when(F.col("pos") == 4, F.col("text"))).alias("state_crime"),
-        F.max(F.when(F.col("pos") == 5, F.col("text"))).alias("national_crime"),
-    )
-    pages = _pages(facts, "crime").join(per_page, "page_id", "left").select(
-        F.col("request_key").alias("crime_url"), "city_crime", "state_crime", "national_crime"
-    )
+    """City, state and national crime figures and the page address."""
     deals = with_source_urls(valid_deals(resolved)).select("deal_id", "crime_url")
-    return deals.join(pages, "crime_url", "left").select(
-        "deal_id", "city_crime", "state_crime", "national_crime", F.col("crime_url").alias("source_url")
+    return deals.join(crime_places(facts), "crime_url", "left").select(
+        "deal_id",
+        F.col("crime_city").alias("city_crime"),
+        F.col("crime_state").alias("state_crime"),
+        F.col("crime_nation").alias("national_crime"),
+        F.col("crime_url").alias("source_url"),
     )
 
 
@@ -621,32 +610,6 @@ def _income_places_wide(places: DataFrame, facts: DataFrame) -> DataFrame:
     return long.groupBy(*GEO_PLACE).agg(*aggs)
 
 
-def _employment_places(facts: DataFrame) -> DataFrame:
-    rates = lookup_by_label(facts.filter(F.col("kind") == "employment"))
-    per_page = rates.groupBy("page_id").agg(
-        *[
-            F.max(F.when(F.col("col_pos") == i, F.col("value"))).alias(name)
-            for i, name in ((1, "unemployment_city"), (2, "unemployment_state"), (3, "unemployment_nation"))
-        ]
-    )
-    return _pages(facts, "employment").join(per_page, "page_id", "left").select(
-        F.col("request_key").alias("employment_key"),
-        "unemployment_city",
-        "unemployment_state",
-        "unemployment_nation",
-        F.col("url").alias("employment_source"),
-    )
-
-
-def _crime_places(facts: DataFrame) -> DataFrame:
-    cells = _field(facts, "crime", "crime_td")
-    return cells.groupBy(F.col("request_key").alias("crime_url")).agg(
-        F.max(F.when(F.col("pos") == 3, first_token("text"))).alias("crime_city"),
-        F.max(F.when(F.col("pos") == 4, F.col("text"))).alias("crime_state"),
-        F.max(F.when(F.col("pos") == 5, F.col("text"))).alias("crime_nation"),
-    )
-
-
 def page_sections(facts: DataFrame) -> dict[str, DataFrame]:
     """The report sections that depend on pages alone, each keyed by the address
     (or ZIP) a deal requests.  A stream of new deals can build these once and
@@ -659,63 +622,56 @@ def page_sections(facts: DataFrame) -> dict[str, DataFrame]:
         "city_census_url": city_census,
         "county_population_url": county_table,
         "county_census_url": county_census,
-        "employment_url": _employment_places(facts).withColumnRenamed("employment_key", "employment_url"),
-        "crime_url": _crime_places(facts),
+        "employment_url": employment_places(facts),
+        "crime_url": crime_places(facts),
     }
 
 
-def demographics_report(resolved: DataFrame, facts: DataFrame, sections: dict | None = None) -> DataFrame:
-    """One wide row per valid deal: forty market values and their source links.
+# What a deal's report depends on: deals that agree in these columns share all figures.
+PLACE = ["zip_clean", *GEO_PLACE]
+
+
+def place_report(places: DataFrame, facts: DataFrame, sections: dict | None = None) -> DataFrame:
+    """The report's columns for each distinct place (rows of ``PLACE``).
 
-    Each section is a table keyed by a place (a ZIP, a page address, a county or
-    a city-county pair) with one row per key, so the deals flow once through a
-    chain of left joins that never multiply rows.  Place tables are small and are
-    broadcast when adaptive execution measures them so; otherwise the join
-    shuffles on the place key and skewed keys are split.  ``sections`` may hold
-    the page-only sections built earlier by ``page_sections``.
+    Every section has one row per key (a ZIP, a page address, a county or a city-county
+    pair), so the chain of left joins never multiplies rows.
     """
-    sections = sections if sections is not None else page_sections(facts)
-    # The valid deals feed every section; keep them once instead of re-deriving
-    # them in each branch of the plan.
-    resolved = materialize(valid_deals(resolved))
-    valid = with_source_urls(resolved)
-    places = _geo_places(resolved)
-    walk = _county_walk(resolved, facts).select(
+    report = with_source_urls(places)
+    for key, section in (sections or page_sections(facts)).items():
+        report = report.join(section, key, "left")
+    walk = _county_walk(places, facts).select(
         "state_name",
         "county_clean",
         percent_suffix("obs_value").alias("unemployment_county"),
         F.col("series_url").alias("county_series_url"),
     )
-    report = valid
-    for key in ("zip_clean", "city_population_url", "city_census_url", "county_population_url",
-                "county_census_url", "employment_url"):
-        report = report.join(sections[key], key, "left")
     report = report.join(walk, ["state_name", "county_clean"], "left")
-    report = join_on_place(report, _income_places_wide(places, facts), GEO_PLACE, "left").join(
-        sections["crime_url"], "crime_url", "left"
-    )
-    return report.select(
-        *[
-            F.col(c)
-            for c in ("deal_id", "city", "state_code", "state_name")
-        ],
-        F.col("zip_clean").alias("zip"),
-        F.col("county_clean").alias("county"),
-        *ZIP_SUMMARY_COLUMNS[1:],
-        "city_pop_2000", "city_pop_2010", "city_pop_2018", "city_pop_2019",
-        F.col("city_census_source").alias("city_census_url"),
-        F.col("city_population_source").alias("city_population_url"),
-        "county_pop_1990", "county_pop_2000", "county_pop_2010", "county_pop_2018", "county_pop_2019",
-        F.col("county_census_source").alias("county_census_url"),
-        F.col("county_population_source").alias("county_population_url"),
-        "unemployment_city", "unemployment_county", "unemployment_state", "unemployment_nation",
-        F.col("employment_source").alias("employment_url"),
-        "county_series_url",
-        "income_county", "income_city", "income_state", "income_nation",
-        "home_value_county", "home_value_city", "home_value_state", "home_value_nation",
-        "gross_rent_county", "gross_rent_city", "gross_rent_state", "gross_rent_nation",
-        F.col("facts_source").alias("facts_url"), "crime_city", "crime_state", "crime_nation",
-    )
+    incomes = _income_places_wide(places.select(*GEO_PLACE).distinct(), facts)
+    report = join_on_place(report, incomes, GEO_PLACE, "left")
+    shown = {
+        "city_census_url": "city_census_source",
+        "city_population_url": "city_population_source",
+        "county_census_url": "county_census_source",
+        "county_population_url": "county_population_source",
+        "employment_url": "employment_source",
+        "facts_url": "facts_source",
+    }
+    figures = [c for c in REPORT_COLUMNS if c not in ("deal_id", "zip", "county", *PLACE)]
+    return report.select(*PLACE, *[F.col(shown.get(c, c)).alias(c) for c in figures])
+
+
+def demographics_report(resolved: DataFrame, facts: DataFrame, sections: dict | None = None) -> DataFrame:
+    """One wide row per valid deal: forty market values and their source links.
+
+    The figures are put together once per distinct place, and the deals, of which many
+    share a place, are joined to them in a single join.  ``sections`` may hold the
+    page-only sections built earlier by ``page_sections``.
+    """
+    deals = valid_deals(resolved).select("deal_id", *PLACE)
+    places = materialize(deals.select(*PLACE).distinct())
+    report = join_on_place(deals, place_report(places, facts, sections), PLACE)
+    return report.withColumnsRenamed({"zip_clean": "zip", "county_clean": "county"}).select(*REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------- missing pages
@@ -747,34 +703,119 @@ def missing_pages(resolved: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_values(facts: DataFrame) -> DataFrame:
-    """Population figures the report reads that are present but not whole numbers:
-    (kind, request_key, year) per page."""
-    table = first_year_rows(
-        facts.filter(F.col("kind").isin("city_population", "county_population"))
-    ).filter(F.col("year") != config.CENSUS_YEAR)
-    table = table.filter(F.col("population").isNotNull() & parse_amount("population").isNull()).join(
-        facts.filter(F.col("field") == "#page").select("page_id", "request_key"), "page_id"
-    ).select("kind", "request_key", "year")
-    census = _field(facts, "census_2000", "census_total").filter(parse_amount("text").isNull()).select(
-        "kind", "request_key", F.lit(config.CENSUS_YEAR).alias("year")
-    )
-    return table.unionByName(census)
+# ------------------------------------------------------------------------- missing figures
 
+# The report's forty figures, by the chain of pages that leads to them.
+FIGURES = {
+    "overview": ["population", "population_growth", "unemployment", "median_age", "home_price"],
+    "economy": ["household_income", "family_income"],
+    "housing": ["rent_1br", "rent_2br", "rent_3br", "price_increase_1yr", "rental_availability"],
+    "city_census": ["city_pop_2000"],
+    "city_population": ["city_pop_2010", "city_pop_2018", "city_pop_2019"],
+    "county_census": ["county_pop_2000"],
+    "county_population": ["county_pop_1990", "county_pop_2010", "county_pop_2018", "county_pop_2019"],
+    "employment": ["unemployment_city", "unemployment_state", "unemployment_nation"],
+    "county_series": ["unemployment_county"],
+    "city_facts": ["income_city", "home_value_city", "gross_rent_city"],
+    "county_facts": ["income_county", "home_value_county", "gross_rent_county"],
+    "wider_facts": [f"{m}_{level}" for m in ("income", "home_value", "gross_rent") for level in ("state", "nation")],
+    "crime": ["crime_city", "crime_state", "crime_nation"],
+}
 
-def report_errors(resolved: DataFrame, facts: DataFrame) -> DataFrame:
-    """Error rows of the demographics job: missing pages, unreadable population
-    figures and unreadable charts."""
-    from dealscope.operators.extract import chart_errors, page_errors
 
-    missing = missing_pages(resolved, facts).select(
-        F.lit("pages").alias("stage"),
-        F.concat_ws(config.KEY_SEP, F.col("deal_id").cast("string"), "kind", "request_key").alias("record_key"),
-        F.lit("missing_page").alias("reason"),
-    )
-    values = unreadable_values(facts).select(
-        F.lit("values").alias("stage"),
-        F.concat_ws(config.KEY_SEP, "kind", "request_key", F.col("year").cast("string")).alias("record_key"),
-        F.lit("unreadable_amount").alias("reason"),
+def _page_chains(places: DataFrame, facts: DataFrame) -> DataFrame:
+    """(place columns, chain, step, kind, request_key, unknown): the pages read in turn for
+    each chain of ``FIGURES``.  ``unknown`` is why a page's request key may be null."""
+    economy, housing = section_urls(F.col("url"))
+    overview = _pages(facts, "zip_overview").select(
+        F.col("request_key").alias("zip_clean"), economy.alias("economy_url"), housing.alias("housing_url")
+    )
+    walk = _county_walk(places, facts)
+    geo_places = places.select(*GEO_PLACE).distinct()
+    matched = _place_matches(geo_places, facts).groupBy(*GEO_PLACE).agg(
+        *[F.max(F.when(F.col("geo_level") == x, F.col("geo_label"))).alias(f"{x}_option") for x in ("city", "county")]
+    )
+    known = with_source_urls(places).join(overview, "zip_clean", "left").join(walk, ["state_name", "county_clean"], "left")
+    known = join_on_place(known, matched, GEO_PLACE, "left")
+
+    facts_key = join_key("facts_url", F.lower("city"), F.lower("county_clean"))
+    search = {"city": join_key("state_code", F.lower("city")), "county": join_key("state_code", F.lower("county_clean"))}
+
+    def facts_at(level):
+        unmatched = F.col(f"{level}_option").isNull()
+        page = F.when(~unmatched, facts_key)
+        return [("geo_suggestions", search[level]), ("geo_facts", page, F.when(unmatched, "no_match").otherwise("no_page"))]
+
+    first = ("zip_overview", F.col("zip_clean"))
+    links = {"series_state": "state_link", "series_counties": "counties_link", "series_list": "county_link", "series_value": "series_link"}
+    chains = {
+        "overview": [first],
+        "economy": [first, ("zip_economy", F.col("economy_url"))],
+        "housing": [first, ("zip_housing", F.col("housing_url"))],
+        "city_census": [("census_2000", F.col("city_census_url"))],
+        "city_population": [("city_population", F.col("city_population_url"))],
+        "county_census": [("census_2000", F.col("county_census_url"))],
+        "county_population": [("county_population", F.col("county_population_url"))],
+        "employment": [("employment", F.col("employment_url"))],
+        "county_series": [
+            ("series_states", F.lit(config.SERIES_STATES_URL)),
+            *[(kind, F.col(link), F.lit("no_match")) for kind, link in links.items()],
+        ],
+        "city_facts": facts_at("city"),
+        "county_facts": facts_at("county"),
+        "wider_facts": [("geo_facts", facts_key)],
+        "crime": [("crime", F.col("crime_url"))],
+    }
+    steps = [
+        F.struct(
+            F.lit(chain).alias("chain"),
+            F.lit(i).alias("step"),
+            F.lit(kind).alias("kind"),
+            key.alias("request_key"),
+            (unknown[0] if unknown else F.lit("no_page")).alias("unknown"),
+        )
+        for chain, pages in chains.items()
+        for i, (kind, key, *unknown) in enumerate(pages)
+    ]
+    return known.select(*PLACE, F.inline(F.array(*steps)))
+
+
+def missing_figures(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """(deal_id, figure, reason) for every null among the forty figures of each valid deal.
+
+    The reason is that of the first step that fails on the way to the figure: ``no_page``
+    if a page has no current capture or its address cannot be formed, ``no_match`` if a
+    list has no entry for the place or no link to follow, and ``no_value`` if the figure's
+    own page is there but does not show it, or not readably.
+    """
+    deals = valid_deals(resolved).select("deal_id", *PLACE)
+    places = materialize(deals.select(*PLACE).distinct())
+    place = F.to_json(F.struct(*PLACE)).alias("place")
+    saved = facts.filter(F.col("field") == "#page").select("kind", "request_key", F.lit(True).alias("saved"))
+    broken = (
+        _page_chains(places, facts)
+        .join(saved, ["kind", "request_key"], "left")
+        .filter(F.col("saved").isNull())
+        .withColumn("reason", F.when(F.col("request_key").isNull(), F.col("unknown")).otherwise("no_page"))
+        .groupBy(place, "chain")
+        .agg(F.min_by("reason", "step").alias("reason"))
+    )
+    figures = [
+        F.when(F.col(name).isNull(), F.struct(F.lit(chain).alias("chain"), F.lit(name).alias("figure")))
+        for chain, names in FIGURES.items()
+        for name in names
+    ]
+    absent = place_report(places, facts).select(place, F.inline(F.array_compact(F.array(*figures))))
+    reason = F.coalesce("reason", F.lit("no_value")).alias("reason")
+    found = absent.join(broken, ["place", "chain"], "left").groupBy("place").agg(F.collect_list(F.struct("figure", reason)).alias("found"))
+    return deals.select("deal_id", place).join(found, "place").select("deal_id", F.inline("found"))
+
+
+def report_errors(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every deal the report leaves out and every figure missing from it, with the reason."""
+    figures = missing_figures(resolved, facts).select(
+        F.lit("figures").alias("stage"),
+        F.concat_ws(config.KEY_SEP, F.col("deal_id").cast("string"), "figure").alias("record_key"),
+        "reason",
     )
-    return missing.unionByName(values).unionByName(chart_errors(facts)).unionByName(page_errors(facts))
+    return deal_errors(resolved).unionByName(figures)

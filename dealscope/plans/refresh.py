@@ -93,3 +93,20 @@ def refresh_report(stored_report: DataFrame, deals: DataFrame, facts: DataFrame,
     recomputed = dm.demographics_report(resolve_state(fresh_deals, facts), facts)
     kept = stored_report.join(affected, "deal_id", "left_anti")
     return kept.unionByName(recomputed).select(*dm.REPORT_COLUMNS)
+
+
+def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(deal_id, field, old_value, new_value) of the figures in which two reports differ.
+
+    A figure that is null, or whose deal is missing, in one report only has changed too.
+    """
+    values = lambda report, side: report.select(
+        "deal_id", F.struct(*[F.col(c).cast("string").alias(c) for names in dm.FIGURES.values() for c in names]).alias(side)
+    )
+    both = values(old, "old").join(values(new, "new"), "deal_id", "full")
+    fields = [
+        F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value"))
+        for names in dm.FIGURES.values()
+        for c in names
+    ]
+    return both.select("deal_id", F.inline(F.array(*fields))).filter(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -11,7 +11,7 @@ from dealscope import config
 from dealscope.functions import clean_county, repair_map_link, strip, zip_clean
 from dealscope.operators.extract import first_present
 from dealscope.operators.joins import CELL_COLUMNS, join_config, merge_cells
-from dealscope.plans.deals import state_list
+from dealscope.plans.deals import invalid_reason, state_list
 
 # ------------------------------------------------------------------------ intake
 
@@ -57,13 +57,8 @@ def deal_intake(cells: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def intake_errors(cells: DataFrame, facts: DataFrame) -> DataFrame:
-    reason = (
-        F.when(F.col("state_name").isNull(), F.lit("unknown_state_code"))
-        .when(F.col("county").isNull(), F.lit("missing_county"))
-        .otherwise(F.lit("empty_county"))
-    )
     return intake_resolved(cells, facts).filter(~F.col("valid")).select(
-        F.lit("intake").alias("stage"), F.col("workbook_id").alias("record_key"), reason.alias("reason")
+        F.lit("intake").alias("stage"), F.col("workbook_id").alias("record_key"), invalid_reason().alias("reason")
     )
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from dealscope import config, jobs
+from dealscope.plans.demographics import FIGURES
 from tests import brute
 
 
@@ -23,6 +24,26 @@ def test_report_matches_brute_force(spark, request, folder):
         assert not diffs, (deal_id, diffs)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_missing_and_changed_figures_match_brute_force(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    deals = [r.asDict() for r in spark.read.parquet(f"{base}/deals.parquet").collect()]
+    snapshots = [r.asDict() for r in spark.read.parquet(f"{base}/snapshots.parquet").collect()]
+    cutoff = jobs.BATCH_CUTOFF.replace(tzinfo=None)
+    old = brute.report(deals, [s for s in snapshots if s["ingested_at"] < cutoff], config.URL_PATTERNS)
+    new = brute.report(deals, snapshots, config.URL_PATTERNS)
+    figures = [name for names in FIGURES.values() for name in names]
+
+    missing = [r.record_key for r in jobs.demographics_errors(spark, base).where("stage = 'figures'").collect()]
+    assert sorted(missing) == sorted(f"{deal}\t{name}" for deal, row in new.items() for name in figures if row[name] is None)
+
+    text = lambda row, name: None if row.get(name) is None else str(row[name])
+    pairs = [(deal, name, text(old.get(deal, {}), name), text(new.get(deal, {}), name)) for deal in old | new for name in figures]
+    changed = [tuple(r) for r in jobs.report_changes(spark, base).collect()]
+    assert sorted(changed, key=repr) == sorted((p for p in pairs if p[2] != p[3]), key=repr)
+    assert changed
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
 def test_vendor_and_places_match_brute_force(spark, request, folder):
     base = request.getfixturevalue(folder)

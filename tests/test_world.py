@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealscope import jobs
+from dealscope.operators import extract as ex
+from dealscope.plans import demographics as dm
 from tests import world
 
 
@@ -178,18 +180,45 @@ def test_page_coverage(spark, base):
     assert got["place_search"] == (2, 1, 0, 1)
 
 
+REPORT_ERRORS = {
+    ("deals", "2", "unknown_state"),
+    ("deals", "3", "no_county"),
+    ("deals", "4", "unknown_state"),
+    *[("figures", f"1\t{name}", "no_value") for name in ("rent_3br", "city_pop_2010", "county_pop_2018", "county_pop_2019", "home_value_city")],
+}
+
+
 def test_report_errors(spark, base):
-    from dealscope.operators import extract as ex
-    from dealscope.plans import deals as dl
-    from dealscope.plans import demographics as dm
-
-    t_deals = spark.read.parquet(f"{base}/deals.parquet")
-    facts = ex.current_facts(spark.read.parquet(f"{base}/snapshots.parquet"), dm.DEMOGRAPHICS_KINDS)
-    resolved = dl.resolve_state(t_deals, facts)
-    errors = sorted(tuple(r) for r in dl.deal_errors(resolved).unionByName(dm.report_errors(resolved, facts)).collect())
-    assert errors == [
-        ("deals", "2", "unknown_state_code"),
-        ("deals", "3", "empty_county"),
-        ("deals", "4", "unknown_state_code"),
-        ("values", f"city_population\t{world.CITY_POP_URL}\t2010", "unreadable_amount"),
-    ]
+    errors = [tuple(row) for row in jobs.demographics_errors(spark, base).collect()]
+    assert len(errors) == len(REPORT_ERRORS) and set(errors) == REPORT_ERRORS
+
+
+SITE = "https://econseries.example"
+BROKEN = [
+    # Each list changes several pages at once: (page kind, its key, new markup or None to
+    # leave the page out, figures it takes away, reason).
+    [
+        ("zip_overview", "00734", None, dm.FIGURES["overview"] + dm.FIGURES["economy"] + dm.FIGURES["housing"], "no_page"),
+        ("series_state", f"{SITE}/region/state/al", "<p>no links</p>", ["unemployment_county"], "no_match"),
+        ("geo_suggestions", "AL\tlake", "<p>none</p>", dm.FIGURES["county_facts"], "no_match"),
+        ("geo_suggestions", "AL\tport town", None, dm.FIGURES["city_facts"], "no_page"),
+    ],
+    [
+        ("zip_housing", world.HOUSING_URL, "<p>moved</p>", dm.FIGURES["housing"], "no_value"),
+        ("series_value", f"{SITE}/series/U", None, ["unemployment_county"], "no_page"),
+        ("crime", world.CRIME_URL, "<p>moved</p>", dm.FIGURES["crime"], "no_value"),
+    ],
+]
+
+
+@pytest.mark.parametrize("changes", BROKEN)
+def test_missing_figures_name_the_first_failed_step(spark, monkeypatch, changes):
+    """The made-up site with some pages missing or changed."""
+    bodies = {change[:2]: change[2] for change in changes}
+    pages = [(*page[:3], bodies.get(page[:2], page[3])) for page in world.PAGES]
+    monkeypatch.setattr(world, "PAGES", [page for page in pages if page[3] is not None])
+    folder = world.write_world(spark, tempfile.mkdtemp(prefix="dealscope-world-"))
+    lost = {figure: reason for *_, figures, reason in changes for figure in figures}
+    kept = {row for row in REPORT_ERRORS if row[1].partition("\t")[2] not in lost}
+    got = {tuple(row) for row in jobs.demographics_errors(spark, folder).collect()}
+    assert got == kept | {("figures", f"1\t{figure}", reason) for figure, reason in lost.items()}
