@@ -1,12 +1,13 @@
 """Licence notices and short licence texts that documents are compared with.
 
 Names are SPDX identifiers.  Copyright lines are left out, as they differ between works.
+Braces mark the words that name the licence or its version: a notice must have them.
 """
 
 LICENCE_TEXTS = {
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "Released under the {MIT License}.",
+        "Licensed under the {MIT License}.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -33,8 +34,8 @@ LICENCE_TEXTS = {
         OR PERFORMANCE OF THIS SOFTWARE.""",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+        "Licensed under the {Apache License, Version 2.0}.",
+        """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0
         Unless required by applicable law or agreed to in writing, software distributed under the
@@ -43,21 +44,21 @@ LICENCE_TEXTS = {
         and limitations under the License.""",
     ],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the GNU {General Public License, version 3}.",
         """This program is free software: you can redistribute it and/or modify it under the terms of
-        the GNU General Public License as published by the Free Software Foundation, either version 3
-        of the License, or (at your option) any later version.
+        the GNU General Public License as published by the Free Software Foundation, either {version 3
+        of the License}, or (at your option) any later version.
         This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
         without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
         the GNU General Public License for more details.""",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-4.0": ["Licensed under {CC BY 4.0}.", "This work is licensed under a {Creative Commons Attribution 4.0} International License."],
     "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under {CC BY-SA 4.0}.",
+        "This work is licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License.",
     ],
     "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Licensed under {CC BY-NC 4.0}.",
+        "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License.",
     ],
 }

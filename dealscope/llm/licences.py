@@ -1,14 +1,14 @@
 """Licence notices in texts, by the Dice coefficient over word pairs.
 
-Every line, every paragraph (lines between blank ones) and the whole text is compared with
-the licence templates.  A passage much shorter or longer than a template cannot reach the
-wanted coefficient, nor can one with too few word pairs known from any template; these
-bounds leave few passages to compare in full.
+A notice may stand anywhere: within a line of prose, over several paragraphs or in a comment
+block.  So for every place where a passage may end, the start with the highest coefficient is
+sought, whatever lines and sentences it crosses.  Few texts have enough of a template's word
+pairs, and in those few places have them dense enough; only these are searched.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,16 +22,19 @@ from dealscope.llm.words import ALPHANUMERIC, Words, split_words, text_slices, w
 from dealscope.session import ship_package
 
 _COLUMNS = ["licence", "dice", "first_word", "n_words"]
+_FILTER_BITS = np.uint64((1 << 20) - 1)
 
 
 @dataclass
 class Templates:
-    """Word pairs of each licence text, and the sorted hashes of all of them."""
+    """The licence texts' word pairs: sorted hashes of all of them, how often each text has
+    each (a column per text), and the numbers of the pairs that a passage must have."""
 
     names: list[str]
-    pairs: list[Counter]
     sizes: np.ndarray
     hashes: np.ndarray
+    counts: np.ndarray
+    needed: list[np.ndarray]
 
 
 def find_licences(
@@ -45,9 +48,10 @@ def find_licences(
     and ``n_words`` (position and length of the passage in words).
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased; word
-    pairs count as often as they occur.  A passage that fits several templates has the one
-    with the highest coefficient, the first in ``texts`` on a tie.  A line that is a whole
-    paragraph or text counts once.  Null texts and texts of one word have no rows.
+    pairs count as often as they occur.  Words in braces in ``texts`` name the licence or its
+    version, and a passage without them does not match.  Passages do not overlap: the one
+    with the highest product of coefficient and shared pairs is taken first, on a tie that of
+    the first licence in ``texts``.  Null texts and texts of one word have no rows.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -61,27 +65,16 @@ def find_licences(
 
 def compile_templates(texts: dict[str, list[str]]) -> Templates:
     named = [(name, text) for name, versions in texts.items() for text in versions]
-    words = split_words(pa.array([text for _, text in named], pa.large_string()), ALPHANUMERIC)
-    pairs = [_pairs(words, *words.bounds[i : i + 2]) for i in range(len(named))]
-    hashes = [window_hashes(words.hashes[a:b], 2) for a, b in zip(words.bounds, words.bounds[1:])]
-    return Templates([name for name, _ in named], pairs, np.diff(words.bounds) - 1, np.unique(np.concatenate(hashes)))
+    pairs = [_pair_hashes(text) for _, text in named]
+    hashes = np.unique(np.concatenate(pairs))
+    counts = np.stack([np.bincount(np.searchsorted(hashes, own), minlength=len(hashes)) for own in pairs], axis=1)
+    needed = [[_pair_hashes(part) for part in re.findall(r"\{(.*?)\}", text, re.DOTALL)] for _, text in named]
+    numbers = [np.searchsorted(hashes, np.unique(np.concatenate([hashes[:0], *parts]))) for parts in needed]
+    return Templates([name for name, _ in named], np.array([len(own) for own in pairs]), hashes, counts.astype(np.int32), numbers)
 
 
-def _pairs(words: Words, first: int, end: int) -> Counter:
-    spelled = [words.data[a:b].tobytes().lower() for a, b in zip(words.starts[first:end], words.ends[first:end])]
-    return Counter(zip(spelled, spelled[1:]))
-
-
-def _passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First and end word of every line, paragraph and whole text of two words or more."""
-    breaks = np.flatnonzero(words.data == 0x0A)
-    blank = breaks[1:][np.searchsorted(words.starts, breaks[1:]) == np.searchsorted(words.starts, breaks[:-1])]
-    spans = []
-    for cuts in (breaks, blank, breaks[:0]):
-        edges = np.unique(np.concatenate([np.searchsorted(words.starts, cuts), words.bounds]))
-        spans.append(np.stack([edges[:-1], edges[1:]], axis=1))
-    first, end = np.unique(np.concatenate(spans), axis=0).T
-    return first[end - first > 1], end[end - first > 1]
+def _pair_hashes(text: str) -> np.ndarray:
+    return window_hashes(split_words(pa.array([text], pa.large_string()), ALPHANUMERIC).hashes, 2)
 
 
 def _find(batches: Iterator[pa.RecordBatch], templates: Templates, least: float) -> Iterator[pa.RecordBatch]:
@@ -102,17 +95,70 @@ def _by_column(rows: list[tuple], places: np.ndarray) -> list:
 
 def licensed_passages(words: Words, templates: Templates, least: float) -> Iterator[tuple[str, float, int, int]]:
     """Licence, coefficient, first word and length of every matching passage."""
-    first, end = _passages(words)
-    sizes = end - first - 1
-    # 2 * common >= least * (size + other) and common <= the smaller of the two sizes.
-    ratio = least / (2 - least)
-    fits = ((sizes[:, None] >= ratio * templates.sizes) & (ratio * sizes[:, None] <= templates.sizes)).any(axis=1)
+    at, pair = _known_pairs(words, templates.hashes)
+    if not len(at):
+        return
+    text = words.text_of(at)
+    heads = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+    for own, shared in zip(np.split(np.arange(len(at)), heads[1:]), _shared_pairs(text, pair, templates)):
+        # 2 * common >= least * (size + other) and common <= size give this bound.
+        likely = np.flatnonzero(shared >= least / (2 - least) * templates.sizes)
+        found = [
+            (-common * dice, template, first, end, dice)
+            for template in likely.tolist()
+            if np.isin(templates.needed[template], pair[own]).all()
+            for common, dice, first, end in _matches(at[own], pair[own], templates, template, least)
+        ]
+        taken = np.zeros(at[own[-1]] + 2 - at[own[0]], bool)
+        for _, template, first, end, dice in sorted(found):
+            place = slice(first - at[own[0]], end - at[own[0]])
+            if not taken[place].any():
+                taken[place] = True
+                yield templates.names[template], dice, first, end - first
+
+
+def _known_pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of every word pair within a text that some template has."""
     pairs = window_hashes(words.hashes, 2)
-    known = np.append(0, np.cumsum(np.isin(pairs, templates.hashes)))
-    fits &= known[np.minimum(end - 1, len(known) - 1)] - known[np.minimum(first, len(known) - 1)] >= ratio * sizes
-    for a, b in zip(first[fits].tolist(), end[fits].tolist()):
-        own = _pairs(words, a, b)
-        dice = [2 * (own & other).total() / (b - a - 1 + size) for other, size in zip(templates.pairs, templates.sizes.tolist())]
-        best = int(np.argmax(dice))
-        if dice[best] >= least:
-            yield templates.names[best], dice[best], a, b - a
+    possible = np.zeros(int(_FILTER_BITS) + 1, bool)
+    possible[hashes & _FILTER_BITS] = True
+    maybe = possible[pairs & _FILTER_BITS]
+    across = words.bounds[1:-1] - 1
+    maybe[across[(across >= 0) & (across < len(pairs))]] = False
+    at = np.flatnonzero(maybe)
+    number = np.minimum(np.searchsorted(hashes, pairs[at]), len(hashes) - 1)
+    known = hashes[number] == pairs[at]
+    return at[known], number[known]
+
+
+def _shared_pairs(text: np.ndarray, pair: np.ndarray, templates: Templates) -> np.ndarray:
+    """How many pairs each text with known pairs shares with each template, in text order."""
+    keys, counts = np.unique(text * len(templates.hashes) + pair, return_counts=True)
+    owner, number = np.divmod(keys, len(templates.hashes))
+    heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    return np.add.reduceat(np.minimum(counts[:, None], templates.counts[number]), heads, axis=0)
+
+
+def _matches(at: np.ndarray, pair: np.ndarray, templates: Templates, template: int, least: float) -> Iterator[tuple[int, float, int, int]]:
+    """For each end of a passage that matches the template, the start with the highest
+    coefficient: shared pairs, coefficient, first word and end word."""
+    size, counts = int(templates.sizes[template]), templates.counts[:, template]
+    at, pair = at[counts[pair] > 0], pair[counts[pair] > 0]
+    # A match has 2 * common - least * length >= least * size; no sum around other pairs gets there.
+    rank = 2 * np.arange(len(at)) - least * at
+    best_end = np.maximum.accumulate((rank + 2 - least)[::-1])[::-1]
+    dense = best_end - np.minimum.accumulate(rank) >= least * size - 1e-6
+    at, pair = at[dense], pair[dense]
+    # A pair counts from starts behind the occurrence with which the template's number is used up.
+    order = np.argsort(pair, kind="stable")
+    back = np.arange(len(pair)) - counts[pair[order]]
+    used_up = np.full(len(pair), -1)
+    used_up[order] = np.where((back >= 0) & (pair[order][back] == pair[order]), order[back], -1)
+    earliest = np.searchsorted(at, at - size * (2 - least) / least)
+    common = np.zeros(len(at), np.int64)
+    for i, (low, used) in enumerate(zip(earliest.tolist(), used_up.tolist())):
+        common[max(low, used + 1) : i + 1] += 1
+        dice = 2 * common[low : i + 1] / (at[i] + 1 - at[low : i + 1] + size)
+        start = low + int(dice.argmax())
+        if dice[start - low] >= least and np.isin(templates.needed[template], pair[start : i + 1]).all():
+            yield int(common[start]), float(dice[start - low]), int(at[start]), int(at[i]) + 2

@@ -66,6 +66,24 @@ def test_licences_in_lines_paragraphs_and_whole_texts(spark, no_docs):
     assert licences.find_licences(no_docs).collect() == []
 
 
+def test_licences_across_paragraphs_and_within_lines(spark):
+    """The surrounding sentences are made up."""
+    mit = re.sub("(?m)^ +", "", LICENCE_TEXTS["MIT"][2]).replace("conditions:\n", "conditions:\n\n").replace("Software.\nTHE", "Software.\n\nTHE")
+    assert mit.count("\n\n") == 2
+    comment = "\n".join(f" * {line}".rstrip() for line in mit.split("\n"))
+    around = "Lanterns hung over the quiet river, and moss grew on the stones of the gate.\n\n" * 40
+    rows = [
+        (1, around + mit + "\n\n" + around),
+        (2, f"/*\n{comment}\n */\nint main() {{}}\n" + around),
+        (3, "The map of the river, which is released under the MIT License, shows every gate and every stone."),
+        (4, "It was once licensed under the Apache License, Version 1.1, and later under another one."),
+        (5, "Released under the MIT License. " * 3),
+    ]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.licence, row.dice) for row in found) == [(i, "MIT", 1.0) for i in (1, 2, 3, 5, 5, 5)]
+    assert {row.doc_id: row.first_word for row in found if row.doc_id in (1, 3)} == {1: 15 * 40, 3: 7}
+
+
 @pytest.mark.parametrize("rule", ["majority", "start"])
 def test_part_tokens_add_up_to_the_document(docs, texts, no_docs, rule):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
