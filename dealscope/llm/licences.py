@@ -70,7 +70,7 @@ def compile_templates(texts: dict[str, list[str]]) -> Templates:
     counts = np.stack([np.bincount(np.searchsorted(hashes, own), minlength=len(hashes)) for own in pairs], axis=1)
     needed = [[_pair_hashes(part) for part in re.findall(r"\{(.*?)\}", text, re.DOTALL)] for _, text in named]
     numbers = [np.searchsorted(hashes, np.unique(np.concatenate([hashes[:0], *parts]))) for parts in needed]
-    return Templates([name for name, _ in named], np.array([len(own) for own in pairs]), hashes, counts.astype(np.int32), numbers)
+    return Templates([name for name, _ in named], np.array([len(own) for own in pairs]), hashes, counts.astype(np.int16), numbers)
 
 
 def _pair_hashes(text: str) -> np.ndarray:
@@ -136,13 +136,14 @@ def _shared_pairs(text: np.ndarray, pair: np.ndarray, templates: Templates) -> n
     keys, counts = np.unique(text * len(templates.hashes) + pair, return_counts=True)
     owner, number = np.divmod(keys, len(templates.hashes))
     heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-    return np.add.reduceat(np.minimum(counts[:, None], templates.counts[number]), heads, axis=0)
+    counts = np.minimum(counts, 32_767).astype(np.int16)
+    return np.add.reduceat(np.minimum(counts[:, None], templates.counts[number]), heads, axis=0, dtype=np.int64)
 
 
 def _matches(at: np.ndarray, pair: np.ndarray, templates: Templates, template: int, least: float) -> Iterator[tuple[int, float, int, int]]:
     """For each end of a passage that matches the template, the start with the highest
     coefficient: shared pairs, coefficient, first word and end word."""
-    size, counts = int(templates.sizes[template]), templates.counts[:, template]
+    size, needed, counts = int(templates.sizes[template]), templates.needed[template], templates.counts[:, template].astype(np.int64)
     at, pair = at[counts[pair] > 0], pair[counts[pair] > 0]
     # A match has 2 * common - least * length >= least * size; no sum around other pairs gets there.
     rank = 2 * np.arange(len(at)) - least * at
@@ -160,5 +161,5 @@ def _matches(at: np.ndarray, pair: np.ndarray, templates: Templates, template: i
         common[max(low, used + 1) : i + 1] += 1
         dice = 2 * common[low : i + 1] / (at[i] + 1 - at[low : i + 1] + size)
         start = low + int(dice.argmax())
-        if dice[start - low] >= least and np.isin(templates.needed[template], pair[start : i + 1]).all():
+        if dice[start - low] >= least and (not len(needed) or np.isin(needed, pair[start : i + 1]).all()):
             yield int(common[start]), float(dice[start - low]), int(at[start]), int(at[i]) + 2

@@ -125,7 +125,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql", ".txt")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)

@@ -84,6 +84,20 @@ def test_licences_across_paragraphs_and_within_lines(spark):
     assert {row.doc_id: row.first_word for row in found if row.doc_id in (1, 3)} == {1: 15 * 40, 3: 7}
 
 
+def test_every_licence_text_is_told_from_the_others(spark):
+    known = [(name, text) for name, versions in LICENCE_TEXTS.items() for text in versions]
+    known += [
+        ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+        ("MPL-2.0", "This file is available under the Mozilla Public License 2.0, as is the rest."),
+        (None, "Licensed under the GNU General Public License."),
+        (None, "Licensed under the Apache License, Version 1.1."),
+        (None, "Licensed under the terms that were agreed."),
+    ]
+    rows = [(i, "Lanterns and moss. " + re.sub("[{}]", "", text) + " Quiet river.") for i, (_, text) in enumerate(known)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.licence) for row in found) == [(i, name) for i, (name, _) in enumerate(known) if name]
+
+
 @pytest.mark.parametrize("rule", ["majority", "start"])
 def test_part_tokens_add_up_to_the_document(docs, texts, no_docs, rule):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
