@@ -6,11 +6,11 @@ WITH known AS (
     AND action IN ('allow', 'block', 'remove')
   GROUP BY ALL
 ), hosts AS (
-  SELECT page_id, fetched_at, rtrim(lower(regexp_extract(url, '^[a-z]+://([^/:?#]+)', 1)), '.') AS host FROM captures
+  SELECT page_id, fetched_at, rtrim(lower(regexp_extract(url, '^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^/:?#\\\s]+)', 1)), '.') AS host FROM captures
 ), latest AS (
   SELECT page_id, k.list_name, k.domain, k.action, k.listed_at,
     row_number() OVER (PARTITION BY page_id, k.list_name, k.domain ORDER BY k.listed_at DESC) AS back
-  FROM hosts JOIN known k ON (host = k.domain OR host LIKE '%.' || k.domain) AND k.listed_at <= fetched_at
+  FROM hosts JOIN known k ON (host = k.domain OR ends_with(host, '.' || k.domain)) AND k.listed_at <= fetched_at
 ), active AS (
   SELECT *, row_number() OVER (PARTITION BY page_id, list_name ORDER BY length(domain) DESC) AS shorter
   FROM latest WHERE back = 1 AND action <> 'remove'

@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The host of a URL as browsers read it: a scheme and a user name may precede it, and odd
+# characters elsewhere in the URL do not matter.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^/:?#\\\s]+)"
+
 # Large hosts hold many captures; their rows are spread over this many parts per domain.
 PARTS = 16
 
@@ -33,11 +37,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def parent_domains(url: Column) -> Column:
-    """The host of a URL and its parent domains of two labels or more, longest first."""
-    host = F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit("."))
+    """The host of a URL and its parent domains, longest first."""
+    host = F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit("."))
     labels = F.split(host, "\\.")
-    count = F.greatest(F.size(labels) - 1, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "page_id", url_column: str = "url", time_column: str = "fetched_at") -> DataFrame:

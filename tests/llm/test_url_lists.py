@@ -23,6 +23,15 @@ CAPTURES = [
     (6, "not a url", day(5)),
     (7, "https://a.example/", None),
     (8, "http://xa.example/", day(20)),
+    (9, "http://b.example/a|b", day(1)),
+    (10, "http://b.example/a b?{c}=100%", day(1)),
+    (11, "HTTPS://my_shop.b.example/", day(1)),
+    (12, "http://name:word@b.example:80/", day(1)),
+    (13, "//b.example\\@c.example/", day(1)),
+    (14, "http://www.c.test/", day(1)),
+    (15, "http://test/", day(1)),
+    (16, "http://[::1]:80/b.example", day(1)),
+    (17, "http://axb.test2/", day(1)),
 ]
 ENTRIES = [
     ("spam", "a.example", "block", day(2)),
@@ -33,6 +42,8 @@ ENTRIES = [
     ("adult", "b.example", "block", day(1)),
     ("adult", "b.example", "allow", day(1)),
     ("adult", "b.example", "allow", day(1)),
+    ("adult", "test", "block", day(1)),
+    ("adult", "a_b.test2", "block", day(1)),
     (None, "b.example", "block", day(1)),
     ("adult", None, "block", day(1)),
     ("adult", "b.example", "unknown", day(1)),
@@ -44,7 +55,7 @@ def test_matches_reference_sql(spark):
     captures = spark.createDataFrame(CAPTURES, "page_id long, url string, fetched_at timestamp")
     entries = spark.createDataFrame(ENTRIES, "list_name string, domain string, action string, listed_at timestamp")
     got = {row.page_id: tuple(row) for row in judge_captures(captures, entries).collect()}
-    assert {page for page, row in got.items() if row[1]} == {1, 2, 4}
+    assert {page for page, row in got.items() if row[1]} == {1, 2, 4, *range(9, 16)}
     con = duckdb.connect()
     con.register("captures", captures.toPandas())
     con.register("entries", entries.toPandas())
