@@ -34,6 +34,7 @@ RECORD_SCHEMA = (
 _COLUMNS = [part.split()[0] for part in RECORD_SCHEMA.split(", ")]
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_VERSION = re.compile(rb"WARC/1\.\d\r\n[A-Za-z-]+:")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.\d\r\n[A-Za-z-]+:")
 
 
@@ -189,6 +190,21 @@ class _Member(_Plain):
                 return data
         return b""
 
+    def ended(self) -> bool:
+        """Whether nothing but blank lines is left."""
+        while not super().ended() and self.buffer[:1] in b"\r\n":
+            self.buffer = self.buffer.lstrip(b"\r\n")
+        return not self.buffer
+
+    def skip(self) -> None:
+        """Drop the first byte and all others before the next version line, if any."""
+        self.buffer, length = self.buffer[1:], -1
+        while not (start := _VERSION.search(self.buffer)) and len(self.buffer) > length:
+            self.buffer = self.buffer[-64:]
+            length = len(self.buffer)
+            self.fill(length + 1)
+        self.buffer = self.buffer[start.start() :] if start else b""
+
     def end(self) -> int:
         return self.position - len(self.unpacker.unused_data) - len(self.unpacker.unconsumed_tail)
 
@@ -200,26 +216,29 @@ def read_records(file, size: int) -> Iterator[dict]:
         file.seek(position)
         packed = file.read(2) == b"\x1f\x8b"
         source = (_Member if packed else _Plain)(file, position, size)
-        begin = position
+        begin, ended = position, False
         try:
-            while True:
-                record = _parse(source)
+            while not ended:
+                try:
+                    row = _parse(source)
+                except Damage as damage:
+                    if not damage.framed:
+                        if not packed:
+                            raise
+                        source.skip()
+                    row = {"damage": damage.reason}
                 # A member's check sum comes after its last record.
                 ended = source.ended() if packed else True
-                yield record | {"position": begin, "length": source.end() - begin}
+                yield row | {"position": begin, "length": source.end() - begin}
                 begin = source.end()
-                if ended:
-                    break
             position = begin
         except Damage as damage:
-            if damage.framed and (not packed or source.ended()):
-                position = source.end()
-            else:
-                position = _next_start(file, begin + 1, size)
+            position = _next_start(file, max(begin, position + 1), size)
             yield {"position": begin, "length": position - begin, "damage": damage.reason}
 
 
 def _parse(source: _Plain) -> dict:
+    """Take one record; one whose end is not found is left in ``source``."""
     head = b""
     while b"\r\n\r\n" not in head:
         source.fill(len(head) + 1)
@@ -228,15 +247,17 @@ def _parse(source: _Plain) -> dict:
         head = source.buffer
         if not re.match(rb"WARC/1\.\d\r\n", head[:10]) and len(head) >= 10:
             raise Damage("no version line")
-    head = source.take(head.index(b"\r\n\r\n") + 4)
+    head = head[: head.index(b"\r\n\r\n") + 4]
     lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     headers = {name.strip().lower(): value.strip() for name, _, value in lines}
     length = headers.get("content-length", "")
     if not re.fullmatch(r"\d{1,18}", length, re.ASCII):
         raise Damage("no content length")
-    block = source.take(int(length))
-    if source.take(4) != b"\r\n\r\n":
+    end = len(head) + int(length)
+    source.fill(end + 4)
+    if source.buffer[end : end + 4] != b"\r\n\r\n":
         raise Damage("record does not end where its length says")
+    block = source.take(end + 4)[len(head) : -4]
     payload = block
     if headers.get("content-type", "").startswith("application/http"):
         payload = block.partition(b"\r\n\r\n")[2]

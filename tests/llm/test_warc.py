@@ -52,6 +52,23 @@ def test_wrong_digest_is_a_gap_of_one_record():
     assert [row.get("damage") for row in rows] == ["payload digest differs", None]
 
 
+def test_damage_within_a_member_costs_one_record():
+    """The damage is made for the test: a changed payload, a wrong length, a missing version line."""
+    parts = [record(i, payload) for i, payload in enumerate(PAYLOADS)]
+    for old, new in ((b"CCC", b"xCC"), (b"Content-Length: ", b"Content-Length: 9"), (b"WARC/1.1", b"WARC-1.1")):
+        broken = parts[:5] + [parts[5].replace(old, new, 1)] + parts[6:]
+        rows = read(gzip.compress(b"".join(broken)) + gzip.compress(parts[0]))
+        assert [row.get("payload") for row in rows] == PAYLOADS[:5] + [None] + PAYLOADS[6:] + PAYLOADS[:1]
+
+
+@pytest.mark.parametrize(("extra", "gaps"), [(b"\r\n", 0), (b"\r\n\r\n", 0), (b"more", 1)])
+def test_bytes_behind_a_record_do_not_cost_the_next_member(extra, gaps):
+    data = b"".join(gzip.compress(record(i, payload) + extra) for i, payload in enumerate(PAYLOADS))
+    rows = read(data)
+    assert [row["payload"] for row in rows if "damage" not in row] == PAYLOADS
+    assert len(rows) == len(PAYLOADS) * (1 + gaps) and sum(row["length"] for row in rows) == len(data)
+
+
 def test_repeated_pages_are_stored_once(spark, tmp_path):
     same, short = "ü" * 600, "s" * 999
     pages = [(1, "http://a.example", same), (2, None, same), (9, "http://b.example", same), (3, "u", short), (4, "u", short), (5, "u", None)]
