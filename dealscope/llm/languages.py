@@ -23,6 +23,7 @@ from dealscope.session import ship_package
 
 ORDER = 4
 UNKNOWN = "und"
+PIECE = 10_000
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = 32
 
@@ -113,21 +114,37 @@ def _fit_language(texts: list[str]) -> list[pd.DataFrame]:
 
 
 def fit(labelled: DataFrame, language_column: str, text_column: str, sample_chars: int = 1_000_000) -> LanguageModel:
-    """Fit a model per language on about ``sample_chars`` characters of whole documents.
+    """Fit a model per language on about ``sample_chars`` characters of its distinct texts.
 
-    Documents are drawn by a hash of their text, so a rerun draws the same ones.  A third of
-    them is kept from the counts and calibrates the rejection limits and the score.
+    Texts are cut into pieces of ``PIECE`` characters, which are drawn in the order of a hash
+    until there are enough, so a rerun draws the same ones and every language has some.  A
+    third of them is kept from the counts and calibrates the rejection limits and the score.
     Rows without language or text are left out.  The driver and each task hold one
     sample's n-grams per language, a size that ``sample_chars`` bounds.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).dropna()
-    sizes = {row.language: row.chars for row in rows.groupBy("language").agg(F.sum(F.length("text")).alias("chars")).collect()}
-    if not sizes:
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PIECE))
+    pieces = rows.select("language", "text", F.explode(starts).alias("start")).select(
+        "language", F.when(F.length("text") <= PIECE, F.col("text")).otherwise(F.substring("text", F.col("start"), F.lit(PIECE))).alias("text")
+    )
+    # The n-th level holds the hashes between two powers of 2 ** (1 / 8), smaller ones on higher
+    # levels: taking one level more adds a tenth to the sample, however many texts there are.
+    hashed = pieces.withColumn("hash", F.xxhash64("text"))
+    level = F.floor(-8 * F.log2((F.pmod("hash", F.lit(1 << 53)) + 1) / F.lit(float(1 << 53))))
+    levelled = hashed.withColumn("level", level)
+    distinct = levelled.groupBy("language", "hash").agg(F.first("level").alias("level"), F.max(F.length("text")).alias("chars"))
+    least: dict[str, int] = {}
+    drawn: dict[str, int] = {}
+    for row in sorted(distinct.groupBy("language", "level").agg(F.sum("chars").alias("chars")).collect(), key=lambda row: -row.level):
+        if drawn.get(row.language, 0) < sample_chars:
+            least[row.language] = row.level
+            drawn[row.language] = drawn.get(row.language, 0) + row.chars
+    if not least:
         return LanguageModel([], [], np.zeros(0))
-    shares = F.create_map(*[F.lit(v) for language, chars in sizes.items() for v in (language, min(1.0, sample_chars / max(chars, 1)))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.where(draw < shares[F.col("language")]).withColumn("calibrates", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) == 0)
+    lowest = F.create_map(*[F.lit(v) for pair in least.items() for v in pair])
+    sample = levelled.where(F.col("level") >= lowest[F.col("language")]).groupBy("language", "hash").agg(F.first("text").alias("text"))
+    sample = sample.select("language", "text", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) == 0).alias("calibrates"))
     found = sample.groupBy("language").applyInArrow(_fit_group, "language string, n int, grams binary, held binary").toPandas()
     if found.empty:
         return LanguageModel([], [], np.zeros(0))
@@ -142,14 +159,17 @@ def fit(labelled: DataFrame, language_column: str, text_column: str, sample_char
 def _fit_group(group: pa.Table) -> pa.Table:
     language, texts = group["language"][0], group["text"].to_pylist()
     held = [text for text, calibrates in zip(texts, group["calibrates"].to_pylist()) if calibrates]
-    used = [text for text, calibrates in zip(texts, group["calibrates"].to_pylist()) if not calibrates] or texts
+    used = [text for text, calibrates in zip(texts, group["calibrates"].to_pylist()) if not calibrates]
+    if not held or not used:
+        whole = " ".join(texts)
+        used, held = [whole[: len(whole) * 2 // 3]], [whole[len(whole) * 2 // 3 :]]
     tables = _fit_language(used)
     return pa.table(
         {
             "language": pa.array([language.as_py()] * len(tables)),
             "n": pa.array(range(1, len(tables) + 1), pa.int32()),
             "grams": pa.array([_packed(table) for table in tables], pa.binary()),
-            "held": pa.array([_packed(pd.DataFrame({"text": held or used})), *[None] * (len(tables) - 1)], pa.binary()),
+            "held": pa.array([_packed(pd.DataFrame({"text": held})), *[None] * (len(tables) - 1)], pa.binary()),
         }
     )
 

@@ -50,3 +50,17 @@ def test_odd_texts(spark, model, docs, no_docs):
     assert languages.identify(no_docs, model).collect() == []
     empty = languages.fit(no_docs, "lang", "text")
     assert {row.language for row in languages.identify(docs, empty).collect()} == {"und"}
+
+
+def invented(seed: int, letters: str, words: int) -> str:
+    draw = np.random.RandomState(seed)
+    return " ".join("".join(draw.choice(list(letters), draw.randint(1, 7))) for _ in range(words))
+
+
+def test_every_language_has_a_sample(spark):
+    """One long text or many copies of one do not keep a language out of the model."""
+    rows = [(f"long{i}", invented(i, letters, 12_000)) for i, letters in enumerate(("aeioulmn", "zxskrtäö", "bcdfghjk", "pqvwyüßé"))]
+    rows += [("copies", "ж и в о " * 400)] * 50 + [("copies", invented(9, "абвгдежз", 300))]
+    model = languages.fit(spark.createDataFrame(rows, "lang string, text string"), "lang", "text", sample_chars=5_000)
+    assert model.languages == ["copies", "long0", "long1", "long2", "long3"]
+    assert languages.best_language([invented(10, "абвгдежз", 60)], model)[0] == ["copies"]
