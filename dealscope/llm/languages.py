@@ -24,6 +24,10 @@ from dealscope.session import ship_package
 ORDER = 4
 UNKNOWN = "und"
 PIECE = 10_000
+# Numbers of characters for which rejection limits are set, and the share of calibration
+# texts of each length that may exceed them.
+LENGTHS = np.array([6, 12, 25, 50, 100, 200, 400, 800, 1_600])
+REJECTED_SHARE = 0.001
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = 32
 
@@ -42,15 +46,15 @@ class Grams:
 @dataclass
 class LanguageModel:
     """``floor`` is the log probability of a character never seen in training.  A text is
-    rejected if its cross-entropy exceeds the language's ``typical`` one by more than
-    ``margin`` over the square root of its letter count (at most 1,000).
+    rejected if its cross-entropy exceeds the language's ``typical`` one by more than the
+    limit for its length; ``limits`` has those for ``LENGTHS``.
     ``sharpness`` turns differences in cross-entropy into a calibrated score."""
 
     languages: list[str]
     grams: list[Grams]
     floor: np.ndarray
     typical: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    margin: float = 0.0
+    limits: np.ndarray = field(default_factory=lambda: np.zeros(len(LENGTHS)))
     sharpness: float = 100.0
 
 
@@ -255,9 +259,9 @@ def character_costs(codes: np.ndarray, bounds: np.ndarray, model: LanguageModel)
 
 
 def _calibrate(model: LanguageModel, held: list[list[str]]) -> None:
-    """Set a margin three times the largest that any calibration text needs, and the
-    sharpness at which the scores of the right languages are most likely."""
-    entropies, roots, labels = [], [], []
+    """Set the rejection limits, and the sharpness at which the scores of the right
+    languages are most likely."""
+    entropies, labels = [], []
     model.typical = np.zeros(len(held))
     for i, texts in enumerate(held):
         entropy, sizes = cross_entropies(texts, model)
@@ -265,18 +269,34 @@ def _calibrate(model: LanguageModel, held: list[list[str]]) -> None:
         if len(sizes):
             model.typical[i] = np.average(entropy[:, i], weights=sizes)
         entropies.append(entropy)
-        roots.append(_length_root(sizes))
         labels += [i] * len(sizes)
     if labels:
         entropy, label = np.concatenate(entropies), np.array(labels)
-        excess = (entropy - model.typical).min(axis=1) * np.concatenate(roots)
-        model.margin = 1 + 3 * max(0.0, excess.max())
+        model.limits = np.array([_limit(model, held, length) for length in LENGTHS.tolist()])
         likelihood = {s: np.log(_scores(entropy, s)[np.arange(len(label)), label] + 1e-12).sum() for s in (1, 3, 10, 30, 100, 300)}
         model.sharpness = max(likelihood, key=likelihood.get)
 
 
-def _length_root(sizes: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.minimum(sizes, 1_000))
+def _limit(model: LanguageModel, held: list[list[str]], length: int, most: int = 400) -> float:
+    """The excess that only ``REJECTED_SHARE`` of the calibration texts cut to ``length`` have."""
+    cuts = []
+    for texts in held:
+        own = [text[at : at + length] for text in texts for at in range(0, max(1, len(text) - length + 1), length)]
+        cuts += own[:: -(-len(own) // most)]
+    entropy, sizes = cross_entropies(cuts, model)
+    excess = _excess(entropy, model)[sizes > 0]
+    return max(0.0, float(np.quantile(excess, 1 - REJECTED_SHARE))) if len(excess) else 0.0
+
+
+def _excess(entropy: np.ndarray, model: LanguageModel) -> np.ndarray:
+    best = entropy.argmin(axis=1)
+    return entropy[np.arange(len(best)), best] - model.typical[best]
+
+
+def _limits(sizes: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Limits for any numbers of letters; below the smallest length they grow as it shrinks."""
+    sizes = np.maximum(sizes, 1)
+    return np.interp(np.log(sizes), np.log(LENGTHS), model.limits) * np.maximum(1, LENGTHS[0] / sizes)
 
 
 def _scores(entropy: np.ndarray, sharpness: float) -> np.ndarray:
@@ -327,8 +347,7 @@ def best_language(texts: list[str], model: LanguageModel) -> tuple[list[str], np
     entropy, sizes = cross_entropies(texts, model)
     best = entropy.argmin(axis=1)
     rows = np.arange(len(texts))
-    excess = (entropy[rows, best] - model.typical[best]) * _length_root(sizes)
     has_letters = sizes > 0
     score = np.where(has_letters, _scores(entropy, model.sharpness)[rows, best], 0.0)
     languages = [model.languages[i] if known else UNKNOWN for i, known in zip(best.tolist(), has_letters.tolist())]
-    return languages, score, ~has_letters | (excess > model.margin)
+    return languages, score, ~has_letters | (_excess(entropy, model) > _limits(sizes, model))

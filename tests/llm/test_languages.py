@@ -64,3 +64,11 @@ def test_every_language_has_a_sample(spark):
     model = languages.fit(spark.createDataFrame(rows, "lang string, text string"), "lang", "text", sample_chars=5_000)
     assert model.languages == ["copies", "long0", "long1", "long2", "long3"]
     assert languages.best_language([invented(10, "абвгдежз", 60)], model)[0] == ["copies"]
+
+
+def test_one_odd_labelled_text_does_not_open_the_model_to_all(spark):
+    rows = [("a", invented(i, "aeioulmn", 300)) for i in range(300)] + [("a", "漢字" * 20)] * 3
+    model = languages.fit(spark.createDataFrame(rows, "lang string, text string"), "lang", "text")
+    usual, unknown = ([invented(1_000 + i, letters, 15) for i in range(100)] for letters in ("aeioulmn", "zxskrtpq"))
+    assert languages.best_language(usual, model)[2].mean() < 0.05
+    assert languages.best_language(unknown, model)[2].all()
