@@ -22,9 +22,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def single_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = simhash.near_duplicates(docs, shingle=3, max_distance=2).where("component_id < doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: of the smallest id, if any has one.
+
+    The rows get numbers, written with them, as several may have the same id or none.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(order.alias("order"), "text"), "order", shingle=3, max_distance=2)
+    copies = groups.where("component_id < order").select("order._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def single_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

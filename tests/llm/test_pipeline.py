@@ -21,3 +21,10 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, odd):
     assert passages.where("size(spans) > 0").count() == 0
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert tokens.count() == clean.count() and "token_ids" in tokens.columns
+
+
+def test_one_row_is_left_of_each_group_whatever_its_ids(spark):
+    river, moss = (" ".join(f"{word}{i * i % 89}" for i in range(200)) for word in ("river", "moss"))
+    rows = [(2, river), (2, river), (3, river), (None, river), (None, moss), (None, moss), (4, "lantern over the gate"), (4, "a quiet stone")]
+    left = corpus_pipeline.single_documents(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame([rows[0], rows[4], *rows[6:]], left.schema).collect()))
