@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import benchmarks, bpe, languages, licences, quality, repeats, simhash, token_counts, warc
+from dealscope.llm import benchmarks, bpe, languages, licences, phrases, quality, repeats, simhash, token_counts, warc
 from dealscope.session import fresh_dir, materialize
 
 
@@ -123,3 +123,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of each document."""
     return quality.assess(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of two or three words of each language."""
+    return phrases.find_collocations(_table(spark, folder, "documents"))
