@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import benchmarks, bpe, languages, licences, phrases, quality, repeats, simhash, token_counts, warc
+from dealscope.llm import benchmarks, bpe, fingerprints, hard_negatives, languages, licences, phrases, quality, repeats, simhash, token_counts, warc
 from dealscope.session import fresh_dir, materialize
 
 
@@ -128,3 +128,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 best collocations of two or three words of each language."""
     return phrases.find_collocations(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and its likeness to an edited text and the next document."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives among the embeddings, for the anchors whose id is divisible by 50.
+    Rows whose id is divisible by 7 count under the next of the ten labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(_table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
