@@ -103,8 +103,8 @@ def _with_next(docs: DataFrame, id_column: str, text_column: str, groups: int) -
     home = lambda number, visits: F.struct(number.alias("range"), F.lit(visits).alias("visits"))
     own, before = home(F.col("range"), False), home(F.pmod(F.col("range") - 1, F.lit(len(starts))), True)
     homes = F.when(F.array_contains("starts", F.col("place")), F.array(own, before)).otherwise(F.array(own))
-    homes = ranged.select("place", "id", "text", F.explode(homes).alias("home")).select("home.*", "place", "id", "text")
-    order = Window.partitionBy("range").orderBy("visits", "place", "text")
+    homes = ranged.select("id", "text", F.explode(homes).alias("home")).select("home.*", "id", "text")
+    order = Window.partitionBy("range").orderBy("visits", F.asc_nulls_first("id"), "text")
     return homes.select("range", "visits", "id", "text", F.row_number().over(order).alias("at"), F.coalesce(F.lead("text").over(order), F.lit("")).alias("next"))
 
 
