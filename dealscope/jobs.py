@@ -27,8 +27,10 @@ from dealscope.plans import places as pl
 from dealscope.plans import searches as se
 from dealscope.plans import vendors as vd
 from dealscope.plans import workbooks as wb
+from dealscope.plans.neighbours import nearest_deals
 from dealscope.plans.portfolio import run_portfolio
 from dealscope.plans.refresh import changed_figures, changed_pages, refresh_facts, refresh_report
+from dealscope.plans.selectors import captures_with_element
 from dealscope.session import fresh_dir, materialize, ship_package
 from dealscope.sources import snapshots as sn
 from dealscope.sources import sinks
@@ -125,7 +127,7 @@ def extract_links(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_tables(spark: SparkSession, base: str) -> DataFrame:
     """Body cells of the main data table of every current table page; pages that cannot
-    be parsed, or only with cells cut, go to an errors table."""
+    be parsed go to an errors table."""
     t = _setup(spark, base)
     facts = _facts(t, TABLE_KINDS)
     return _publish(spark, "page_tables", ex.extract_tables(facts), ex.page_errors(facts))
@@ -302,8 +304,9 @@ def demographics_report(spark: SparkSession, base: str) -> DataFrame:
     """The wide demographics report, one row per valid deal, written with its errors
     table (invalid deals, missing figures and pages that cannot be parsed)."""
     resolved, facts = _demographics_inputs(spark, base)
-    errors = dm.report_errors(resolved, facts).unionByName(ex.page_errors(facts))
-    return _publish(spark, "demographics_report", dm.demographics_report(resolved, facts), errors)
+    by_place = dm.reported_places(resolved, facts)
+    errors = dm.report_errors(resolved, facts, by_place).unionByName(ex.page_errors(facts))
+    return _publish(spark, "demographics_report", dm.demographics_report(resolved, facts, by_place=by_place), errors)
 
 
 def demographics_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -514,6 +517,27 @@ def lot_prices(spark: SparkSession, base: str) -> DataFrame:
     return mk.lot_prices(_setup(spark, base).cells)
 
 
+def deal_valuation(spark: SparkSession, base: str) -> DataFrame:
+    """What each intake deal's land is worth by the asking prices of similar lots in its state."""
+    return mk.deal_valuation(_setup(spark, base).cells)
+
+
+def market_standing(spark: SparkSession, base: str) -> DataFrame:
+    """How many deals have a lower or higher value in each figure of a deal's report."""
+    resolved, facts = _demographics_inputs(spark, base)
+    return mk.market_standing(resolved, dm.reported_places(resolved, facts))
+
+
+def nearby_deals(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest other parcels of every parcel with coordinates in its map link."""
+    return nearest_deals(_setup(spark, base).deals)
+
+
+def selector_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per page kind and week, how many captures still hold the element the jobs read."""
+    return captures_with_element(_setup(spark, base).snapshots)
+
+
 def vendor_contacts(spark: SparkSession, base: str) -> DataFrame:
     """Every contractor near the deals once, by phone number, with trades and deals served."""
     t = _setup(spark, base)

@@ -1,21 +1,20 @@
 """Extraction jobs: saved pages in, small fact rows out.
 
 The capture log is the largest table and its markup the largest column.  The
-plan therefore parses every usable capture where it is read (a narrow
-``mapInArrow`` stage, no shuffle of markup), and only then picks each page's
-current capture, by joining the small fact rows with the winning page ids.  The
+plan therefore picks each page's current capture from the narrow columns, and
+parses those captures where they are read (a narrow ``mapInArrow`` stage).  The
 markup never crosses a shuffle.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealscope import config
+from dealscope.operators.joins import possible_rows
+from dealscope.operators.markup import TableTooWide
 from dealscope.operators.pages import page_facts
 from dealscope.session import materialize, ship_package
 
@@ -88,8 +87,9 @@ def _facts_or_error(kind: str, url: str | None, html: str) -> list[tuple]:
     """The page's facts; markup that cannot be parsed gives an ``#error`` fact instead."""
     try:
         return page_facts(kind, url, html)
-    except (AssertionError, ValueError):
-        return [("#page", 0, 0, 0, None, None, None), ("#error", 0, 0, 0, None, "unparsable_page", None)]
+    except (AssertionError, ValueError) as error:
+        reason = "table_too_wide" if isinstance(error, TableTooWide) else "unparsable_page"
+        return [("#page", 0, 0, 0, None, None, None), ("#error", 0, 0, 0, None, reason, None)]
 
 
 def usable_captures(snapshots: DataFrame, kinds=None) -> DataFrame:
@@ -110,23 +110,6 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(partitions)) if partitions else df
 
 
-# Pages with one fixed address, captured by every run.
-FIXED_PAGES = {"state_codes": config.STATE_CODES_URL, "series_states": config.SERIES_STATES_URL}
-
-
-def _newest_fixed_pages(pages: DataFrame, kinds) -> DataFrame:
-    """``pages`` with only the current capture of each fixed page.
-
-    Its id is found from the log's narrow columns, so older captures are never parsed.
-    """
-    fixed = F.lit(False)
-    for kind, address in FIXED_PAGES.items():
-        if kinds is None or kind in kinds:
-            fixed = fixed | ((F.col("kind") == kind) & (F.col("request_key") == address))
-    newest = current_page_ids(pages.filter(fixed)).collect()
-    return pages.filter(~fixed | F.col("page_id").isin([row.page_id for row in newest]))
-
-
 def current_pages_unparsed(snapshots: DataFrame, kinds=None) -> DataFrame:
     """The ``#page`` fact of every current page, from the log's narrow columns alone."""
     best = F.max(F.struct("fetched_at", "page_id", "url")).alias("best")
@@ -135,17 +118,16 @@ def current_pages_unparsed(snapshots: DataFrame, kinds=None) -> DataFrame:
 
 
 def page_errors(facts: DataFrame) -> DataFrame:
-    """Error rows of current pages that could not be parsed, or only with cells cut."""
+    """Error rows of current pages that could not be parsed."""
     return facts.filter(F.col("field") == "#error").select(
         F.lit("parsing").alias("stage"), F.col("page_id").cast("string").alias("record_key"), F.col("text").alias("reason")
     )
 
 
-def all_page_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
-    """Facts of every usable capture (of fixed pages the current one), one narrow parsing stage."""
-    ship_package(snapshots.sparkSession)
-    pages = _newest_fixed_pages(usable_captures(snapshots, kinds), kinds).select(*PAGE_COLUMNS, "html")
-    return _spread(pages).mapInArrow(_facts_of_batches, FACTS_SCHEMA)
+def page_facts_of(pages: DataFrame) -> DataFrame:
+    """Facts of every given capture, parsed where it is read."""
+    ship_package(pages.sparkSession)
+    return _spread(pages.select(*PAGE_COLUMNS, "html")).mapInArrow(_facts_of_batches, FACTS_SCHEMA)
 
 
 def current_page_ids(page_rows: DataFrame) -> DataFrame:
@@ -167,16 +149,16 @@ def current_facts(snapshots: DataFrame, kinds=None) -> DataFrame:
     """Facts of the current page of every (kind, request_key), read once and kept.
 
     Columns: page_id, kind, request_key, url, field, group_pos, pos, col_pos,
-    label, text, href.  Every current page has one ``#page`` row.  Repeated
-    deliveries of a capture produce identical facts and are collapsed.
+    label, text, href.  Every current page has one ``#page`` row.
+
+    The current captures are chosen from the log's narrow columns, and hardly any other
+    capture is parsed, however many times a page was captured before.
     """
-    facts = all_page_facts(snapshots, kinds).persist(StorageLevel.MEMORY_AND_DISK)
-    winners = current_page_ids(facts.filter(F.col("field") == "#page"))
+    captures = usable_captures(snapshots, kinds)
+    winners = materialize(current_page_ids(captures))
+    facts = page_facts_of(possible_rows(captures, winners, "page_id"))
     # Repeated deliveries of a capture give identical fact rows.
-    current = facts.join(winners, "page_id", "left_semi").distinct()
-    kept = materialize(current.drop("fetched_at"))
-    facts.unpersist()
-    return kept
+    return materialize(facts.join(winners, "page_id", "left_semi").distinct().drop("fetched_at"))
 
 
 def merged_facts(old: DataFrame, new: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -191,10 +173,7 @@ def merged_facts(old: DataFrame, new: DataFrame, snapshots: DataFrame) -> DataFr
 def facts_of_current(current: DataFrame, kinds=None) -> DataFrame:
     """Facts of a current-page table (one row per key already), read once and kept."""
     pages = current if kinds is None else current.filter(F.col("kind").isin(list(kinds)))
-    ship_package(current.sparkSession)
-    pages = pages.filter(F.col("html").isNotNull()).select(*PAGE_COLUMNS, "html")
-    facts = _spread(pages).mapInArrow(_facts_of_batches, FACTS_SCHEMA)
-    return materialize(facts.drop("fetched_at"))
+    return materialize(page_facts_of(pages.filter(F.col("html").isNotNull())).drop("fetched_at"))
 
 
 # -- the extraction operators ----------------------------------------------------------

@@ -9,6 +9,35 @@ from pyspark.sql import functions as F
 CELL_KEY = ["workbook_id", "sheet", "row_no", "col_no"]
 CELL_COLUMNS = [*CELL_KEY, "value", "value_type", "hyperlink"]
 
+# 64-bit slots in a table of ids: it goes to every task, so its size is fixed.
+ID_SLOTS = 1 << 21
+
+
+def possible_rows(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not among ``ids``, and without a shuffle.
+
+    The ids are marked as single bits in a table of at most ``ID_SLOTS`` rows, which Spark
+    can broadcast however many ids there are.  No wanted row is lost; rows of other ids
+    pass where bits coincide, the more so the fuller the table, so callers that must be
+    exact join the remaining rows with ``ids``.
+    """
+    return _marked(rows, ids, key).where("_marked").select(*rows.columns)
+
+
+def certain_others(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows that ``possible_rows`` leaves out: their ``key`` is certainly not among ``ids``."""
+    return _marked(rows, ids, key).where("not _marked").select(*rows.columns)
+
+
+def _marked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    digest = F.xxhash64(key)
+    slot = F.pmod(digest, F.lit(ID_SLOTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(digest, 58).cast("int"))
+    table = ids.select(slot.alias("_slot"), bit.alias("_bit")).groupBy("_slot").agg(F.bit_or("_bit").alias("_bits"))
+    near = rows.withColumn("_slot", slot).join(F.broadcast(table), "_slot", "left")
+    return near.withColumn("_marked", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)))
+
+
 def follow_links(links: DataFrame, pages: DataFrame, link_col: str = "href", on_kind: bool = False) -> DataFrame:
     """Attach to each link the current page whose request key equals it (left join),
     keeping every link; with ``on_kind`` the page's kind must also equal the

@@ -226,24 +226,22 @@ def table_rows(table: Node) -> list[tuple[bool, Node]]:
     return rows
 
 
-# Columns a cell may span, as in the HTML standard.
-MAX_SPAN = 1000
+# A table with a wider cell is refused as a whole: its cells might not fit in memory.
+WIDEST_CELL = 1_000_000
 
 
-def _stated_span(cell: Node) -> int:
-    try:
-        return max(1, int(cell.attrs.get("colspan", "1")))
-    except ValueError:
-        return 1
+class TableTooWide(ValueError):
+    """A table has a cell over more than ``WIDEST_CELL`` columns."""
 
 
 def _span(cell: Node) -> int:
-    return min(_stated_span(cell), MAX_SPAN)
-
-
-def spans_too_far(table: Node) -> bool:
-    """Whether a cell of the table asks for more columns than ``MAX_SPAN``."""
-    return any(_stated_span(cell) > MAX_SPAN for _, tr in table_rows(table) for cell in _row_cells(tr))
+    try:
+        span = max(1, int(cell.attrs.get("colspan", "1")))
+    except ValueError:
+        return 1
+    if span > WIDEST_CELL:
+        raise TableTooWide(f"a cell spans {span} columns")
+    return span
 
 
 def table_cells(table: Node) -> list[tuple[int, int, str | None, str]]:

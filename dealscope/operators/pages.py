@@ -115,8 +115,6 @@ def page_facts(kind: str, url: str | None, html: str) -> list[tuple]:
     if table is not None:
         for row_pos, col_pos, header, text in m.table_cells(table):
             add("cell", text, 0, row_pos, col_pos, header)
-        if m.spans_too_far(table):
-            add("#error", "colspan_over_limit")
 
     if kind == "zip_overview":
         body = root.find(m.tag_class_exact("div", "card-body container"))

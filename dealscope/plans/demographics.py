@@ -661,16 +661,24 @@ def place_report(places: DataFrame, facts: DataFrame, sections: dict | None = No
     return report.select(*PLACE, *[F.col(shown.get(c, c)).alias(c) for c in figures])
 
 
-def demographics_report(resolved: DataFrame, facts: DataFrame, sections: dict | None = None) -> DataFrame:
+def reported_places(resolved: DataFrame, facts: DataFrame, sections: dict | None = None) -> DataFrame:
+    """The report's columns for each distinct place of the valid deals, kept for several uses."""
+    places = materialize(valid_deals(resolved).select(*PLACE).distinct())
+    return materialize(place_report(places, facts, sections))
+
+
+def demographics_report(resolved: DataFrame, facts: DataFrame, sections: dict | None = None, by_place: DataFrame | None = None) -> DataFrame:
     """One wide row per valid deal: forty market values and their source links.
 
     The figures are put together once per distinct place, and the deals, of which many
     share a place, are joined to them in a single join.  ``sections`` may hold the
-    page-only sections built earlier by ``page_sections``.
+    page-only sections built earlier by ``page_sections``, and ``by_place`` the result of
+    ``reported_places``.
     """
     deals = valid_deals(resolved).select("deal_id", *PLACE)
-    places = materialize(deals.select(*PLACE).distinct())
-    report = join_on_place(deals, place_report(places, facts, sections), PLACE)
+    if by_place is None:
+        by_place = place_report(materialize(deals.select(*PLACE).distinct()), facts, sections)
+    report = join_on_place(deals, by_place, PLACE)
     return report.withColumnsRenamed({"zip_clean": "zip", "county_clean": "county"}).select(*REPORT_COLUMNS)
 
 
@@ -780,20 +788,21 @@ def _page_chains(places: DataFrame, facts: DataFrame) -> DataFrame:
     return known.select(*PLACE, F.inline(F.array(*steps)))
 
 
-def missing_figures(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+def missing_figures(resolved: DataFrame, facts: DataFrame, by_place: DataFrame | None = None) -> DataFrame:
     """(deal_id, figure, reason) for every null among the forty figures of each valid deal.
 
     The reason is that of the first step that fails on the way to the figure: ``no_page``
     if a page has no current capture or its address cannot be formed, ``no_match`` if a
     list has no entry for the place or no link to follow, and ``no_value`` if the figure's
-    own page is there but does not show it, or not readably.
+    own page is there but does not show it, or not readably.  ``by_place`` may hold the
+    result of ``reported_places``.
     """
     deals = valid_deals(resolved).select("deal_id", *PLACE)
-    places = materialize(deals.select(*PLACE).distinct())
+    by_place = reported_places(resolved, facts) if by_place is None else by_place
     place = F.to_json(F.struct(*PLACE)).alias("place")
     saved = facts.filter(F.col("field") == "#page").select("kind", "request_key", F.lit(True).alias("saved"))
     broken = (
-        _page_chains(places, facts)
+        _page_chains(by_place.select(*PLACE), facts)
         .join(saved, ["kind", "request_key"], "left")
         .filter(F.col("saved").isNull())
         .withColumn("reason", F.when(F.col("request_key").isNull(), F.col("unknown")).otherwise("no_page"))
@@ -805,15 +814,15 @@ def missing_figures(resolved: DataFrame, facts: DataFrame) -> DataFrame:
         for chain, names in FIGURES.items()
         for name in names
     ]
-    absent = place_report(places, facts).select(place, F.inline(F.array_compact(F.array(*figures))))
+    absent = by_place.select(place, F.inline(F.array_compact(F.array(*figures))))
     reason = F.coalesce("reason", F.lit("no_value")).alias("reason")
     found = absent.join(broken, ["place", "chain"], "left").groupBy("place").agg(F.collect_list(F.struct("figure", reason)).alias("found"))
     return deals.select("deal_id", place).join(found, "place").select("deal_id", F.inline("found"))
 
 
-def report_errors(resolved: DataFrame, facts: DataFrame) -> DataFrame:
+def report_errors(resolved: DataFrame, facts: DataFrame, by_place: DataFrame | None = None) -> DataFrame:
     """Every deal the report leaves out and every figure missing from it, with the reason."""
-    figures = missing_figures(resolved, facts).select(
+    figures = missing_figures(resolved, facts, by_place).select(
         F.lit("figures").alias("stage"),
         F.concat_ws(config.KEY_SEP, F.col("deal_id").cast("string"), "figure").alias("record_key"),
         "reason",

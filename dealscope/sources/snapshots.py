@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealscope.operators.joins import certain_others, possible_rows
+from dealscope.session import materialize
 from dealscope.sources.tables import SNAPSHOTS_SCHEMA
 
 CURRENT_COLUMNS = ["page_id", "kind", "request_key", "url", "html", "fetched_at"]
@@ -19,11 +21,18 @@ PAGE_KEY = ["kind", "request_key"]
 def scan_pages(spark: SparkSession, path: str, kinds=None) -> DataFrame:
     """Usable captures (status 200 with markup) of the given kinds, read with the
     declared schema; a capture delivered twice counts once."""
-    df = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(path)
-    df = df.filter((F.col("status") == 200) & F.col("html").isNotNull())
+    log = spark.read.schema(SNAPSHOTS_SCHEMA).parquet(path).filter("status = 200")
     if kinds is not None:
-        df = df.filter(F.col("kind").isin(list(kinds)))
-    return df.distinct()
+        log = log.filter(F.col("kind").isin(list(kinds)))
+    return single_deliveries(log).filter("html is not null")
+
+
+def single_deliveries(captures: DataFrame) -> DataFrame:
+    """Captures once each.  Repeated deliveries are found by page id alone, and only rows
+    with such an id are shuffled to drop the copies."""
+    repeated = materialize(captures.groupBy("page_id").count().where("count > 1").select("page_id"))
+    copies = possible_rows(captures, repeated, "page_id").distinct()
+    return certain_others(captures, repeated, "page_id").unionByName(copies)
 
 
 def latest_pages(captures: DataFrame) -> DataFrame:
@@ -31,14 +40,15 @@ def latest_pages(captures: DataFrame) -> DataFrame:
     latest fetched_at, then the larger page_id.
 
     The winners are chosen on narrow columns, combined map-side, so a page captured by
-    every run (a hot key) sends one row per partition through the shuffle.  Their markup
-    is then fetched by a hash join, which sorts neither side; repeated deliveries of a
-    capture are equal rows and count once.
+    every run (a hot key) sends one row per partition through the shuffle.  Older captures
+    are dropped where they are read; the markup of the others is shuffled once, by page id,
+    to a hash join, where repeated deliveries meet and count once.
     """
     usable = captures.filter((F.col("status") == 200) & F.col("html").isNotNull()) if "status" in captures.columns else captures
     best = usable.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
-    winners = best.select("best.page_id").hint("shuffle_hash")
-    return usable.join(winners, "page_id", "left_semi").select(*CURRENT_COLUMNS).distinct()
+    winners = best.select("best.page_id")
+    near = possible_rows(usable, winners, "page_id")
+    return near.join(winners.hint("shuffle_hash"), "page_id", "left_semi").select(*CURRENT_COLUMNS).distinct()
 
 
 def write_current_pages(current: DataFrame, path: str) -> None:

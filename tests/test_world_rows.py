@@ -6,10 +6,13 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealscope import jobs
 from dealscope.operators import extract as ex
-from dealscope.sources.snapshots import latest_pages
+from dealscope.operators.joins import possible_rows
+from dealscope.sources.snapshots import latest_pages, scan_pages
+from dealscope.sources.tables import SNAPSHOTS_SCHEMA
 from tests import world
 
 REPORT = world.EXPECTED_REPORT
@@ -154,21 +157,38 @@ def captures(spark, pages):
     return rows.selectExpr("page_id", "kind", "request_key", "request_key url", "html", "200 status", f"{day} fetched_at", f"{day} ingested_at")
 
 
-def test_fixed_pages_are_parsed_once(spark):
-    address = ex.FIXED_PAGES["state_codes"]
-    log = captures(spark, [(i, "state_codes", address, "<p>x</p>") for i in range(5)] + [(9, "crime", "c", "<p>y</p>")])
-    parsed = ex.all_page_facts(log, ["state_codes", "crime"]).select("page_id").distinct()
-    assert sorted(row.page_id for row in parsed.collect()) == [4, 9]
+def test_only_current_pages_are_parsed(spark, monkeypatch):
+    """2,000 captures of 200 pages; a few old ones may pass, their markup being unreadable here."""
+    log = captures(spark, [(i, "crime", f"c{i % 200}", "<p>x</p>" if i >= 1800 else "<![x[ <p>") for i in range(2000)])
+    parsed = []
+    parse = ex.page_facts_of
+    monkeypatch.setattr(ex, "page_facts_of", lambda pages: parsed.append(pages) or parse(pages))
+    facts = ex.current_facts(log.union(log.where("page_id > 1990")), ["crime"])
+    assert 209 <= parsed[0].count() <= 215
+    assert sorted(row.page_id for row in facts.where("field = '#page'").collect()) == list(range(1800, 2000))
+    assert facts.where("field = '#error'").count() == 0
+
+
+def test_repeated_deliveries_are_dropped_without_shuffling_others(spark, tmp_path):
+    log = captures(spark, [(i, "crime", f"c{i}", f"<p>{i}</p>") for i in range(300)] + [(400, "crime", "x", None)])
+    log = log.union(log.where("page_id % 50 = 0")).withColumn("status", F.when(F.col("page_id") == 7, 404).otherwise(200))
+    log.select(*SNAPSHOTS_SCHEMA.names).write.parquet(str(tmp_path / "log"))
+    pages = scan_pages(spark, str(tmp_path / "log"), ["crime"])
+    assert sorted(row.page_id for row in pages.collect()) == [i for i in range(300) if i != 7]
+    shuffled = pages.sparkSession.read.schema(SNAPSHOTS_SCHEMA).parquet(str(tmp_path / "log"))
+    repeated = shuffled.groupBy("page_id").count().where("count > 1")
+    assert possible_rows(shuffled, repeated, "page_id").count() <= 16
 
 
 def test_pages_that_lose_content_are_reported(spark):
-    """Made-up markup that the standard parser refuses, and a cell over too many columns."""
-    wide = "<table class='av-default'><tr><td colspan='2000'>a</td></tr></table>"
-    log = captures(spark, [(1, "employment", "a", "<![x[ <p>"), (2, "employment", "b", wide), (3, "employment", "c", "<p>fine")])
+    """Made-up markup that the standard parser refuses, and cells over very many columns."""
+    wide = "<table class='av-default'><tr><td colspan='{}'>a</td></tr></table>"
+    pages = ["<![x[ <p>", wide.format(2000), "<p>fine", wide.format(10**12)]
+    log = captures(spark, [(i, "employment", str(i), page) for i, page in enumerate(pages, 1)])
     facts = ex.current_facts(log, ["employment"])
     errors = {row.record_key: row.reason for row in ex.page_errors(facts).collect()}
-    assert errors == {"1": "unparsable_page", "2": "colspan_over_limit"}
-    assert facts.where("page_id = 2 and field = 'cell'").count() == 1000
+    assert errors == {"1": "unparsable_page", "4": "table_too_wide"}
+    assert facts.where("page_id = 2 and field = 'cell'").count() == 2000
 
 
 CHARTS = [
