@@ -46,18 +46,20 @@ def find_benchmark_passages(
     item_text_column: str = "text",
     window: int = 10,
 ) -> DataFrame:
-    """Per document id: ``n_words``, ``spans`` (first and last word of each passage that
-    benchmark windows cover) and ``items`` (ids of those windows' items, as strings).
+    """For every row of ``docs``: its id, ``text_hash``, ``n_words``, ``spans`` (first and last
+    word of each passage that benchmark windows cover) and ``items`` (ids of those windows'
+    items, as strings).
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.  An
     item's windows are its runs of ``window`` words; an item of fewer words is one window,
-    and one without words has none.  A null text has no words.  Rows that repeat an id
-    count as one document.  Items without id still count as passages but are not listed.
+    and one without words has none.  A null text has no words.  Rows that repeat
+    an id, and rows without one, each get their own row.  Items without id still count as
+    passages but are not listed.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, spans {_SPANS}, items array<string>"
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash"))
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, n_words long, spans {_SPANS}, items array<string>"
     items = benchmark.select(F.col(item_column).cast("string"), F.col(item_text_column)).where(F.col(item_text_column).isNotNull())
     size = items.agg(F.sum(F.octet_length(item_text_column))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
@@ -67,12 +69,16 @@ def find_benchmark_passages(
         sets = spark.sparkContext.broadcast(window_sets(chosen.collect(), window))
         scan = rows.mapInArrow(lambda batches, sets=sets: _scan(batches, sets.value), schema)
         scans = scan if scans is None else scans.unionAll(scan)
-    merged = scans.groupBy("id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    )
-    return merged.withColumnRenamed("id", id_column)
+    if blocks > 1:
+        merged = scans.groupBy("id", "text_hash").agg(
+            F.max("n_words").alias("n_words"),
+            F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
+            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+            F.count("*").alias("scanned"),  # once per block and equal row
+        )
+        copies = F.explode(F.sequence(F.lit(1), F.expr(f"scanned div {blocks}"))).alias("copy")
+        scans = merged.select("*", copies).drop("scanned", "copy")
+    return scans.withColumnRenamed("id", id_column)
 
 
 def remove_benchmark_passages(
@@ -80,9 +86,10 @@ def remove_benchmark_passages(
 ) -> DataFrame:
     """``docs`` without the words in ``spans`` of ``passages`` (from
     ``find_benchmark_passages``); texts without a passage come back unchanged."""
-    spans, row = spare_name(docs, "spans"), spare_name(docs, "row_id")
-    found = passages.where(F.size("spans") > 0).select(F.col(id_column).alias(row), F.col("spans").alias(spans))
-    joined = docs.join(found, F.col(id_column) == F.col(row), "left").drop(row)
+    spans, row, digest = (spare_name(docs, name) for name in ("spans", "row_id", "text_hash"))
+    found = passages.where(F.size("spans") > 0).select(F.col(id_column).alias(row), F.col("text_hash").alias(digest), F.col("spans").alias(spans))
+    same = F.col(id_column).eqNullSafe(F.col(row)) & (F.xxhash64(text_column) == F.col(digest))
+    joined = docs.join(found.dropDuplicates([row, digest]), same, "left").drop(row, digest)
     return joined.mapInArrow(lambda batches: _cut(batches, text_column, spans), joined.schema).drop(spans)
 
 
@@ -144,11 +151,12 @@ def _scan(batches: Iterator[pa.RecordBatch], sets: dict[int, WindowSet]) -> Iter
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").slice(at, len(texts)),
+                    batch.column("text_hash").slice(at, len(texts)),
                     pa.array(np.diff(words.bounds)),
                     pa.ListArray.from_arrays(pa.array(offsets), spans),
                     pa.array([list(items.get(i, ())) for i in range(len(texts))], pa.list_(pa.string())),
                 ],
-                ["id", "n_words", "spans", "items"],
+                ["id", "text_hash", "n_words", "spans", "items"],
             )
 
 

@@ -24,6 +24,9 @@ from dealscope.llm.words import covered, ragged, split_words, text_slices, windo
 from dealscope.session import materialize, ship_package
 
 
+_ROW = ["id", "digest"]
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 50) -> DataFrame:
     """Remove from each text the passages that also start in a document with a smaller id.
 
@@ -33,7 +36,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     with the text shortened, plus ``n_words`` (before) and ``n_removed``, which replace
     columns of these names.  Null texts come back empty with no words; texts of fewer
     than ``window`` words and rows without id keep their words.  Rows that repeat an id
-    are treated alike and never count as each other's copies.
+    each lose their own passages, whether their texts are equal or not, and never count as
+    each other's copies.
     """
     ship_package(docs.sparkSession)
     others = [c for c in docs.columns if c not in (id_column, text_column, "n_words", "n_removed")]
@@ -41,29 +45,30 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(
         F.col(id_column).alias("id"),
         F.col(text_column).alias("text"),
+        F.xxhash64(text_column).alias("digest"),  # tells the texts of one id apart
         F.struct(F.lit(True).alias("_row"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)]).alias("others"),
     )
     starts = _repeated_starts(rows, window)
-    schema = T.StructType([*rows.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    cut = rows.join(starts, "id", "left").mapInArrow(lambda batches: _cut(batches, window), schema)
+    schema = T.StructType([*rows.drop("digest").schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    cut = rows.join(starts, _ROW, "left").mapInArrow(lambda batches: _cut(batches, window), schema)
     found = {id_column: F.col("id"), text_column: F.col("text")} | {c: F.col(f"others.c{i}") for i, c in enumerate(others)}
     return cut.select(*[found[c].alias(c) for c in docs.columns if c in found], "n_words", "n_removed")
 
 
 def _repeated_starts(rows: DataFrame, window: int) -> DataFrame:
-    """Per id, the word positions at which a window of an earlier document starts."""
+    """Per text of an id, the word positions at which a window of an earlier document starts."""
     id_type = rows.schema["id"].dataType.simpleString()
-    known = rows.select("id", "text").where(F.col("id").isNotNull())
-    anchors = known.mapInArrow(lambda batches: _anchors(batches, window), f"id {id_type}, anchor long, first int, last int")
+    known = rows.select(*_ROW, "text").where(F.col("id").isNotNull())
+    anchors = known.mapInArrow(lambda batches: _anchors(batches, window), f"id {id_type}, digest long, anchor long, first int, last int")
     shared = materialize(_in_several(anchors, "anchor").select("anchor"))
     ranges = materialize(
-        join_totals(anchors, shared, "anchor").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+        join_totals(anchors, shared, "anchor").groupBy(*_ROW).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     )
-    windows = rows.join(ranges, "id", "left").mapInArrow(
-        lambda batches: _windows(batches, window), f"id {id_type}, window long, start int"
+    windows = rows.join(ranges, _ROW, "left").mapInArrow(
+        lambda batches: _windows(batches, window), f"id {id_type}, digest long, window long, start int"
     )
     repeats = join_totals(windows, _in_several(windows, "window"), "window").where("id > least_id")
-    return repeats.groupBy("id").agg(F.collect_list("start").alias("starts"))
+    return repeats.groupBy(*_ROW).agg(F.collect_list("start").alias("starts"))
 
 
 def _in_several(rows: DataFrame, key: str) -> DataFrame:
@@ -102,12 +107,12 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             owner = text[heads]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id").take(pa.array(owner + at)),
+                    *(batch.column(name).take(pa.array(owner + at)) for name in _ROW),
                     pa.array(anchor[heads].view(np.int64)),
                     pa.array((windows[heads] - words.bounds[owner]).astype(np.int32)),
                     pa.array((windows[tails] - words.bounds[owner]).astype(np.int32)),
                 ],
-                ["id", "anchor", "first", "last"],
+                [*_ROW, "anchor", "first", "last"],
             )
 
 
@@ -123,11 +128,11 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             text = words.text_of(windows)
             yield pa.RecordBatch.from_arrays(
                 [
-                    chosen.column("id").take(pa.array(text + at)),
+                    *(chosen.column(name).take(pa.array(text + at)) for name in _ROW),
                     pa.array(window_hashes(words.hashes, window)[windows].view(np.int64)),
                     pa.array((windows - words.bounds[text]).astype(np.int32)),
                 ],
-                ["id", "window", "start"],
+                [*_ROW, "window", "start"],
             )
 
 

@@ -53,6 +53,19 @@ def test_removal_leaves_no_passage_and_no_other_change(docs, texts, items):
     assert len(words_of(rows[1])) < len(words_of(texts[1]))
 
 
+@pytest.mark.parametrize("block_bytes", [16_000_000, 100])
+def test_rows_that_share_an_id_or_have_none(spark, texts, items, monkeypatch, block_bytes):
+    monkeypatch.setattr(benchmarks, "BLOCK_BYTES", block_bytes)
+    rows = [(1, texts[1]), (1, "one two"), (1, texts[1]), (None, texts[2]), (None, texts[1]), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmarks.find_benchmark_passages(docs, items)
+    assert sorted(row.n_words for row in found.collect()) == sorted(len(words_of(text)) for _, text in rows)
+    cleaned = benchmarks.remove_benchmark_passages(docs, found).collect()
+    assert len(cleaned) == len(rows) and [row.text for row in cleaned].count(None) == 2
+    again = benchmarks.find_benchmark_passages(spark.createDataFrame(cleaned, docs.schema), items)
+    assert all(not row.spans for row in again.collect())
+
+
 def test_no_rows(docs, no_docs, items):
     assert benchmarks.find_benchmark_passages(no_docs, items).collect() == []
     assert all(not row.spans for row in benchmarks.find_benchmark_passages(docs, items.limit(0)).collect())

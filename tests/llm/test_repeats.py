@@ -43,5 +43,13 @@ def test_repeated_rows_and_rows_without_id(spark, docs, texts):
     assert [row.n_removed for row in rows if row.doc_id is None] == [0]
 
 
+def test_texts_that_share_an_id_keep_their_own_positions(spark, texts):
+    rows = [(1, texts[1]), (2, texts[2]), (2, "short"), (2, texts[1]), (3, texts[13])]
+    kept = {(row.doc_id, row.n_words, row.n_removed) for row in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    length = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text))
+    shared = length(texts[1])
+    assert {(2, 1, 0), (2, shared, shared), (1, shared, 0), (3, length(texts[13]), 0)} < kept and len(kept) == 5
+
+
 def test_no_rows(no_docs):
     assert remove_repeats(no_docs).collect() == []
