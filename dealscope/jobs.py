@@ -610,10 +610,9 @@ def report_refresh(spark: SparkSession, base: str, cutoff: dt.datetime = BATCH_C
     new = sn.upsert_current_pages(spark, table, after, fresh_dir(spark, "staging"))
     changed = materialize(changed_pages(old, new))
     facts = refresh_facts(stored_facts, new, changed)
-    refreshed = refresh_report(spark.read.parquet(report_dir), t.deals, facts, changed)
-    out = fresh_dir(spark, "report")
-    refreshed.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    # The refreshed report takes the stored one's place when it is complete.
+    sinks.write_report(refresh_report(spark.read.parquet(report_dir), t.deals, facts, changed), report_dir)
+    return spark.read.parquet(report_dir)
 
 
 # --------------------------------------------------------------- streaming

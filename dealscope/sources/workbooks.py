@@ -85,15 +85,63 @@ def shift_formula(formula: str, rows: int, cols: int) -> str:
     return _FORMULA_PARTS.sub(moved, formula)
 
 
-def _hyperlinks(root, links: dict[str, str]) -> list[tuple[int, int, int, int, str]]:
-    """First and last row, first and last column, and target of every external link."""
-    found = []
-    for link in root.findall("m:hyperlinks/m:hyperlink", NS):
-        target = links.get(link.get(R_ID))
-        if target is not None:
-            ends = [split_ref(ref) for ref in link.get("ref").split(":")]
-            found.append((ends[0][0], ends[-1][0], ends[0][1], ends[-1][1], target))
-    return found
+def _elements(zf: zipfile.ZipFile, part: str, name: str) -> Iterator[ET.Element]:
+    """Elements of one name in a sheet, read as a stream: finished rows are let go."""
+    with zf.open(part) as stream:
+        for _, element in ET.iterparse(stream):
+            if element.tag == f"{{{NS['m']}}}{name}":
+                yield element
+            if element.tag == f"{{{NS['m']}}}row":
+                element.clear()
+
+
+class SheetLinks:
+    """The external links of a sheet, found by the address of a cell.
+
+    Files list their cells row by row, so only the links of the current row are looked at.
+    """
+
+    def __init__(self, elements: Iterator[ET.Element], targets: dict[str, str]) -> None:
+        self.links = []
+        for link in elements:
+            target = targets.get(link.get(R_ID))
+            if target is not None:
+                ends = [split_ref(ref) for ref in link.get("ref").split(":")]
+                self.links.append((ends[0][0], ends[-1][0], ends[0][1], ends[-1][1], target))
+        self.by_row = sorted(range(len(self.links)), key=lambda i: self.links[i][0])
+        self.used: set[int] = set()
+        self._restart()
+
+    def _restart(self) -> None:
+        self.row, self.coming, self.open, self.columns, self.wide = 0, 0, [], {}, []
+
+    def _go_to(self, row: int) -> None:
+        if row < self.row:
+            self._restart()
+        self.row = row
+        while self.coming < len(self.by_row) and self.links[self.by_row[self.coming]][0] <= row:
+            self.open.append(self.by_row[self.coming])
+            self.coming += 1
+        self.open = [i for i in self.open if self.links[i][1] >= row]
+        self.columns, self.wide = {}, []
+        for i in self.open:
+            _, _, first, last, _ = self.links[i]
+            if first == last:
+                self.columns.setdefault(first, []).append(i)
+            else:
+                self.wide.append(i)
+
+    def over(self, row: int, col: int) -> str | None:
+        """Target of the last link set on a cell."""
+        if row != self.row:
+            self._go_to(row)
+        found = self.columns.get(col, []) + [i for i in self.wide if self.links[i][2] <= col <= self.links[i][3]]
+        self.used.update(found)
+        return self.links[max(found)][4] if found else None
+
+    def unused(self) -> list[tuple[int, int, int, int, str]]:
+        """Links over no cell that was asked for."""
+        return sorted(link for i, link in enumerate(self.links) if i not in self.used)
 
 
 def _value(cell, shared: list[str], formulas: dict[str, tuple[int, int, str]]) -> tuple[str | None, str]:
@@ -139,17 +187,15 @@ def decode_workbook(content: bytes) -> Iterator[tuple]:
     for sheet in book.findall("m:sheets/m:sheet", NS):
         part = posixpath.normpath(posixpath.join("/xl", book_rels[sheet.get(R_ID)])).lstrip("/")
         folder, _, file_name = part.rpartition("/")
-        root = ET.fromstring(zf.read(part))
-        links = _hyperlinks(root, _rels(zf, f"{folder}/_rels/{file_name}.rels"))
-        unused, formulas = set(links), {}
-        for cell in root.iter(f"{{{NS['m']}}}c"):
+        links = SheetLinks(_elements(zf, part, "hyperlink"), _rels(zf, f"{folder}/_rels/{file_name}.rels"))
+        formulas: dict[str, tuple[int, int, str]] = {}
+        for cell in _elements(zf, part, "c"):
             row_no, col_no = split_ref(cell.get("r"))
-            over = [link for link in links if link[0] <= row_no <= link[1] and link[2] <= col_no <= link[3]]
-            unused.difference_update(over)
+            link = links.over(row_no, col_no)
             value, value_type = _value(cell, shared, formulas)
-            if value is not None or over:
-                yield sheet.get("name"), row_no, col_no, value, value_type, over[-1][4] if over else None
-        for first_row, _, first_col, _, target in sorted(unused):
+            if value is not None or link is not None:
+                yield sheet.get("name"), row_no, col_no, value, value_type, link
+        for first_row, _, first_col, _, target in links.unused():
             yield sheet.get("name"), first_row, first_col, None, "text", target
 
 
