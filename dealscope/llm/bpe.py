@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import tempfile
 import unicodedata
 import uuid
@@ -26,6 +27,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from dealscope.llm.words import ALPHANUMERIC, split_words, text_slices
 from dealscope.session import materialize, ship_package
@@ -55,17 +57,27 @@ class WordBpe:
         self.word_end = spec["model"]["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.byte_letters = _byte_letters()
+        self.unknown = _unknown_characters()
 
     def words(self, text: str) -> list[str]:
         """The words and special tokens that a text is encoded by, in order."""
-        find = regex.compile(self.pattern).findall
         if not any(token in text for token in self.special):
-            return find(_normal(text))
+            return self._plain_words(text)
         found = []
         for part in regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text):
-            found += [part] if part in self.special else find(_normal(part))
+            found += [part] if part in self.special else self._plain_words(part)
         return found
 
+    def _plain_words(self, text: str) -> list[str]:
+        """The words of a text without special tokens.  Python and the tokenizers library
+        may know different versions of Unicode, so the library itself splits the texts with
+        characters that Python does not know."""
+        if text.isascii() or not re.search(self.unknown, text):
+            return regex.compile(self.pattern).findall(_normal(text))
+        steps = normalizers.Sequence([normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()])
+        split = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)
+        return [word for word, _ in split.pre_tokenize_str(steps.normalize_str(text))]
+
     def merge(self, word: str) -> list[int]:
         """Token ids of one word: the pair merged earliest in training is joined first."""
         if word in self.special:
@@ -120,6 +132,13 @@ def _normal(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+def _unknown_characters() -> str:
+    """A character class of all code points that have no character in Python's tables."""
+    known = [unicodedata.category(chr(i)) != "Cn" for i in range(0x110000)]
+    edges = np.flatnonzero(np.diff([True, *known, True])).tolist()
+    return "[" + "".join(f"\\U{first:08x}-\\U{after - 1:08x}" for first, after in zip(edges[::2], edges[1::2])) + "]"
+
+
 def _byte_letters() -> list[str]:
     """Printable letter for each byte: Latin-1's visible characters stand for themselves,
     the other bytes, in order, for the characters from U+0100 on."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 from tokenizers import Tokenizer
@@ -40,6 +41,21 @@ def test_odd_strings_equal_the_library(file):
     assert got == [library.encode(text, add_special_tokens=False).ids for text in strings]
 
 
+def test_every_code_point_is_split_as_in_the_library(file):
+    """Each alone and between letters; those unknown to Python apart from the others."""
+    library = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as text:
+        model = bpe.WordBpe(text.read())
+    unknown = re.compile(model.unknown)
+    characters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    for group in ([c for c in characters if unknown.match(c)], [c for c in characters if not unknown.match(c)]):
+        for at in range(0, len(group), 500):
+            text = " ".join(f"{c} a{c}b" for c in group[at : at + 500])
+            words = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))
+            letters = ["".join(model.byte_letters[byte] for byte in word.encode()) for word in model.words(text)]
+            assert letters == [word for word, _ in words], hex(ord(group[at]))
+
+
 def test_lexicon_numbers_words_in_order_and_shares_suffixes():
     words = sorted([b"walking", b"talking", b"walk", b"talk", b"a", "ü".encode()])
     lexicon = bpe.Lexicon.build({word: [i] for i, word in enumerate(words)})
