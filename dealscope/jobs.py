@@ -34,6 +34,7 @@ from dealscope.plans.selectors import captures_with_element
 from dealscope.session import fresh_dir, materialize, ship_package
 from dealscope.sources import snapshots as sn
 from dealscope.sources import sinks
+from dealscope.sources.workbook_writer import save_workbooks as write_workbooks
 from dealscope.sources.workbooks import decode_workbooks
 from dealscope.sources.tables import Tables, table_path
 from dealscope.streaming.pages import (
@@ -498,6 +499,25 @@ def demographics_cells(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, "demographics_cells", wb.merged_sheet(t.cells, updates, intake, "02. Demographics"))
 
 
+def save_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """One ``.xlsx`` file per workbook, with the demographics, vendors and distances the jobs
+    found filled in; the cells as read back from the files.  Workbooks beyond the limits of
+    the format go to an errors table."""
+    t = _setup(spark, base)
+    facts = _facts(t, (*dm.DEMOGRAPHICS_KINDS, "vendor_search", "vendor_detail", "directions"))
+    intake = materialize(wb.deal_intake(t.cells, facts))
+    resolved = materialize(dl.resolve_state(wb.intake_as_deals(intake), facts))
+    cells = t.cells
+    for updates in (
+        wb.demographics_updates(intake, dm.demographics_report(resolved, facts), t.layout),
+        wb.vendor_updates(t.cells, intake, vd.vendor_directory(resolved, facts, t.categories, t.bands)),
+        wb.comp_updates(t.cells, facts),
+    ):
+        cells = materialize(merge_cells_op(cells, updates))
+    saved, errors = write_workbooks(cells, fresh_dir(spark, "workbooks"))
+    return _publish(spark, "saved_cells", saved, errors)
+
+
 def vendor_cells(spark: SparkSession, base: str) -> DataFrame:
     """Each intake workbook's vendor sheet after writing its vendor directory."""
     t = _setup(spark, base)

@@ -26,12 +26,14 @@ from pyspark.sql import types as T
 from dealscope.session import materialize, ship_package
 from dealscope.sources.tables import CELLS_SCHEMA
 
-NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-R_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+NS = {"m": MAIN_NS, "r": REL_NS, "rel": PACKAGE_NS}
+R_ID = f"{{{REL_NS}}}id"
+
+# How texts hold characters that XML cannot: _x0007_ stands for U+0007.
+ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
@@ -55,14 +57,16 @@ def _rels(zf: zipfile.ZipFile, name: str) -> dict[str, str]:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    text = "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    half = lambda code: 0xD800 <= code < 0xE000  # half of a character beyond U+FFFF: left as it is
+    return ESCAPED.sub(lambda found: found[0] if half(int(found[1], 16)) else chr(int(found[1], 16)), text)
 
 
 # A quoted text or sheet name, or a cell reference that is no part of a longer name.
 _FORMULA_PARTS = re.compile(r"""("[^"]*"|'[^']*')|(?<![\w.$])(\$?)([A-Z]{1,3})(\$?)([0-9]+)(?![\w(.])""")
 
 
-def _column_name(number: int) -> str:
+def column_name(number: int) -> str:
     name = ""
     while number:
         number, letter = divmod(number - 1, 26)
@@ -79,7 +83,7 @@ def shift_formula(formula: str, rows: int, cols: int) -> str:
         if quoted:
             return quoted
         if not fixed_col:
-            col = _column_name(split_ref(col + "1")[1] + cols)
+            col = column_name(split_ref(col + "1")[1] + cols)
         return f"{fixed_col}{col}{fixed_row}{row if fixed_row else int(row) + rows}"
 
     return _FORMULA_PARTS.sub(moved, formula)
@@ -144,8 +148,9 @@ class SheetLinks:
         return sorted(link for i, link in enumerate(self.links) if i not in self.used)
 
 
-def _value(cell, shared: list[str], formulas: dict[str, tuple[int, int, str]]) -> tuple[str | None, str]:
-    """Value and value type of a cell; the first cell of a shared formula defines it."""
+def _value(cell, shared: list[str], formulas: dict[str, tuple[int, int, str]], exact: bool = False) -> tuple[str | None, str]:
+    """Value and value type of a cell; the first cell of a shared formula defines it.
+    Numbers are written without exponent, unless ``exact``."""
     kind, formula, value = cell.get("t", "n"), cell.find("m:f", NS), cell.find("m:v", NS)
     text = value.text or "" if value is not None else None
     if formula is not None:
@@ -163,7 +168,7 @@ def _value(cell, shared: list[str], formulas: dict[str, tuple[int, int, str]]) -
         node = cell.find("m:is", NS)
         return (_text_of(node) if node is not None else None), "text"
     if kind == "n" and text:
-        return (format(Decimal(text), "f") if "E" in text.upper() else text), "number"
+        return (format(Decimal(text), "f") if "E" in text.upper() and not exact else text), "number"
     if text is None or kind == "n":
         return None, "number" if kind == "n" else "text"
     if kind == "b":
@@ -171,7 +176,7 @@ def _value(cell, shared: list[str], formulas: dict[str, tuple[int, int, str]]) -
     return (shared[int(text)] if kind == "s" else text), "text"
 
 
-def decode_workbook(content: bytes) -> Iterator[tuple]:
+def decode_workbook(content: bytes, exact: bool = False) -> Iterator[tuple]:
     """Cells of every sheet as ``(sheet, row_no, col_no, value, value_type, hyperlink)``.
 
     A link set on a range belongs to each of its cells that the file stores, or to its
@@ -192,7 +197,7 @@ def decode_workbook(content: bytes) -> Iterator[tuple]:
         for cell in _elements(zf, part, "c"):
             row_no, col_no = split_ref(cell.get("r"))
             link = links.over(row_no, col_no)
-            value, value_type = _value(cell, shared, formulas)
+            value, value_type = _value(cell, shared, formulas, exact)
             if value is not None or link is not None:
                 yield sheet.get("name"), row_no, col_no, value, value_type, link
         for first_row, _, first_col, _, target in links.unused():
@@ -213,24 +218,25 @@ _ARROW_CELLS = pa.schema(
 )
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterator[pa.RecordBatch], exact: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for workbook_id, content in zip(batch.column("workbook_id"), batch.column("content")):
             name = workbook_id.as_py()
             try:
-                rows = [(name, *cell, None) for cell in decode_workbook(content.as_py())]
+                rows = [(name, *cell, None) for cell in decode_workbook(content.as_py(), exact)]
             except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, LookupError, ValueError, ArithmeticError) as error:
                 rows = [(name, *[None] * 6, type(error).__name__)]
             columns = zip(*rows) if rows else [[]] * len(_ARROW_CELLS)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_CELLS)], schema=_ARROW_CELLS)
 
 
-def decode_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_workbooks(files: DataFrame, exact: bool = False) -> tuple[DataFrame, DataFrame]:
     """The cells table of all files (``workbook_id``, ``content``), and an error row for
-    each file that cannot be read as a workbook, from which no cell is taken."""
+    each file that cannot be read as a workbook, from which no cell is taken.  With
+    ``exact``, numbers with an exponent stay as they are written."""
     ship_package(files.sparkSession)
     schema = T.StructType([*CELLS_SCHEMA.fields, T.StructField("problem", T.StringType())])
-    decoded = materialize(files.select("workbook_id", "content").mapInArrow(_decode_batches, schema))
+    decoded = materialize(files.select("workbook_id", "content").mapInArrow(lambda batches: _decode_batches(batches, exact), schema))
     errors = decoded.where("problem is not null").select(
         F.lit("workbooks").alias("stage"), F.col("workbook_id").alias("record_key"), F.lit("unreadable_file").alias("reason")
     )
