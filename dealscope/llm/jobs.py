@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm import benchmarks, bpe, fingerprints, hard_negatives, languages, licences, phrases, quality, repeats, simhash, token_counts, warc
+from dealscope.llm.spread import join_totals
 from dealscope.session import fresh_dir, materialize
 
 
@@ -88,7 +89,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = copies.select(
         F.concat(urn, F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
         F.col("url").alias("target_uri"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.when(F.col("kept") != F.col("page_id"), F.concat(urn, F.col("kept").cast("string"))).alias("refers_to"),
         F.col("html").cast("binary").alias("payload"),
     )
@@ -99,10 +100,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     found = materialize(
         read.select(page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", page("refers_to").alias("refers_to"))
     )
-    sizes = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full")).dropDuplicates(["refers_to"])
-    return found.join(sizes, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "full").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
-    )
+    # Revisits don't hold the payload; its size is that of the response they refer to.
+    revisits, responses = found.where("refers_to is not null").drop("payload_bytes"), found.where("refers_to is null")
+    sizes = responses.groupBy(F.col("page_id").alias("refers_to")).agg(F.max("payload_bytes").alias("payload_bytes"))
+    return responses.unionByName(join_totals(revisits, sizes, "refers_to", "left"))
 
 
 def line_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
