@@ -27,6 +27,7 @@ from dealscope.plans import places as pl
 from dealscope.plans import searches as se
 from dealscope.plans import vendors as vd
 from dealscope.plans import workbooks as wb
+from dealscope.plans.history import figure_history as figures_over_time
 from dealscope.plans.neighbours import nearest_deals
 from dealscope.plans.portfolio import run_portfolio
 from dealscope.plans.refresh import changed_figures, changed_pages, refresh_facts, refresh_report
@@ -326,6 +327,12 @@ def report_changes(spark: SparkSession, base: str, since: dt.datetime = BATCH_CU
     return changed_figures(old, new)
 
 
+def figure_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every value that each figure of a deal's report has had, and from when to when."""
+    t = _setup(spark, base)
+    return figures_over_time(t.deals, t.snapshots)
+
+
 # ------------------------------------------------------------------ vendors
 
 

@@ -28,19 +28,32 @@ def distinct_deals(deals: DataFrame) -> DataFrame:
     return deals.distinct()
 
 
-def state_list(facts: DataFrame) -> DataFrame:
-    """(state_code, state_name) from the current state-codes page: the first row,
-    in document order, of each postal code.  Bounded by one page's table."""
+def cleaned_deals(deals: DataFrame) -> DataFrame:
+    """Every distinct deal with its cleaned ZIP and county."""
+    return distinct_deals(deals).select(
+        "deal_id", "city", "state_code", zip_clean("zip").alias("zip_clean"), clean_county("county").alias("county_clean"), "origin_url"
+    )
+
+
+def has_county() -> Column:
+    """Whether a cleaned deal has a county."""
+    return F.col("county_clean").isNotNull() & (strip("county_clean") != "")
+
+
+def state_names(facts: DataFrame) -> DataFrame:
+    """(page_id, pos, state_code, state_name) of every row of the state-codes pages."""
     cells = facts.filter((F.col("kind") == "state_codes") & (F.col("field") == "cell"))
     rows = cells.groupBy("page_id", "pos").agg(
         F.max(F.when(F.col("label") == "Postal Code", F.col("text"))).alias("state_code"),
         F.max(F.when(F.col("label") == "State/District", F.col("text"))).alias("state_name"),
     )
-    return (
-        rows.filter(F.col("state_code").isNotNull())
-        .groupBy("state_code")
-        .agg(F.min_by("state_name", F.struct("pos", "page_id")).alias("state_name"))
-    )
+    return rows.filter(F.col("state_code").isNotNull())
+
+
+def state_list(facts: DataFrame) -> DataFrame:
+    """(state_code, state_name) from the current state-codes page: the first row,
+    in document order, of each postal code.  Bounded by one page's table."""
+    return state_names(facts).groupBy("state_code").agg(F.min_by("state_name", F.struct("pos", "page_id")).alias("state_name"))
 
 
 def resolve_state(deals: DataFrame, facts: DataFrame) -> DataFrame:
@@ -51,22 +64,8 @@ def resolve_state(deals: DataFrame, facts: DataFrame) -> DataFrame:
     """
     # The state list comes from one page, so its size is bounded by that page.
     states = F.broadcast(state_list(facts))
-    resolved = (
-        distinct_deals(deals)
-        .join(states, "state_code", "left")
-        .select(
-            "deal_id",
-            "city",
-            "state_code",
-            "state_name",
-            zip_clean("zip").alias("zip_clean"),
-            clean_county("county").alias("county_clean"),
-            "origin_url",
-        )
-    )
-    valid = F.col("state_name").isNotNull() & F.col("county_clean").isNotNull() & (
-        strip("county_clean") != ""
-    )
+    resolved = cleaned_deals(deals).join(states, "state_code", "left")
+    valid = F.col("state_name").isNotNull() & has_county()
     return resolved.withColumn("valid", F.coalesce(valid, F.lit(False))).select(*RESOLVED_COLUMNS)
 
 

@@ -92,8 +92,9 @@ ZIP_SUMMARY_COLUMNS = [
 ]
 
 
-def zip_place_summary(facts: DataFrame) -> DataFrame:
-    """ZIP-level figures per overview page, keyed by the ZIP (the page's request key)."""
+def zip_pages(facts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The figures of each overview, economy and housing page, keyed by its request key
+    (``zip_clean``, ``economy_url`` and ``housing_url``)."""
     picks = pick_by_position(facts.filter(F.col("kind") == "zip_overview"))
     overview_values = picks.groupBy("page_id").agg(
         *[F.max(F.when(F.col("field") == name, F.col("value"))).alias(name) for name in config.OVERVIEW_POSITIONS]
@@ -145,6 +146,12 @@ def zip_place_summary(facts: DataFrame) -> DataFrame:
             *config.RENT_LABELS,
         )
     )
+    return overview, economy_pages, housing_pages
+
+
+def zip_place_summary(facts: DataFrame) -> DataFrame:
+    """ZIP-level figures per overview page, keyed by the ZIP (the page's request key)."""
+    overview, economy_pages, housing_pages = zip_pages(facts)
     return (
         overview.join(economy_pages, "economy_url", "left")
         .join(housing_pages, "housing_url", "left")
@@ -404,16 +411,16 @@ def _geo_places(resolved: DataFrame) -> DataFrame:
     return valid_deals(resolved).select(*GEO_PLACE).distinct()
 
 
-def _place_suggestions(places: DataFrame) -> DataFrame:
-    """(place..., geo_level, request_key, terms) of the two suggestion searches of a place."""
+def place_suggestions(places: DataFrame, kept=GEO_PLACE) -> DataFrame:
+    """(kept columns..., geo_level, request_key, terms) of the two suggestion searches of a place."""
     city = places.select(
-        *GEO_PLACE,
+        *kept,
         F.lit("city").alias("geo_level"),
         join_key("state_code", F.lower("city")).alias("request_key"),
         F.array("city", "state_name").alias("terms"),
     )
     county = places.select(
-        *GEO_PLACE,
+        *kept,
         F.lit("county").alias("geo_level"),
         join_key("state_code", F.lower("county_clean")).alias("request_key"),
         F.array("county_clean", F.lit("county"), "state_name").alias("terms"),
@@ -421,20 +428,27 @@ def _place_suggestions(places: DataFrame) -> DataFrame:
     return city.unionByName(county)
 
 
-def _place_matches(places: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per place and level, the first suggestion containing every term, ignoring case.
-    Each level is matched on its own, so a city and county of one name get their own labels."""
-    searches = _place_suggestions(places)
-    keys = searches.select("request_key", "terms").distinct()
+def first_options(searches: DataFrame, facts: DataFrame) -> DataFrame:
+    """(request_key, terms, page_id, m): the first suggestion (label and pos) of each page
+    that contains every term of a search, ignoring case."""
     options = _field(facts, "geo_suggestions", "option").select(
-        "request_key", "pos", clean_text("text").alias("label")
+        "request_key", "page_id", "pos", clean_text("text").alias("label")
     )
-    matched = (
-        keys.join(options, "request_key")
+    return (
+        searches.select("request_key", "terms")
+        .distinct()
+        .join(options, "request_key")
         .filter(F.forall("terms", lambda t: F.lower("label").contains(F.lower(t))))
-        .groupBy("request_key", "terms")
+        .groupBy("request_key", "terms", "page_id")
         .agg(F.min_by(F.struct("label", "pos"), F.col("pos")).alias("m"))
     )
+
+
+def _place_matches(places: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per place and level, the first suggestion containing every term, ignoring case.
+    Each level is matched on its own, so a city and county of one name get their own labels."""
+    searches = place_suggestions(places)
+    matched = first_options(searches, facts)
     return searches.join(matched, ["request_key", "terms"]).select(
         *GEO_PLACE, "geo_level", F.col("m.label").alias("geo_label"), F.col("m.pos").alias("option_pos")
     )
@@ -465,6 +479,14 @@ def facts_page_values(facts: DataFrame) -> DataFrame:
 
 LEVELS = ("county", "city", "state", "nation")
 
+# Names of the quick-facts metrics in the report's columns, before the level.
+METRIC_COLUMNS = {"household_income": "income", "home_value": "home_value", "gross_rent": "gross_rent"}
+
+
+def facts_key():
+    """Request key of a place's quick-facts page."""
+    return join_key(build_url(config.URL_PATTERNS["facts_url"]), F.lower("city"), F.lower("county_clean"))
+
 
 def _place_levels(places: DataFrame, facts: DataFrame) -> DataFrame:
     """(place..., geo_level, geo_label, page_id, source_url): the label each level is
@@ -476,12 +498,11 @@ def _place_levels(places: DataFrame, facts: DataFrame) -> DataFrame:
         .when(F.col("geo_level") == "nation", F.lit(config.NATION_LABEL))
         .otherwise(F.col("geo_label"))
     )
-    facts_key = join_key(build_url(config.URL_PATTERNS["facts_url"]), F.lower("city"), F.lower("county_clean"))
     pages = _pages(facts, "geo_facts").select(
         F.col("request_key").alias("facts_key"), "page_id", F.col("url").alias("source_url")
     )
     with_labels = join_on_place(levels, matched, [*GEO_PLACE, "geo_level"], "left").select(
-        *GEO_PLACE, "geo_level", label.alias("geo_label"), facts_key.alias("facts_key")
+        *GEO_PLACE, "geo_level", label.alias("geo_label"), facts_key().alias("facts_key")
     )
     return with_labels.join(pages, "facts_key", "left").drop("facts_key")
 
@@ -580,7 +601,7 @@ REPORT_COLUMNS = [
 ]
 
 
-def _population_places(facts: DataFrame, level: str) -> tuple[DataFrame, DataFrame]:
+def population_places(facts: DataFrame, level: str) -> tuple[DataFrame, DataFrame]:
     """Per population page: its report-year populations and address; per census
     page: the year-2000 population and address."""
     years = (2010, 2018, 2019) if level == "city" else (1990, 2010, 2018, 2019)
@@ -603,7 +624,7 @@ def _population_places(facts: DataFrame, level: str) -> tuple[DataFrame, DataFra
 def _income_places_wide(places: DataFrame, facts: DataFrame) -> DataFrame:
     long = _place_income(places, facts)
     aggs = []
-    for metric, prefix in (("household_income", "income"), ("home_value", "home_value"), ("gross_rent", "gross_rent")):
+    for metric, prefix in METRIC_COLUMNS.items():
         for level in LEVELS:
             aggs.append(F.max(F.when(F.col("geo_level") == level, F.col(metric))).alias(f"{prefix}_{level}"))
     aggs.append(F.max("source_url").alias("facts_source"))
@@ -614,8 +635,8 @@ def page_sections(facts: DataFrame) -> dict[str, DataFrame]:
     """The report sections that depend on pages alone, each keyed by the address
     (or ZIP) a deal requests.  A stream of new deals can build these once and
     reuse them for every micro-batch."""
-    city_table, city_census = _population_places(facts, "city")
-    county_table, county_census = _population_places(facts, "county")
+    city_table, city_census = population_places(facts, "city")
+    county_table, county_census = population_places(facts, "county")
     return {
         "zip_clean": zip_place_summary(facts),
         "city_population_url": city_table,
