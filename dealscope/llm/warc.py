@@ -169,6 +169,11 @@ class _Plain:
         """Position in the file behind what has been taken."""
         return self.position - len(self.buffer)
 
+    def has(self, data: bytes, at: int) -> bool:
+        """Whether ``data`` comes ``at`` bytes on; what lies before it is not loaded."""
+        self.file.seek(min(self.end() + at, self.size))
+        return self.file.read(len(data)) == data
+
 
 class _Member(_Plain):
     """Decompressed bytes of one gzip member."""
@@ -196,6 +201,10 @@ class _Member(_Plain):
             self.buffer = self.buffer.lstrip(b"\r\n")
         return not self.buffer
 
+    def has(self, data: bytes, at: int) -> bool:
+        self.fill(at + len(data))
+        return self.buffer[at : at + len(data)] == data
+
     def skip(self) -> None:
         """Drop the first byte and all others before the next version line, if any."""
         self.buffer, length = self.buffer[1:], -1
@@ -254,8 +263,7 @@ def _parse(source: _Plain) -> dict:
     if not re.fullmatch(r"\d{1,18}", length, re.ASCII):
         raise Damage("no content length")
     end = len(head) + int(length)
-    source.fill(end + 4)
-    if source.buffer[end : end + 4] != b"\r\n\r\n":
+    if not source.has(b"\r\n\r\n", end):
         raise Damage("record does not end where its length says")
     block = source.take(end + 4)[len(head) : -4]
     payload = block

@@ -52,6 +52,28 @@ def test_wrong_digest_is_a_gap_of_one_record():
     assert [row.get("damage") for row in rows] == ["payload digest differs", None]
 
 
+class CountingFile(io.BytesIO):
+    largest = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.largest = max(self.largest, len(data))
+        return data
+
+
+@pytest.mark.parametrize("digits", ["7", "99999999999"])
+def test_a_wrong_length_loads_no_more_than_a_chunk(digits):
+    """The lengths are made up for the test: one within the archive, one far beyond its end."""
+    parts = [record(i, b"x" * 900_000) for i in range(12)]
+    parts[0] = parts[0].replace(b"Content-Length: ", b"Content-Length: " + digits.encode(), 1)
+    data = b"".join(parts)
+    file = CountingFile(data)
+    rows = list(warc.read_records(file, len(data)))
+    assert rows[0]["damage"] == "record does not end where its length says" and rows[0]["length"] == len(parts[0])
+    assert [row["record_id"] for row in rows[1:]] == [f"urn:page:{i}" for i in range(1, 12)]
+    assert file.largest <= warc.CHUNK + 64
+
+
 def test_damage_within_a_member_costs_one_record():
     """The damage is made for the test: a changed payload, a wrong length, a missing version line."""
     parts = [record(i, payload) for i, payload in enumerate(PAYLOADS)]
