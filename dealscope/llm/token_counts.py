@@ -8,6 +8,7 @@ decides which part it counts for.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ from dealscope.session import ship_package
 # Contractions, then letters, digits or other signs with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Runs of white space too long for the splitter's own matching.
+LONG_SPACE = re.compile(r"(?<![{0}])[{0}]{{100000,}}".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+
 RULES = ("majority", "start")
 
 
@@ -66,7 +70,7 @@ def _count(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], rule: str
         counts = np.zeros(len(texts), np.int64)
         for first, end in zip(bounds[:-1], bounds[1:]):
             edges = places[first : end + 1]
-            tokens = encoding.encode_to_numpy(str(data[edges[0] : edges[-1]], "utf-8"), disallowed_special=())
+            tokens = encode(encoding, str(data[edges[0] : edges[-1]], "utf-8"))
             counts[first:end] = tokens_by_part(lengths[tokens], edges - edges[0], rule)
         owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
         place = np.arange(bounds[0], bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
@@ -77,13 +81,26 @@ def _count(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], rule: str
         )
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a text.  A very long run of white space is merged on its own: all of it is
+    one piece for ``SPLIT_PATTERN``, but for the last character before other text."""
+    tokens, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens.append(encoding.encode_to_numpy(text[done : run.start()], disallowed_special=()))
+        tokens.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        done = end
+    return np.concatenate([*tokens, encoding.encode_to_numpy(text[done:], disallowed_special=())])
+
+
 def tokens_by_part(lengths: np.ndarray, edges: np.ndarray, rule: str) -> np.ndarray:
     """Tokens counted for each part, from the tokens' byte lengths and the parts' edges."""
     ends = np.cumsum(lengths)
     starts = ends - lengths
     part = np.searchsorted(edges, starts, side="right") - 1
     if rule == "majority":
-        for token in np.flatnonzero(edges[part + 1] < ends):
-            shared = np.minimum(edges[1:], ends[token]) - np.maximum(edges[:-1], starts[token])
-            part[token] = shared.argmax()
+        last = np.searchsorted(edges, ends, side="left") - 1
+        for token in np.flatnonzero(part < last):
+            touched = edges[part[token] : last[token] + 2]
+            part[token] += np.diff(touched.clip(starts[token], ends[token])).argmax()
     return np.bincount(part, minlength=len(edges) - 1)
