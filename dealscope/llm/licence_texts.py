@@ -4,6 +4,7 @@ Names are SPDX identifiers.  Copyright lines are left out, as they differ betwee
 Braces mark the words that name the licence or its version: a notice must have them.
 """
 
+import re
 from importlib import resources
 
 _OPENINGS = ("Licensed {under", "Licensed under {the", "Released under {the", "Distributed under the terms of {the")
@@ -143,7 +144,8 @@ LICENCE_TEXTS = {
         "This work is licensed under the {GNU Affero General Public License, version 3}.",
         *_gnu("Affero General Public License", "3"),
         *_named("AGPL-3.0", "GNU Affero General Public License, version 3", "GNU Affero General Public License v3", "AGPLv3", "GNU AGPL version 3"),
-        _full("AGPL-3.0"),
+        # The text is that of the GPL 3 under another name, but for one section.
+        re.sub("GNU General", "GNU Affero General", _full("GPL-3.0"), flags=re.IGNORECASE),
     ],
     "MPL-1.1": [*_named("MPL-1.1", "Mozilla Public License, Version 1.1", "MPL 1.1"), _full("MPL-1.1")],
     "MPL-2.0": [

@@ -115,6 +115,35 @@ def test_part_tokens_add_up_to_the_document(docs, texts, no_docs, rule):
     assert token_counts.count_part_tokens(no_docs.withColumn("parts", halves), file).collect() == []
 
 
+def test_long_runs_of_spaces_are_encoded_as_one_piece():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding = tiktoken.Encoding("whole", pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=token_counts.read_ranks(file), special_tokens={})
+    for space, after in ((" ", "b c"), ("\n", "b"), (" \u3000", ""), ("\t", "\x1cb")):
+        text = "a" + space * 100_001 + after
+        assert token_counts.encode(encoding, text).tolist() == encoding.encode_ordinary(text)
+    assert encoding.decode(token_counts.encode(encoding, "a" + " " * 1_000_000 + "b")) == "a" + " " * 1_000_000 + "b"
+
+
+def test_tokens_over_many_parts_count_once_each():
+    rng = token_counts.np.random.default_rng(5)
+    for _ in range(50):
+        lengths = rng.integers(1, 9, 40)
+        cuts = rng.integers(0, lengths.sum() + 1, 60)
+        edges = token_counts.np.sort([0, *cuts, lengths.sum()])
+        want, start = [0] * (len(edges) - 1), 0
+        for length in lengths:
+            inside = [min(b, start + length) - max(a, start) for a, b in zip(edges, edges[1:])]
+            want[inside.index(max(inside))] += 1
+            start += length
+        assert token_counts.tokens_by_part(lengths, edges, "majority").tolist() == want
+
+
+def test_full_gnu_licences_are_told_apart(spark):
+    texts = {name: LICENCE_TEXTS[name][-1] for name in ("GPL-3.0", "AGPL-3.0", "LGPL-2.1")}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {row.doc_id: row.licence for row in licences.find_licences(rows).collect()} == {name: name for name in texts}
+
+
 def test_crossing_tokens_follow_the_rule():
     lengths, edges = token_counts.np.array([4, 4, 2]), token_counts.np.array([0, 5, 5, 10])
     assert token_counts.tokens_by_part(lengths, edges, "start").tolist() == [2, 0, 1]
