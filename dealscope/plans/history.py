@@ -9,6 +9,8 @@ captures costs no more than its changes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,9 +102,13 @@ class PageHistory:
         return self.facts.where((F.col("kind") == kind) & (F.col("field") == field))
 
     def held(self, found: DataFrame, keys: list[str], value: str) -> DataFrame:
-        """Periods of what was found on single captures (``page_id``, keys, value)."""
+        """Periods of what was found on single captures (``page_id``, keys, value).
+
+        They are written as a table, which keeps the plans of the later steps small.
+        """
         pages = self.pages.select("page_id", "request_key", *PERIOD)
-        return merge_periods(found.select("page_id", *[k for k in keys if k != "request_key"], value).join(pages, "page_id"), keys, value)
+        found = found.select("page_id", *[k for k in keys if k != "request_key"], value)
+        return materialize(merge_periods(found.join(pages, "page_id"), keys, value))
 
 
 def _direct_figures(places: DataFrame, history: PageHistory) -> DataFrame:
@@ -115,12 +121,12 @@ def _direct_figures(places: DataFrame, history: PageHistory) -> DataFrame:
         tables[f"{level}_population"], tables[f"{level}_census"] = dm.population_places(facts, level)
     page_key = DIRECT_CHAINS | {"economy": "economy_url", "housing": "housing_url"}
 
-    found = None
+    parts = []
     for chain, table in tables.items():
         values = [F.struct(F.lit(name).alias("field"), F.col(name).cast("string").alias("value")) for name in dm.FIGURES[chain]]
         rows = table.select(F.lit(chain).alias("chain"), F.col(page_key[chain]).cast("long").alias("page_id"), F.inline(F.array(*values)))
-        found = rows if found is None else found.unionByName(rows)
-    figures = history.held(found.where("value is not null"), ["chain", "request_key", "field"], "value")
+        parts.append(history.held(rows.where("value is not null"), ["chain", "request_key", "field"], "value"))
+    figures = reduce(DataFrame.unionByName, parts)
 
     direct = [F.struct(F.lit(chain).alias("chain"), F.col(key).alias("request_key")) for chain, key in DIRECT_CHAINS.items()]
     read = with_source_urls(places).select("place", *PERIOD, F.inline(F.array(*direct)))
@@ -145,7 +151,6 @@ def _county_unemployment(places: DataFrame, history: PageHistory) -> DataFrame:
         places.select("place", "county_clean", F.lower("state_name").alias("state"), *PERIOD), history.held(states, ["state"], "link"), ["state"]
     ).select("place", "county_clean", F.col("link").alias("request_key"), *PERIOD)
     walk = follow(walk, history.field("series_state", "link").where("pos = 0").select("page_id", F.col("href").alias("link")))
-    walk = materialize(walk)
     counties = (
         walk.select("request_key", "county_clean")
         .distinct()
@@ -198,6 +203,6 @@ def figure_history(deals: DataFrame, snapshots: DataFrame) -> DataFrame:
         .unionByName(_quick_facts(places, history))
         .where("value is not null")
     )
-    periods = merge_periods(figures, ["place", "field"], "value")
+    periods = merge_periods(materialize(figures), ["place", "field"], "value")
     end = F.when(F.col("valid_to") < _forever(), F.col("valid_to")).alias("valid_to")
     return known.select("deal_id", "place").join(periods, "place").select("deal_id", "field", "value", "valid_from", end)
