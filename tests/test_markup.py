@@ -3,6 +3,11 @@
 All markup here is made up for the tests.
 """
 
+import gc
+
+import pyarrow as pa
+
+from dealscope.operators import extract
 from dealscope.operators import markup as m
 
 
@@ -78,3 +83,23 @@ def test_child_path_takes_first_complete_match():
 def test_deeply_unclosed_markup_does_not_overflow():
     root = m.parse("<div>" * 5000 + "deep")
     assert root.clean_text() == "deep"
+
+
+def test_facts_of_a_large_batch_are_handed_on_in_parts():
+    n = 1_000
+    html = "<table class='sgmltable'>" + "<tr><td>a<td>b" * 5 + "</table>"
+    columns = {"page_id": range(n), "kind": ["state_codes"] * n, "request_key": ["k"] * n, "url": ["u"] * n, "fetched_at": [None] * n}
+    batch = pa.RecordBatch.from_pydict({name: list(values) for name, values in columns.items()} | {"html": [html] * n})
+    parts = list(extract._facts_of_batches([batch]))
+    assert max(len(part) for part in parts) < 1_000
+    assert [row for part in parts for row in part["page_id"].to_pylist()] == [page for page in range(n) for _ in range(11)]
+
+
+def test_a_tree_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        m.parse("<div><p>one<p>two</div>" * 100)
+        assert gc.collect() < 100
+    finally:
+        gc.enable()
