@@ -71,8 +71,8 @@ class WordBpe:
     def _plain_words(self, text: str) -> list[str]:
         """The words of a text without special tokens.  Python and the tokenizers library
         may know different versions of Unicode, so the library itself splits the texts with
-        characters that Python does not know."""
-        if text.isascii() or not re.search(self.unknown, text):
+        characters that Python does not know.  Each distinct character is looked up once."""
+        if text.isascii() or not re.search(self.unknown, "".join(set(text))):
             return regex.compile(self.pattern).findall(_normal(text))
         steps = normalizers.Sequence([normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()])
         split = pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True)

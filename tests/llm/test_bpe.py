@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from dealscope.llm import bpe
@@ -56,6 +58,23 @@ def test_every_code_point_is_split_as_in_the_library(file):
             assert letters == [word for word, _ in words], hex(ord(group[at]))
 
 
+def test_looking_for_unknown_characters_takes_little_of_the_time(file):
+    with open(file, encoding="utf-8") as text:
+        model = bpe.WordBpe(text.read())
+    prose = "Ein süßer Brei kocht über, 3 Töpfe sind schon voll. " * 4_000
+
+    def seconds(split) -> float:
+        took = []
+        for _ in range(5):
+            began = time.process_time()
+            split()
+            took.append(time.process_time() - began)
+        return min(took)
+
+    plain = seconds(lambda: regex.compile(model.pattern).findall(bpe._normal(prose)))
+    assert seconds(lambda: model.words(prose)) < 2.5 * plain
+
+
 def test_lexicon_numbers_words_in_order_and_shares_suffixes():
     words = sorted([b"walking", b"talking", b"walk", b"talk", b"a", "ü".encode()])
     lexicon = bpe.Lexicon.build({word: [i] for i, word in enumerate(words)})
